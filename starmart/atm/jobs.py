@@ -7,19 +7,53 @@ tables (``atm_feed``, ``feed_lines``, ``wh_location``, ``wh_atm``,
 
 from __future__ import annotations
 
+import os
+from collections import OrderedDict
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.atm import reports
 from starmart.atm.star import AtmStar, build_star
-from starmart.atm.tables import SOURCE_POSITION, read_feed
+from starmart.atm.tables import SOURCE_POSITION, read_feed, table_path
 
 # The place name whose machines the weekday report looks at.
 DEFAULT_LOCATION = "Kildebakke Centret"
 
 
+# Stars built in this process, reused by later jobs of the same application.
+_STARS: OrderedDict[tuple, AtmStar] = OrderedDict()
+_KEEP = 4
+
+
+def _fingerprint(path: str) -> tuple:
+    """Size and modification time of a local table, so a changed table is rebuilt."""
+    local = path[len("file:"):] if path.startswith("file:") else path
+    if "://" in local or not os.path.exists(local):
+        return ()
+    found = []
+    for base, _, files in os.walk(local) if os.path.isdir(local) else [("", [], [local])]:
+        for f in files:
+            st = os.stat(os.path.join(base, f))
+            found.append((f, st.st_size, st.st_mtime_ns))
+    return tuple(sorted(found))
+
+
 def atm_star(spark: SparkSession, root: str) -> AtmStar:
-    """The star built from the folder's feed (dimensions are numbered eagerly)."""
-    return build_star(read_feed(spark, root, with_position=True), tiebreak=SOURCE_POSITION)
+    """The star built from the folder's feed; dimensions are numbered when it is built.
+
+    Within one Spark application the star of an unchanged feed is built once
+    and reused: its dimensions live in the shared checkpoint folder.
+    """
+    path = table_path(root, "atm_feed")
+    key = (spark.sparkContext.applicationId, path, _fingerprint(path))
+    star = _STARS.get(key)
+    if star is None:
+        star = build_star(read_feed(spark, root, with_position=True), tiebreak=SOURCE_POSITION)
+        _STARS[key] = star
+        while len(_STARS) > _KEEP:
+            _STARS.popitem(last=False)
+    _STARS.move_to_end(key)
+    return star
 
 
 def build_dim_location(spark: SparkSession, root: str) -> DataFrame:

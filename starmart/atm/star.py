@@ -11,11 +11,16 @@ keys follow the orders the warehouse has always used:
 
 always ascending with NULLs first and text by code point.  Remaining ties are
 broken on the other columns, so keys are deterministic.
+
+The distinct tuples of all four dimensions come from one grouping-sets
+aggregate over the feed, so the feed is scanned once for the dimensions and
+once for the fact.  Dimension sizes are known exactly from the numbering, and
+decide whether a lookup broadcasts the dimension.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -23,9 +28,10 @@ from pyspark.sql import functions as F
 
 from starmart.functions import timestamp_from_parts
 from starmart.operators.joins import lookup_key
-from starmart.operators.keys import surrogate_key
+from starmart.operators.keys import Keyed, number_in_buckets, number_rows
 from starmart.operators.quality import repair_shifted_columns
-from starmart.plans.star import build_dimension, conform, half_up_decimal
+from starmart.plans.star import conform, half_up_decimal
+from starmart.session import cut_lineage
 from starmart.atm.schema import (
     ADDRESS,
     DATE_PARTS,
@@ -51,17 +57,61 @@ def repair_feed(feed: DataFrame) -> DataFrame:
     return repair_shifted_columns(feed, "message_text", "|", REPAIR_POSITIONS)
 
 
-def location_keys(repaired: DataFrame) -> DataFrame:
-    """``location_id`` with the feed's six address columns, as stored in the feed.
+MACHINE = ["atm_id", "atm_manufacturer", *ADDRESS]
+
+# The natural-key sets of the four dimensions, computed in one pass.
+NATURAL_SETS = {
+    "location": ADDRESS,
+    "machine": MACHINE,
+    "date": DATE_PARTS,
+    "card": ["card_type"],
+}
+_NATURAL_COLUMNS = list(dict.fromkeys(c for cols in NATURAL_SETS.values() for c in cols))
+
+
+def _grouping_id(cols: list[str]) -> int:
+    """Spark's grouping_id of a set: bit 1 for each column outside it, first column highest."""
+    n = len(_NATURAL_COLUMNS)
+    return sum(1 << (n - 1 - i) for i, c in enumerate(_NATURAL_COLUMNS) if c not in cols)
+
+
+@dataclass
+class NaturalKeys:
+    """Distinct natural-key tuples of the four dimensions and how many each has."""
+
+    df: DataFrame
+    rows: dict[str, int]
+
+    def tuples(self, name: str, with_counts: bool = False) -> DataFrame:
+        """Distinct tuples of one set; ``with_counts`` adds feed rows per tuple as ``__n``."""
+        cols = NATURAL_SETS[name]
+        extra = ["__n"] if with_counts else []
+        return self.df.where(F.col("__set") == _grouping_id(cols)).select(*cols, *extra)
+
+
+def natural_keys(repaired: DataFrame) -> NaturalKeys:
+    """Distinct natural-key tuples of all four dimensions, tagged by set, in one aggregate.
+
+    The result is dimension-sized and is written to the shared folder, so the
+    four dimensions read it instead of the feed.  One small job counts the
+    tuples of each set.
+    """
+    grouped = repaired.groupingSets(list(NATURAL_SETS.values()), *_NATURAL_COLUMNS).agg(
+        F.grouping_id().alias("__set"), F.count(F.lit(1)).alias("__n")
+    )
+    pinned = cut_lineage(grouped)
+    by_set = {r[0]: r[1] for r in pinned.groupBy("__set").count().collect()}
+    rows = {name: int(by_set.get(_grouping_id(cols), 0)) for name, cols in NATURAL_SETS.items()}
+    return NaturalKeys(pinned, rows)
+
+
+def location_keys(addresses: DataFrame, known_rows: int | None = None) -> Keyed:
+    """``location_id`` for each distinct address, with the six columns as stored in the feed.
 
     Lookups use these original values; the published dimension rounds the
     coordinates to three decimals.
     """
-    return build_dimension(
-        repaired,
-        {c: c for c in ADDRESS},
-        "location_id",
-    )
+    return number_rows(addresses.select(*ADDRESS), "location_id", ADDRESS, known_rows=known_rows)
 
 
 def dim_location(locations: DataFrame) -> DataFrame:
@@ -75,38 +125,40 @@ def dim_location(locations: DataFrame) -> DataFrame:
     return conform(renamed, DIM_LOCATION)
 
 
-def dim_atm(repaired: DataFrame, locations: DataFrame) -> DataFrame:
+def dim_atm(machines: DataFrame, locations: Keyed, known_rows: int | None = None) -> Keyed:
     """One row per distinct machine, maker and address, with the address's key.
 
     The address is matched by plain equality, so an address with a NULL part
     gets a NULL ``atm_location_id``.  Rows are not merged after the lookup.
     """
-    machines = repaired.select("atm_id", "atm_manufacturer", *ADDRESS).distinct()
-    located = lookup_key(machines, locations, ADDRESS, "location_id", as_name="atm_location_id")
+    located = lookup_key(
+        machines.select(*MACHINE), locations.df, ADDRESS, "location_id",
+        as_name="atm_location_id", dim_rows=locations.rows,
+    )
     rows = located.select(
         F.col("atm_id").alias("atm_number"), "atm_manufacturer", "atm_location_id"
     )
-    keyed = surrogate_key(rows, "atm_id", ["atm_number", "atm_manufacturer", "atm_location_id"])
-    return conform(keyed, DIM_ATM)
+    keyed = number_rows(
+        rows, "atm_id", ["atm_number", "atm_manufacturer", "atm_location_id"], known_rows=known_rows
+    )
+    return Keyed(conform(keyed.df, DIM_ATM), keyed.rows)
 
 
-def dim_date(repaired: DataFrame) -> DataFrame:
+def dim_date(hours: DataFrame, known_rows: int | None = None) -> Keyed:
     """One row per observed transaction hour with its zoneless timestamp."""
-    keyed = build_dimension(
-        repaired,
-        {c: c for c in DATE_PARTS},
-        "date_id",
-        derived={
-            "full_date_time": timestamp_from_parts("year", "month", "day", "hour")
-        },
-        order_by=DATE_PARTS,
+    keyed = number_rows(hours.select(*DATE_PARTS), "date_id", DATE_PARTS, known_rows=known_rows)
+    df = keyed.df.withColumn(
+        "full_date_time", timestamp_from_parts("year", "month", "day", "hour")
     )
-    return conform(keyed, DIM_DATE)
+    return Keyed(conform(df, DIM_DATE), keyed.rows)
 
 
-def dim_card_type(repaired: DataFrame) -> DataFrame:
+def dim_card_type(cards: DataFrame, known_rows: int | None = None) -> Keyed:
     """Distinct card types, the NULL type included, keyed alphabetically."""
-    return conform(build_dimension(repaired, {"card_type": "card_type"}, "card_type_id"), DIM_CARD_TYPE)
+    keyed = number_rows(
+        cards.select("card_type"), "card_type_id", ["card_type"], known_rows=known_rows
+    )
+    return Keyed(conform(keyed.df, DIM_CARD_TYPE), keyed.rows)
 
 
 FACT_KEY_ORDER = ["date_id", "atm_id", "weather_loc_id", "card_type_id", *FACT_MEASURES]
@@ -114,10 +166,10 @@ FACT_KEY_ORDER = ["date_id", "atm_id", "weather_loc_id", "card_type_id", *FACT_M
 
 def fact_rows(
     repaired: DataFrame,
-    locations: DataFrame,
-    atms: DataFrame,
-    dates: DataFrame,
-    cards: DataFrame,
+    locations: Keyed,
+    atms: Keyed,
+    dates: Keyed,
+    cards: Keyed,
     carry: list[str] | None = None,
 ) -> DataFrame:
     """Every repaired feed row with its four foreign keys, before numbering.
@@ -126,46 +178,74 @@ def fact_rows(
     key.  The machine is found by number, maker and the location key just
     found.  ``carry`` names extra columns kept for ordering.
     """
-    df = lookup_key(repaired, cards, ["card_type"], "card_type_id")
-    df = lookup_key(df, dates, DATE_PARTS, "date_id")
-    df = lookup_key(df, locations, ADDRESS, "location_id", as_name="weather_loc_id")
+    df = lookup_key(repaired, cards.df, ["card_type"], "card_type_id", dim_rows=cards.rows)
+    df = lookup_key(df, dates.df, DATE_PARTS, "date_id", dim_rows=dates.rows)
+    df = lookup_key(
+        df, locations.df, ADDRESS, "location_id", as_name="weather_loc_id", dim_rows=locations.rows
+    )
     df = lookup_key(
         df,
-        atms,
+        atms.df,
         {"atm_id": "atm_number", "atm_manufacturer": "atm_manufacturer", "weather_loc_id": "atm_location_id"},
         "atm_id",
         as_name="__atm_key",
+        dim_rows=atms.rows,
     )
     return df.select(
         F.col("__atm_key").alias("atm_id"),
         "weather_loc_id",
         "date_id",
         "card_type_id",
-        *[c for c in FACT_MEASURES if c != "rain_3h"],
-        half_up_decimal("rain_3h").alias("rain_3h"),
+        *[half_up_decimal(c).alias(c) if c == "rain_3h" else F.col(c) for c in FACT_MEASURES],
         *(carry or []),
-    ).select(
-        "atm_id", "weather_loc_id", "date_id", "card_type_id", *FACT_MEASURES, *(carry or [])
     )
 
 
-def number_fact(rows: DataFrame, tiebreak: list[str] | None = None) -> DataFrame:
+def rows_per_date(natural: NaturalKeys, dates: Keyed) -> DataFrame:
+    """Exact fact rows per ``date_id`` (NULL included), from the natural-key counts.
+
+    Every feed row with a complete date tuple gets that tuple's ``date_id``;
+    rows with a NULL part get a NULL ``date_id``.  No pass over the fact.
+    """
+    counted = lookup_key(
+        natural.tuples("date", with_counts=True), dates.df, DATE_PARTS, "date_id",
+        dim_rows=dates.rows,
+    )
+    return counted.groupBy("date_id").agg(F.sum("__n").alias("__n"))
+
+
+def number_fact(
+    rows: DataFrame,
+    tiebreak: list[str] | None = None,
+    date_counts: DataFrame | None = None,
+    date_rows: int | None = None,
+) -> Keyed:
     """Add ``trans_id`` 1..N by date, machine, location and card keys, then the other columns.
 
-    ``tiebreak`` columns (such as a source row position) split runs of
-    identical rows across tasks; identical rows are interchangeable, so any
-    tie-break gives a valid numbering.
+    With the exact rows per ``date_id`` the fact is numbered in date buckets
+    with no sampling pass; a date too large for one task, or unknown counts,
+    fall back to range partitioning.  ``tiebreak`` columns (such as a source
+    row position) order identical rows; identical rows are interchangeable,
+    so any tie-break gives a valid numbering.
     """
-    keyed = surrogate_key(rows, "trans_id", FACT_KEY_ORDER + list(tiebreak or []), key_type="long")
-    return conform(keyed, FACT_ATM_TRANS)
+    order = FACT_KEY_ORDER + list(tiebreak or [])
+    keyed = None
+    if date_counts is not None and date_rows is not None:
+        keyed = number_in_buckets(
+            rows, "trans_id", "date_id", date_counts, date_rows + 1, order, key_type="long"
+        )
+    if keyed is None:
+        keyed = number_rows(rows, "trans_id", order, key_type="long")
+    return Keyed(conform(keyed.df, FACT_ATM_TRANS), keyed.rows)
 
 
 @dataclass
 class AtmStar:
-    """The five star tables, built lazily from one feed.
+    """The five star tables, built from one feed.
 
-    ``fact_rows`` is the fact before numbering; reports use it because none
-    of them reads ``trans_id``.
+    Dimensions are numbered when the star is built; ``fact_rows`` is the fact
+    before numbering and stays lazy.  Reports use it, since none of them reads
+    ``trans_id``.  ``rows`` holds the exact dimension sizes.
     """
 
     repaired: DataFrame
@@ -176,42 +256,60 @@ class AtmStar:
     dim_card_type: DataFrame
     fact_rows: DataFrame
     tiebreak: list[str]
+    rows: dict[str, int] = field(default_factory=dict)
+    date_counts: DataFrame | None = None
 
     @cached_property
+    def numbered_fact(self) -> Keyed:
+        return number_fact(
+            self.fact_rows, self.tiebreak, self.date_counts, self.rows.get("dim_date")
+        )
+
+    @property
     def fact_atm_trans(self) -> DataFrame:
-        return number_fact(self.fact_rows, self.tiebreak)
+        return self.numbered_fact.df
 
-    def tables(self) -> dict[str, DataFrame]:
+    def dimensions(self) -> dict[str, DataFrame]:
         return {
             "dim_location": self.dim_location,
             "dim_atm": self.dim_atm,
             "dim_date": self.dim_date,
             "dim_card_type": self.dim_card_type,
-            "fact_atm_trans": self.fact_atm_trans,
         }
 
+    def tables(self) -> dict[str, DataFrame]:
+        return {**self.dimensions(), "fact_atm_trans": self.fact_atm_trans}
+
 
 def build_star(feed: DataFrame, tiebreak: list[str] | None = None) -> AtmStar:
-    """Repair the feed and build the four dimensions and the fact rows.
+    """Repair the feed, number the four dimensions and prepare the fact rows.
 
     ``tiebreak`` names feed columns that identify a source row (for example a
     file path and row index); they only order identical fact rows.
     """
     repaired = repair_feed(feed)
-    locations = location_keys(repaired)
-    atms = dim_atm(repaired, locations)
-    dates = dim_date(repaired)
-    cards = dim_card_type(repaired)
+    natural = natural_keys(repaired)
+    locations = location_keys(natural.tuples("location"), natural.rows["location"])
+    atms = dim_atm(natural.tuples("machine"), locations, natural.rows["machine"])
+    dates = dim_date(natural.tuples("date"), natural.rows["date"])
+    cards = dim_card_type(natural.tuples("card"), natural.rows["card"])
     rows = fact_rows(repaired, locations, atms, dates, cards, carry=list(tiebreak or []))
     return AtmStar(
         repaired=repaired,
-        locations=locations,
-        dim_location=dim_location(locations),
-        dim_atm=atms,
-        dim_date=dates,
-        dim_card_type=cards,
+        locations=locations.df,
+        dim_location=dim_location(locations.df),
+        dim_atm=atms.df,
+        dim_date=dates.df,
+        dim_card_type=cards.df,
         fact_rows=rows,
         tiebreak=list(tiebreak or []),
+        rows={
+            "dim_location": locations.rows,
+            "dim_atm": atms.rows,
+            "dim_date": dates.rows,
+            "dim_card_type": cards.rows,
+        },
+        date_counts=rows_per_date(natural, dates),
     )
 
 

@@ -22,9 +22,15 @@ def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when its row count is within ``max_rows``, else ``df`` unchanged."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+def sized_broadcast(
+    df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, known_rows: int | None = None
+) -> DataFrame:
+    """``broadcast(df)`` when its row count is within ``max_rows``, else ``df`` unchanged.
+
+    ``known_rows`` skips the counting job when the caller already knows the size.
+    """
+    small = known_rows <= max_rows if known_rows is not None else fits_broadcast(df, max_rows)
+    return F.broadcast(df) if small else df
 
 
 def _pairs(on: Sequence[str] | Mapping[str, str]) -> list[tuple[str, str]]:
@@ -40,7 +46,7 @@ def lookup_key(
     key: str,
     as_name: str | None = None,
     null_safe: bool = False,
-    broadcast_max_rows: int = BROADCAST_MAX_ROWS,
+    dim_rows: int | None = None,
 ) -> DataFrame:
     """Add ``dim[key]`` to ``df`` by a natural key; no match gives NULL.
 
@@ -48,7 +54,8 @@ def lookup_key(
     columns.  Plain equality never matches a NULL part; ``null_safe`` makes
     NULL equal NULL.  The dimension side is reduced to its distinct natural
     keys with their key, so a lookup cannot multiply rows when the natural key
-    is unique in the dimension.
+    is unique in the dimension.  ``dim_rows``, when known, decides the
+    broadcast without a counting job.
     """
     pairs = _pairs(on)
     out = as_name or key
@@ -56,7 +63,7 @@ def lookup_key(
         *[F.col(d).alias(f"__lk_{i}") for i, (_, d) in enumerate(pairs)],
         F.col(key).alias(f"__lk_key"),
     )
-    right = sized_broadcast(right, broadcast_max_rows)
+    right = sized_broadcast(right, known_rows=dim_rows)
     cond = None
     for i, (l, _) in enumerate(pairs):
         lc, rc = df[l], right[f"__lk_{i}"]
@@ -72,18 +79,19 @@ def label(
     fk: str,
     pk: str,
     columns: Sequence[str] | Mapping[str, str],
-    broadcast_max_rows: int = BROADCAST_MAX_ROWS,
+    dim_rows: int | None = None,
 ) -> DataFrame:
     """Add dimension attributes to ``df`` by surrogate key (``df[fk] = dim[pk]``).
 
     ``columns`` are dimension columns to bring along, optionally renamed.
-    Unmatched keys give NULL attributes.
+    Unmatched keys give NULL attributes.  ``dim_rows``, when known, decides
+    the broadcast without a counting job.
     """
     pairs = _pairs(columns)
     right = dim.select(
         F.col(pk).alias("__lb_pk"), *[F.col(c).alias(alias) for c, alias in pairs]
     )
-    right = sized_broadcast(right, broadcast_max_rows)
+    right = sized_broadcast(right, known_rows=dim_rows)
     joined = df.join(right, df[fk] == right["__lb_pk"], "left")
     return joined.drop("__lb_pk")
 
@@ -91,19 +99,22 @@ def label(
 def star_join(
     df: DataFrame,
     dims: Sequence[tuple[DataFrame, str, str, Sequence[str] | Mapping[str, str]]],
+    dim_rows: Sequence[int | None] | None = None,
 ) -> DataFrame:
     """Label ``df`` from several dimensions: each entry is (dim, fk, pk, columns)."""
-    for dim, fk, pk, cols in dims:
-        df = label(df, dim, fk, pk, cols)
+    sizes = list(dim_rows or [None] * len(dims))
+    for (dim, fk, pk, cols), rows in zip(dims, sizes):
+        df = label(df, dim, fk, pk, cols, rows)
     return df
 
 
 def snowflake_join(
     df: DataFrame,
     path: Sequence[tuple[DataFrame, str, str, Sequence[str] | Mapping[str, str]]],
+    dim_rows: Sequence[int | None] | None = None,
 ) -> DataFrame:
     """Reach a dimension through another: each hop's ``fk`` may come from the previous hop."""
-    return star_join(df, path)
+    return star_join(df, path, dim_rows)
 
 
 class AmbiguousDimensionRow(ValueError):
@@ -117,6 +128,7 @@ def filter_by_dimension(
     pk: str,
     predicate: Column,
     many: bool = False,
+    dim_rows: int | None = None,
 ) -> DataFrame:
     """Keep rows of ``df`` whose ``fk`` is the key of the dimension row matching ``predicate``.
 
@@ -131,5 +143,5 @@ def filter_by_dimension(
             raise AmbiguousDimensionRow(
                 f"more than one dimension row matches the filter on {pk}"
             )
-    keys = sized_broadcast(keys.distinct())
+    keys = sized_broadcast(keys.distinct(), known_rows=dim_rows)
     return df.join(keys, df[fk] == keys["__fd_pk"], "left_semi")

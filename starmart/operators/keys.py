@@ -4,22 +4,35 @@
 Instead the rows are range-partitioned on the key order and sorted within
 partitions, the result is checkpointed so that partition contents are fixed,
 and each row's key is its partition's offset plus its position in the
-partition.  Offsets come from a per-partition row count, a table with one row
-per partition, so nothing proportional to the data reaches one task or the
-driver.
+partition.  Offsets come from a per-partition row count: a table with one row
+per partition, so nothing proportional to the data reaches the driver.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.operators.joins import sized_broadcast
 from starmart.session import cut_lineage
 
-_PID = "__sm_pid"
-_POS = "__sm_pos"
+
+# Up to this many partition offsets are inlined into the key expression.
+_INLINE_OFFSETS = 512
+
+# Target rows per partition when the row count is known in advance.
+ROWS_PER_PARTITION = 2_000_000
+
+
+@dataclass
+class Keyed:
+    """A keyed table and its exact row count (known from the numbering pass)."""
+
+    df: DataFrame
+    rows: int
 
 
 def _order(cols: Sequence[Column | str]) -> list[Column]:
@@ -27,44 +40,122 @@ def _order(cols: Sequence[Column | str]) -> list[Column]:
     return [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in cols]
 
 
-def surrogate_key(
+def number_rows(
     df: DataFrame,
     name: str,
     order_by: Sequence[Column | str],
     key_type: str = "int",
     start: int = 1,
     num_partitions: int | None = None,
-) -> DataFrame:
+    known_rows: int | None = None,
+) -> Keyed:
     """Prepend a gap-free key ``start .. start+N-1`` in the order ``order_by``.
 
     Rows equal on every ``order_by`` column get consecutive keys in an
     arbitrary but fixed order.  ``start`` lets new rows be numbered after the
-    keys of an existing table.
+    keys of an existing table.  When the caller knows the row count,
+    ``known_rows`` sizes the partitions (about ``ROWS_PER_PARTITION`` each); a
+    table that fits one partition is numbered by a single window, without
+    sampling, counting or checkpoint jobs.
     """
     spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = _order(order_by)
-    ranged = df.repartitionByRange(max(1, n), *order).sortWithinPartitions(*order)
+    if known_rows is not None and known_rows <= ROWS_PER_PARTITION and num_partitions is None:
+        # Small enough for one task: a plain window, no sampling, counting or checkpoint.
+        rn = F.row_number().over(Window.orderBy(*order))
+        key = (F.lit(int(start) - 1).cast("long") + rn).cast(key_type)
+        return Keyed(df.select(key.alias(name), *df.columns), known_rows)
+    if num_partitions is None:
+        if known_rows is not None:
+            num_partitions = -(-known_rows // ROWS_PER_PARTITION)
+        else:
+            num_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = max(1, num_partitions)
+    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     pinned = cut_lineage(ranged)
 
     pid = F.spark_partition_id()
-    positioned = pinned.select(
-        "*",
-        pid.alias(_PID),
-        (F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)).alias(_POS),
-    )
-    counts = positioned.groupBy(_PID).agg(F.count(F.lit(1)).alias("__sm_n"))
-    # One row per partition: a running sum over it is a tiny single-task job.
-    offsets = counts.select(
-        _PID,
-        F.coalesce(
-            F.sum("__sm_n").over(
-                Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias("__sm_off"),
+    if n == 1 and known_rows is not None:
+        counts = [(0, known_rows)] if known_rows else []
+    else:
+        # One row per non-empty partition.
+        counts = sorted(
+            (r[0], r[1]) for r in pinned.groupBy(pid.alias("p")).agg(F.count(F.lit(1))).collect()
+        )
+    offsets: dict[int, int] = {}
+    running = 0
+    for p, c in counts:
+        offsets[p] = running
+        running += c
+    position = F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)
+    base = F.lit(int(start)).cast("long") + position
+    if len(offsets) <= _INLINE_OFFSETS:
+        pairs = [x for p, off in offsets.items() for x in (F.lit(p), F.lit(off))]
+        offset = F.element_at(F.create_map(*pairs), pid) if pairs else F.lit(0)
+        keyed = pinned.select((base + offset.cast("long")).cast(key_type).alias(name), *df.columns)
+    else:
+        # Many partitions: join the offsets as a small broadcast table instead.
+        table = spark.createDataFrame(list(offsets.items()), "__sm_p int, __sm_off long")
+        positioned = pinned.select(pid.alias("__sm_pid"), base.alias("__sm_base"), *df.columns)
+        keyed = positioned.join(
+            F.broadcast(table), F.col("__sm_pid") == F.col("__sm_p")
+        ).select((F.col("__sm_base") + F.col("__sm_off")).cast(key_type).alias(name), *df.columns)
+    return Keyed(keyed, running)
+
+
+def surrogate_key(
+    df: DataFrame,
+    name: str,
+    order_by: Sequence[Column | str],
+    key_type: str = "int",
+    start: int = 1,
+    num_partitions: int | None = None,
+    known_rows: int | None = None,
+) -> DataFrame:
+    """:func:`number_rows` returning only the keyed DataFrame."""
+    return number_rows(df, name, order_by, key_type, start, num_partitions, known_rows).df
+
+
+def number_in_buckets(
+    df: DataFrame,
+    name: str,
+    bucket: str,
+    bucket_counts: DataFrame,
+    bucket_rows: int,
+    order_by: Sequence[Column | str],
+    key_type: str = "long",
+    start: int = 1,
+    rows_per_task: int | None = None,
+) -> Keyed | None:
+    """Number rows whose order starts with ``bucket``, using known rows per bucket value.
+
+    ``bucket_counts`` has one row per value of ``bucket`` (NULL included)
+    with its exact row count in ``__n``, and ``bucket_rows`` rows; it is as
+    small as the dimension the bucket comes from.  Consecutive bucket values
+    are packed into parts of about ``rows_per_task`` rows, each part's first
+    key follows from the counts, and rows are numbered within their part by
+    a window: one shuffle and no sampling pass.  Returns ``None`` when one
+    bucket value alone exceeds twice ``rows_per_task``; :func:`number_rows`
+    then handles that skew by sampling.
+    """
+    limit = rows_per_task or ROWS_PER_PARTITION
+    order = _order(order_by)
+    before = F.sum("__n").over(
+        Window.orderBy(F.col(bucket).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
     )
-    keyed = positioned.join(F.broadcast(offsets), _PID).withColumn(
-        name, (F.lit(int(start)).cast("long") + F.col("__sm_off") + F.col(_POS)).cast(key_type)
+    placed = bucket_counts.select(
+        F.col(bucket).alias("__b"), "__n", F.coalesce(before, F.lit(0)).alias("__before")
+    ).withColumn("__part", F.floor(F.col("__before") / F.lit(limit)).cast("long"))
+    parts = placed.groupBy("__part").agg(
+        F.min("__before").alias("__part_start"), F.sum("__n").alias("__part_rows")
     )
-    return keyed.select(name, *df.columns)
+    pinned = cut_lineage(placed.join(parts, "__part"))
+    stats = pinned.agg(F.max("__part_rows"), F.sum("__n")).first()
+    largest, total = int(stats[0] or 0), int(stats[1] or 0)
+    if largest > 2 * limit:
+        return None
+    lookup = sized_broadcast(pinned.select("__b", "__part", "__part_start"), known_rows=bucket_rows)
+    tagged = df.join(lookup, df[bucket].eqNullSafe(F.col("__b")), "left")
+    rn = F.row_number().over(Window.partitionBy("__part").orderBy(*order))
+    key = (F.lit(int(start) - 1).cast("long") + F.col("__part_start") + rn).cast(key_type)
+    return Keyed(tagged.select(key.alias(name), *df.columns), total)
