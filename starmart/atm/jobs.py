@@ -12,9 +12,9 @@ from collections import OrderedDict
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.atm import reports
-from starmart.atm.star import AtmStar, build_star
-from starmart.atm.tables import SOURCE_POSITION, read_feed, table_path
+from starmart.atm import analytics, checks, reports
+from starmart.atm.star import AtmStar, build_star, repair_feed
+from starmart.atm.tables import SOURCE_POSITION, read_feed, read_table, table_path
 
 # The place name whose machines the weekday report looks at.
 DEFAULT_LOCATION = "Kildebakke Centret"
@@ -114,3 +114,125 @@ def weekend_split_by_atm(spark: SparkSession, root: str) -> DataFrame:
 
 def busiest_weekday_at_location(spark: SparkSession, root: str) -> DataFrame:
     return reports.busiest_weekday_at_location(atm_star(spark, root), DEFAULT_LOCATION)
+
+
+def _feed(spark: SparkSession, root: str) -> DataFrame:
+    return read_feed(spark, root)
+
+
+def _repaired(spark: SparkSession, root: str) -> DataFrame:
+    return repair_feed(read_feed(spark, root))
+
+
+def inactive_rate_by_month_chronological(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.inactive_rate_by_month_chronological(_feed(spark, root))
+
+
+def inactive_rate_by_hour_of_day(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.inactive_rate_by_hour_of_day(_feed(spark, root))
+
+
+def inactive_rate_by_weekday(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.inactive_rate_by_weekday(_feed(spark, root))
+
+
+def inactive_rate_by_manufacturer(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.inactive_rate_by_manufacturer(_feed(spark, root))
+
+
+def transactions_by_weekday_and_hour(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.transactions_by_weekday_and_hour(_feed(spark, root))
+
+
+def withdrawal_totals_by_currency_month(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.withdrawal_totals_by_currency_month(_feed(spark, root))
+
+
+def fault_code_frequency_by_manufacturer(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.fault_code_frequency_by_manufacturer(_repaired(spark, root))
+
+
+def top_inactive_atms_per_location(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.top_inactive_atms_per_location(_feed(spark, root))
+
+
+def ambiguous_location_names(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.ambiguous_location_names(_feed(spark, root))
+
+
+def atms_at_two_addresses(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.atms_at_two_addresses(_feed(spark, root))
+
+
+def inactive_rate_by_cloud_cover_band(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.inactive_rate_by_cloud_cover_band(_repaired(spark, root))
+
+
+def inactive_rate_by_weather_and_month(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.inactive_rate_by_weather_and_month(_repaired(spark, root))
+
+
+def busiest_hour_per_atm(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.busiest_hour_per_atm(_feed(spark, root))
+
+
+def daily_atm_summary(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.daily_atm_summary(_feed(spark, root))
+
+
+def weekly_active_machines(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.weekly_active_machines(_feed(spark, root))
+
+
+def monthly_withdrawal_change_by_atm(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.monthly_withdrawal_change_by_atm(_feed(spark, root))
+
+
+def find_shifted_rows(spark: SparkSession, root: str) -> DataFrame:
+    return checks.find_shifted_rows(_feed(spark, root))
+
+
+def repair_shifted_rows(spark: SparkSession, root: str) -> DataFrame:
+    return _repaired(spark, root)
+
+
+def feed_null_counts(spark: SparkSession, root: str) -> DataFrame:
+    return checks.feed_null_counts(_feed(spark, root))
+
+
+def feed_value_domains(spark: SparkSession, root: str) -> DataFrame:
+    return checks.feed_value_domains(_repaired(spark, root))
+
+
+def check_primary_keys(spark: SparkSession, root: str) -> DataFrame:
+    return checks.check_primary_keys(
+        read_table(spark, root, "wh_location"),
+        read_table(spark, root, "wh_atm"),
+        read_table(spark, root, "wh_card_type"),
+    )
+
+
+def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    return checks.check_foreign_keys(
+        read_table(spark, root, "wh_atm"), read_table(spark, root, "wh_location")
+    )
+
+
+def star_key_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return checks.star_key_coverage(atm_star(spark, root))
+
+
+def stage_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    return checks.stage_row_counts(_feed(spark, root), atm_star(spark, root))
+
+
+def conform_violations(spark: SparkSession, root: str) -> DataFrame:
+    return checks.conform_violations(atm_star(spark, root))
+
+
+def duplicate_transaction_rows(spark: SparkSession, root: str) -> DataFrame:
+    return checks.duplicate_transaction_rows(_feed(spark, root))
+
+
+def calendar_consistency_check(spark: SparkSession, root: str) -> DataFrame:
+    return checks.calendar_consistency_check(_feed(spark, root))

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import timestamp_from_parts
+from starmart.operators.aggregates import grouping_id_of
 from starmart.operators.joins import lookup_key
 from starmart.operators.keys import Keyed, number_in_buckets, number_rows
 from starmart.operators.quality import repair_shifted_columns
@@ -70,9 +71,7 @@ _NATURAL_COLUMNS = list(dict.fromkeys(c for cols in NATURAL_SETS.values() for c
 
 
 def _grouping_id(cols: list[str]) -> int:
-    """Spark's grouping_id of a set: bit 1 for each column outside it, first column highest."""
-    n = len(_NATURAL_COLUMNS)
-    return sum(1 << (n - 1 - i) for i, c in enumerate(_NATURAL_COLUMNS) if c not in cols)
+    return grouping_id_of(_NATURAL_COLUMNS, cols)
 
 
 @dataclass

@@ -67,3 +67,13 @@ def rate_by(
     """:func:`count_if_by` plus the matching share in percent, exact and rounded half up."""
     counted = count_if_by(df, keys, condition, total, matching)
     return counted.withColumn(rate, percent(F.col(matching), F.col(total)))
+
+
+def grouping_id_of(columns: Sequence[str], grouped: Sequence[str]) -> int:
+    """Spark's ``grouping_id()`` for one grouping set over ``columns``.
+
+    Bit ``n-1-i`` is set when column ``i`` is not grouped, so the first
+    column is the highest bit.
+    """
+    n = len(columns)
+    return sum(1 << (n - 1 - i) for i, c in enumerate(columns) if c not in grouped)
