@@ -12,7 +12,7 @@ from collections import OrderedDict
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.atm import analytics, checks, reports
+from starmart.atm import analytics, checks, landing, reports
 from starmart.atm.star import AtmStar, build_star, repair_feed
 from starmart.atm.tables import SOURCE_POSITION, read_feed, read_table, table_path
 
@@ -236,3 +236,19 @@ def duplicate_transaction_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def calendar_consistency_check(spark: SparkSession, root: str) -> DataFrame:
     return checks.calendar_consistency_check(_feed(spark, root))
+
+
+def _lines(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "feed_lines")
+
+
+def ingest_landed_lines(spark: SparkSession, root: str) -> DataFrame:
+    return landing.ingest_landed_lines(_lines(spark, root))
+
+
+def quarantine_bad_lines(spark: SparkSession, root: str) -> DataFrame:
+    return landing.quarantine_bad_lines(_lines(spark, root))
+
+
+def landing_file_summary(spark: SparkSession, root: str) -> DataFrame:
+    return landing.landing_file_summary(_lines(spark, root))
