@@ -12,12 +12,13 @@ from collections import OrderedDict
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.atm import analytics, checks, landing, reports
+from starmart.atm import analytics, checks, landing, publish, reports
 from starmart.atm.star import AtmStar, build_star, repair_feed
 from starmart.atm.tables import SOURCE_POSITION, read_feed, read_table, table_path
+from starmart.operators.ordering import preview
+from starmart.session import scratch_path
 
-# The place name whose machines the weekday report looks at.
-DEFAULT_LOCATION = "Kildebakke Centret"
+DEFAULT_LOCATION = reports.DEFAULT_LOCATION
 
 
 # Stars built in this process, reused by later jobs of the same application.
@@ -252,3 +253,41 @@ def quarantine_bad_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def landing_file_summary(spark: SparkSession, root: str) -> DataFrame:
     return landing.landing_file_summary(_lines(spark, root))
+
+
+def land_source_to_text(spark: SparkSession, root: str) -> DataFrame:
+    return publish.land_source_to_text(_feed(spark, root), scratch_path(spark, "landed"))
+
+
+def build_star_schema(spark: SparkSession, root: str) -> DataFrame:
+    return publish.build_star_schema(
+        atm_star(spark, root), _feed(spark, root), scratch_path(spark, "star")
+    )
+
+
+def export_star_csv(spark: SparkSession, root: str) -> DataFrame:
+    return publish.export_star_csv(spark, atm_star(spark, root), scratch_path(spark, "export"))
+
+
+def load_warehouse_from_csv(spark: SparkSession, root: str) -> DataFrame:
+    return publish.load_warehouse_from_csv(
+        spark, atm_star(spark, root), scratch_path(spark, "export"), scratch_path(spark, "warehouse")
+    )
+
+
+def drop_warehouse_tables(spark: SparkSession, root: str) -> DataFrame:
+    return publish.drop_warehouse_tables(
+        spark, atm_star(spark, root), scratch_path(spark, "warehouse")
+    )
+
+
+def preview_fact_rows(spark: SparkSession, root: str) -> DataFrame:
+    return preview(atm_star(spark, root).fact_atm_trans, 10)
+
+
+def rerun_after_stop(spark: SparkSession, root: str) -> DataFrame:
+    return publish.rerun_after_stop(spark, atm_star(spark, root), scratch_path(spark, "rerun"))
+
+
+def atm_report_suite(spark: SparkSession, root: str) -> DataFrame:
+    return publish.atm_report_suite(spark, atm_star(spark, root), scratch_path(spark, "reports"))
