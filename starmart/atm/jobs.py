@@ -12,7 +12,8 @@ from collections import OrderedDict
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.atm import analytics, checks, landing, publish, reports
+from starmart.atm import analytics, checks, landing, publish, reports, upserts
+from starmart.atm.schema import DIM_DATE, FACT_ATM_TRANS
 from starmart.atm.star import AtmStar, build_star, repair_feed
 from starmart.atm.tables import SOURCE_POSITION, read_feed, read_table, table_path
 from starmart.operators.ordering import preview
@@ -291,3 +292,48 @@ def rerun_after_stop(spark: SparkSession, root: str) -> DataFrame:
 
 def atm_report_suite(spark: SparkSession, root: str) -> DataFrame:
     return publish.atm_report_suite(spark, atm_star(spark, root), scratch_path(spark, "reports"))
+
+
+def _merged_locations(spark: SparkSession, root: str) -> DataFrame:
+    return upserts.upsert_location_dimension(read_table(spark, root, "wh_location"), _feed(spark, root))
+
+
+def upsert_location_dimension(spark: SparkSession, root: str) -> DataFrame:
+    return publish.replace_table(_merged_locations(spark, root), scratch_path(spark, "dim_location"))
+
+
+def upsert_atm_dimension(spark: SparkSession, root: str) -> DataFrame:
+    merged = upserts.upsert_atm_dimension(
+        read_table(spark, root, "wh_atm"), _merged_locations(spark, root), _feed(spark, root)
+    )
+    return publish.replace_table(merged, scratch_path(spark, "dim_atm"))
+
+
+def upsert_card_type_dimension(spark: SparkSession, root: str) -> DataFrame:
+    merged = upserts.upsert_card_type_dimension(read_table(spark, root, "wh_card_type"), _feed(spark, root))
+    return publish.replace_table(merged, scratch_path(spark, "dim_card_type"))
+
+
+def append_fact_increment(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the feed batch into the loaded dimensions and append its fact rows.
+
+    The warehouse holds no fact table yet, so numbering starts after an
+    empty loaded fact; the appended rows are written and read back.
+    """
+    feed = _feed(spark, root)
+    locations = publish.replace_table(_merged_locations(spark, root), scratch_path(spark, "dim_location"))
+    atms = publish.replace_table(
+        upserts.upsert_atm_dimension(read_table(spark, root, "wh_atm"), locations, feed),
+        scratch_path(spark, "dim_atm"),
+    )
+    cards = publish.replace_table(
+        upserts.upsert_card_type_dimension(read_table(spark, root, "wh_card_type"), feed),
+        scratch_path(spark, "dim_card_type"),
+    )
+    empty_dates = spark.createDataFrame([], DIM_DATE.schema)
+    dates = publish.replace_table(
+        upserts.upsert_date_dimension(empty_dates, feed), scratch_path(spark, "dim_date")
+    )
+    empty_fact = spark.createDataFrame([], FACT_ATM_TRANS.schema)
+    increment = upserts.append_fact_increment(empty_fact, feed, locations, atms, dates, cards)
+    return publish.replace_table(increment, scratch_path(spark, "fact_atm_trans"))

@@ -45,6 +45,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as the Parquet table at ``path``, replacing it, and read it back.
+
+    ``path`` must not be one that ``df`` reads from.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _table_counts(spark: SparkSession, folders: Mapping[str, str], name: str) -> DataFrame:
     parts = [
         spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(
