@@ -416,3 +416,186 @@ SELECT a.atm_id, a.year, a.month_number, a.withdrawal_amount, b.withdrawal_amoun
 FROM m a LEFT JOIN m b ON a.atm_id = b.atm_id
   AND b.year * 12 + b.month_number = a.year * 12 + a.month_number - 1
 """
+
+
+def _machine_hours(feed: DataFrame) -> DataFrame:
+    """Rows with a machine and a valid transaction hour, the hour as ``ts``."""
+    return feed.withColumn("ts", timestamp_from_parts("year", "month", "day", "hour")).where(
+        F.col("atm_id").isNotNull() & F.col("ts").isNotNull()
+    )
+
+
+def atm_outage_runs(feed: DataFrame) -> DataFrame:
+    """Maximal runs of consecutive down hours per machine.
+
+    An hour is down when all of the machine's rows in it are inactive.  Runs
+    are taken over the machine's hours with transactions, so silent hours
+    neither break nor extend a run.  The window runs over per-hour aggregates,
+    at most one row per machine and hour.
+    """
+    hours = _machine_hours(feed).groupBy("atm_id", "ts").agg(
+        F.count(F.lit(1)).alias("__n"), F.min(matches(IS_INACTIVE)).alias("__down")
+    )
+    w = Window.partitionBy("atm_id").orderBy("ts")
+    wd = Window.partitionBy("atm_id", "__down").orderBy("ts")
+    islands = hours.withColumn("__run", F.row_number().over(w) - F.row_number().over(wd))
+    return (
+        islands.where(F.col("__down") == 1)
+        .groupBy("atm_id", "__run")
+        .agg(
+            F.min("ts").alias("outage_start"),
+            F.max("ts").alias("outage_end"),
+            F.count(F.lit(1)).alias("down_hours"),
+            F.sum("__n").cast("long").alias("transaction_count"),
+        )
+        .drop("__run")
+    )
+
+
+def atm_idle_gaps(feed: DataFrame) -> DataFrame:
+    """Each machine's longest stretch between consecutive hours with transactions."""
+    hours = _machine_hours(feed).select("atm_id", "ts").distinct()
+    w = Window.partitionBy("atm_id").orderBy("ts")
+    gaps = hours.select(
+        "atm_id",
+        F.lag("ts").over(w).alias("gap_start"),
+        F.col("ts").alias("gap_end"),
+    ).where(F.col("gap_start").isNotNull())
+    gaps = gaps.withColumn("gap_hours", F.timestamp_diff("HOUR", "gap_start", "gap_end").cast("long"))
+    best = top_per_group(
+        gaps, ["atm_id"], [F.col("gap_hours").desc(), F.col("gap_start").asc()]
+    )
+    return best.select("atm_id", "gap_start", "gap_end", "gap_hours")
+
+
+def scd2_atm_location_history(feed: DataFrame) -> DataFrame:
+    """Dated address versions per machine: a new version wherever the address changes.
+
+    Rows are ordered by hour, then address; repeated (hour, address) rows are
+    collapsed first, which keeps every change, so the windows run over at
+    most one row per machine, hour and address.
+    """
+    rows = _machine_hours(feed).groupBy("atm_id", "ts", *ADDRESS).agg(
+        F.min("atm_manufacturer").alias("atm_manufacturer")
+    )
+    order = [F.col("ts").asc()] + [F.col(c).asc_nulls_first() for c in ADDRESS]
+    w = Window.partitionBy("atm_id").orderBy(*order)
+    same = None
+    for c in ADDRESS:
+        e = F.col(c).eqNullSafe(F.lag(c).over(w))
+        same = e if same is None else same & e
+    started = rows.withColumn("__new", F.when(same, F.lit(0)).otherwise(F.lit(1)))
+    versioned = started.withColumn(
+        "version",
+        F.sum("__new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int"),
+    )
+    versions = versioned.groupBy("atm_id", "version", *ADDRESS).agg(
+        F.min("ts").alias("valid_from"),
+        F.min_by("atm_manufacturer", "ts").alias("atm_manufacturer"),
+    )
+    wv = Window.partitionBy("atm_id").orderBy("version")
+    nxt = F.lead("valid_from").over(wv)
+    return versions.select(
+        "atm_id",
+        "version",
+        "atm_manufacturer",
+        *ADDRESS,
+        "valid_from",
+        nxt.alias("valid_to"),
+        nxt.isNull().alias("is_current"),
+    )
+
+
+_HOUR_TS = hour_ts()
+
+ATM_OUTAGE_RUNS_SQL = f"""
+WITH h AS (SELECT atm_id, {_HOUR_TS} AS ts, COUNT(*) AS n,
+                  bool_and(COALESCE(atm_status = 'Inactive', false)) AS down
+           FROM atm_feed WHERE atm_id IS NOT NULL AND {_HOUR_TS} IS NOT NULL GROUP BY 1, 2),
+i AS (SELECT *, row_number() OVER (PARTITION BY atm_id ORDER BY ts)
+              - row_number() OVER (PARTITION BY atm_id, down ORDER BY ts) AS run FROM h)
+SELECT atm_id, MIN(ts) AS outage_start, MAX(ts) AS outage_end, COUNT(*) AS down_hours,
+       CAST(SUM(n) AS BIGINT) AS transaction_count
+FROM i WHERE down GROUP BY atm_id, run
+"""
+
+ATM_IDLE_GAPS_SQL = f"""
+WITH h AS (SELECT DISTINCT atm_id, {_HOUR_TS} AS ts FROM atm_feed
+           WHERE atm_id IS NOT NULL AND {_HOUR_TS} IS NOT NULL),
+g AS (SELECT atm_id, lag(ts) OVER (PARTITION BY atm_id ORDER BY ts) AS gap_start, ts AS gap_end FROM h),
+r AS (SELECT atm_id, gap_start, gap_end, CAST(date_diff('hour', gap_start, gap_end) AS BIGINT) AS gap_hours,
+             row_number() OVER (PARTITION BY atm_id ORDER BY date_diff('hour', gap_start, gap_end) DESC,
+                                gap_start) AS rk
+      FROM g WHERE gap_start IS NOT NULL)
+SELECT atm_id, gap_start, gap_end, gap_hours FROM r WHERE rk = 1
+"""
+
+SCD2_ATM_LOCATION_HISTORY_SQL = f"""
+WITH r AS (SELECT atm_id, {_HOUR_TS} AS ts, atm_location, atm_streetname, atm_street_number, atm_zipcode,
+                  atm_lat, atm_lon, MIN(atm_manufacturer) AS atm_manufacturer
+           FROM atm_feed WHERE atm_id IS NOT NULL AND {_HOUR_TS} IS NOT NULL GROUP BY ALL),
+c AS (SELECT *, CASE WHEN
+        atm_location IS NOT DISTINCT FROM lag(atm_location) OVER w AND
+        atm_streetname IS NOT DISTINCT FROM lag(atm_streetname) OVER w AND
+        atm_street_number IS NOT DISTINCT FROM lag(atm_street_number) OVER w AND
+        atm_zipcode IS NOT DISTINCT FROM lag(atm_zipcode) OVER w AND
+        atm_lat IS NOT DISTINCT FROM lag(atm_lat) OVER w AND
+        atm_lon IS NOT DISTINCT FROM lag(atm_lon) OVER w AND
+        lag(ts) OVER w IS NOT NULL THEN 0 ELSE 1 END AS new_version
+      FROM r
+      WINDOW w AS (PARTITION BY atm_id ORDER BY ts, atm_location NULLS FIRST, atm_streetname NULLS FIRST,
+                   atm_street_number NULLS FIRST, atm_zipcode NULLS FIRST, atm_lat NULLS FIRST,
+                   atm_lon NULLS FIRST)),
+v AS (SELECT *, CAST(SUM(new_version) OVER (PARTITION BY atm_id ORDER BY ts, atm_location NULLS FIRST,
+                   atm_streetname NULLS FIRST, atm_street_number NULLS FIRST, atm_zipcode NULLS FIRST,
+                   atm_lat NULLS FIRST, atm_lon NULLS FIRST ROWS UNBOUNDED PRECEDING) AS INTEGER) AS version
+      FROM c),
+g AS (SELECT atm_id, version, atm_location, atm_streetname, atm_street_number, atm_zipcode, atm_lat, atm_lon,
+             MIN(ts) AS valid_from, arg_min(atm_manufacturer, ts) AS atm_manufacturer
+      FROM v GROUP BY ALL)
+SELECT atm_id, version, atm_manufacturer, atm_location, atm_streetname, atm_street_number, atm_zipcode,
+       atm_lat, atm_lon, valid_from, lead(valid_from) OVER (PARTITION BY atm_id ORDER BY version) AS valid_to,
+       lead(valid_from) OVER (PARTITION BY atm_id ORDER BY version) IS NULL AS is_current
+FROM g
+"""
+
+
+def approx_distinct_atms_per_location_month(feed: DataFrame) -> DataFrame:
+    """Estimated distinct machines per place name and calendar month, from mergeable sketches."""
+    from starmart.operators.sketches import approx_distinct
+
+    return feed.groupBy("atm_location", month_number("month").alias("month_number")).agg(
+        approx_distinct("atm_id").alias("distinct_machines")
+    )
+
+
+def approx_amount_percentiles_by_service(feed: DataFrame) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of amounts per service, with exact counts."""
+    from starmart.operators.sketches import approx_quantiles
+
+    q = approx_quantiles("transaction_amount", [0.5, 0.9, 0.99])
+    rows = feed.where(F.col("transaction_amount").isNotNull()).groupBy("service").agg(
+        F.count(F.lit(1)).alias("n"), q.alias("__q")
+    )
+    return rows.select(
+        "service", "n", *[F.get("__q", i).cast("int").alias(n) for i, n in enumerate(["p50", "p90", "p99"])]
+    )
+
+
+def approx_busiest_atms(feed: DataFrame, share: float = 0.01, tolerance: float = 0.001) -> DataFrame:
+    """Machines carrying at least ``share`` of all rows, with counts within ``tolerance`` of N.
+
+    One pass builds per-task frequent-item summaries sized so that estimates
+    undercount by at most half of ``tolerance`` * N; a machine is listed when
+    its estimate reaches ``share`` minus that bound.
+    """
+    from starmart.operators.sketches import frequent_items
+    from starmart.session import cut_lineage
+
+    capacity = int(2 / tolerance)
+    merged = cut_lineage(frequent_items(feed, "atm_id", capacity))
+    total = merged.where(F.col("atm_id").isNull()).agg(F.sum("estimated_count")).first()[0] or 0
+    bound = total / (capacity + 1)
+    return merged.where(
+        F.col("atm_id").isNotNull() & (F.col("estimated_count") >= share * total - bound)
+    ).select("atm_id", F.col("estimated_count").cast("double").alias("estimated_count"))

@@ -337,3 +337,27 @@ def append_fact_increment(spark: SparkSession, root: str) -> DataFrame:
     empty_fact = spark.createDataFrame([], FACT_ATM_TRANS.schema)
     increment = upserts.append_fact_increment(empty_fact, feed, locations, atms, dates, cards)
     return publish.replace_table(increment, scratch_path(spark, "fact_atm_trans"))
+
+
+def atm_outage_runs(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.atm_outage_runs(_feed(spark, root))
+
+
+def atm_idle_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.atm_idle_gaps(_feed(spark, root))
+
+
+def scd2_atm_location_history(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.scd2_atm_location_history(_feed(spark, root))
+
+
+def approx_distinct_atms_per_location_month(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.approx_distinct_atms_per_location_month(_feed(spark, root))
+
+
+def approx_amount_percentiles_by_service(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.approx_amount_percentiles_by_service(_feed(spark, root))
+
+
+def approx_busiest_atms(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.approx_busiest_atms(_feed(spark, root))
