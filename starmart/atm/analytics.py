@@ -599,3 +599,39 @@ def approx_busiest_atms(feed: DataFrame, share: float = 0.01, tolerance: float =
     return merged.where(
         F.col("atm_id").isNotNull() & (F.col("estimated_count") >= share * total - bound)
     ).select("atm_id", F.col("estimated_count").cast("double").alias("estimated_count"))
+
+
+def site_clusters_by_moved_atms(dim_location: DataFrame, dim_atm: DataFrame) -> DataFrame:
+    """Clusters of locations linked by machines that stood at several of them.
+
+    Two locations are linked when the machine dimension has rows with the
+    same machine number at both; clusters are the connected components.
+    """
+    from starmart.operators.graph import connected_components, group_edges
+
+    members = dim_atm.where(F.col("atm_location_id").isNotNull()).select(
+        "atm_number", "atm_location_id"
+    )
+    edges = group_edges(members, "atm_number", "atm_location_id")
+    components = connected_components(dim_location, edges, vertex="location_id")
+    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return components.join(sizes, "component").select(
+        "location_id", F.col("component").cast("int").alias("cluster_id"), "cluster_size"
+    )
+
+
+SITE_CLUSTERS_BY_MOVED_ATMS_SQL = STAR_TABLES_SQL + """
+, links AS (SELECT DISTINCT a.atm_location_id AS src, r.root AS dst
+            FROM dim_atm a JOIN (SELECT atm_number, MIN(atm_location_id) AS root FROM dim_atm
+                                 WHERE atm_location_id IS NOT NULL GROUP BY atm_number) r
+              ON a.atm_number = r.atm_number
+            WHERE a.atm_location_id IS NOT NULL),
+edges AS (SELECT src, dst FROM links UNION SELECT dst, src FROM links),
+reach AS (SELECT * FROM (WITH RECURSIVE walk(node, root) AS (
+            SELECT location_id, location_id FROM dim_location
+            UNION SELECT e.dst, w.root FROM walk w JOIN edges e ON w.node = e.src)
+          SELECT node, MIN(root) AS cluster_id FROM walk GROUP BY node))
+SELECT node AS location_id, CAST(cluster_id AS INTEGER) AS cluster_id,
+       COUNT(*) OVER (PARTITION BY cluster_id) AS cluster_size
+FROM reach
+"""

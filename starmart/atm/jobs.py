@@ -12,7 +12,7 @@ from collections import OrderedDict
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.atm import analytics, checks, landing, publish, reports, upserts
+from starmart.atm import analytics, checks, landing, models, publish, reports, upserts
 from starmart.atm.schema import DIM_DATE, FACT_ATM_TRANS
 from starmart.atm.star import AtmStar, build_star, repair_feed
 from starmart.atm.tables import SOURCE_POSITION, read_feed, read_table, table_path
@@ -361,3 +361,20 @@ def approx_amount_percentiles_by_service(spark: SparkSession, root: str) -> Data
 
 def approx_busiest_atms(spark: SparkSession, root: str) -> DataFrame:
     return analytics.approx_busiest_atms(_feed(spark, root))
+
+
+def site_clusters_by_moved_atms(spark: SparkSession, root: str) -> DataFrame:
+    star = atm_star(spark, root)
+    return analytics.site_clusters_by_moved_atms(star.dim_location, star.dim_atm)
+
+
+def predict_inactive_transactions(spark: SparkSession, root: str) -> DataFrame:
+    return models.predict_inactive_transactions(_repaired(spark, root))
+
+
+def forecast_daily_withdrawals(spark: SparkSession, root: str) -> DataFrame:
+    return models.forecast_daily_withdrawals(_feed(spark, root))
+
+
+def cluster_atms_by_usage_profile(spark: SparkSession, root: str) -> DataFrame:
+    return models.cluster_atms_by_usage_profile(_feed(spark, root))
