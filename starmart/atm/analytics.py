@@ -9,7 +9,7 @@ bounded by machines times hours, never by transactions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.atm.schema import ADDRESS, INACTIVE, WITHDRAWAL
@@ -27,13 +27,19 @@ from starmart.functions import (
 from starmart.operators.aggregates import grouping_id_of, matches, rate_by
 from starmart.operators.ordering import asc, desc, sort_rows, top_per_group
 
-IS_INACTIVE = F.col("atm_status") == F.lit(INACTIVE)
-IS_WITHDRAWAL = F.col("service") == F.lit(WITHDRAWAL)
+def is_inactive() -> Column:
+    """Rows whose status is exactly 'Inactive' (a NULL status is not inactive)."""
+    return F.col("atm_status") == F.lit(INACTIVE)
+
+
+def is_withdrawal() -> Column:
+    """Rows whose service is exactly 'Withdrawal'."""
+    return F.col("service") == F.lit(WITHDRAWAL)
 
 
 def _withdrawn() -> F.Column:
     """Sum of withdrawal amounts, NULL amounts ignored, 0 when there are none."""
-    return F.coalesce(F.sum(F.when(IS_WITHDRAWAL, F.col("transaction_amount"))), F.lit(0)).cast("long")
+    return F.coalesce(F.sum(F.when(is_withdrawal(), F.col("transaction_amount"))), F.lit(0)).cast("long")
 
 
 def inactive_rate_by_month_chronological(feed: DataFrame) -> DataFrame:
@@ -45,7 +51,7 @@ def inactive_rate_by_month_chronological(feed: DataFrame) -> DataFrame:
         F.when(complete, mn).alias("month_number"),
         "atm_status",
     )
-    rates = rate_by(keyed, ["year", "month_number"], IS_INACTIVE)
+    rates = rate_by(keyed, ["year", "month_number"], is_inactive())
     return sort_rows(
         rates.select(
             "year",
@@ -61,12 +67,12 @@ def inactive_rate_by_month_chronological(feed: DataFrame) -> DataFrame:
 
 def inactive_rate_by_hour_of_day(feed: DataFrame) -> DataFrame:
     """Inactive share for each stored hour, NULL being one group."""
-    return sort_rows(rate_by(feed, ["hour"], IS_INACTIVE), ["hour"])
+    return sort_rows(rate_by(feed, ["hour"], is_inactive()), ["hour"])
 
 
 def inactive_rate_by_weekday(feed: DataFrame) -> DataFrame:
     """Inactive share for each stored weekday name."""
-    return rate_by(feed, ["weekday"], IS_INACTIVE)
+    return rate_by(feed, ["weekday"], is_inactive())
 
 
 def inactive_rate_by_manufacturer(feed: DataFrame) -> DataFrame:
@@ -74,7 +80,7 @@ def inactive_rate_by_manufacturer(feed: DataFrame) -> DataFrame:
     counted = feed.groupBy("atm_manufacturer").agg(
         F.count_distinct("atm_id").alias("machine_count"),
         F.count(F.lit(1)).alias("total_transaction_count"),
-        F.sum(matches(IS_INACTIVE)).cast("long").alias("inactive_count"),
+        F.sum(matches(is_inactive())).cast("long").alias("inactive_count"),
     )
     rated = counted.withColumn(
         "inactive_count_percent", percent("inactive_count", "total_transaction_count")
@@ -86,7 +92,7 @@ def transactions_by_weekday_and_hour(feed: DataFrame) -> DataFrame:
     """Transactions, withdrawals and amount withdrawn for each weekday and hour."""
     return feed.groupBy("weekday", "hour").agg(
         F.count(F.lit(1)).alias("transaction_count"),
-        F.count_if(IS_WITHDRAWAL).cast("long").alias("withdrawal_count"),
+        F.count_if(is_withdrawal()).cast("long").alias("withdrawal_count"),
         _withdrawn().alias("withdrawal_amount"),
     )
 
@@ -94,7 +100,7 @@ def transactions_by_weekday_and_hour(feed: DataFrame) -> DataFrame:
 def withdrawal_totals_by_currency_month(feed: DataFrame) -> DataFrame:
     """Monthly withdrawal count and amount per currency, currencies kept apart."""
     return (
-        feed.where(IS_WITHDRAWAL)
+        feed.where(is_withdrawal())
         .groupBy("currency", "year", month_number("month").alias("month_number"))
         .agg(
             F.count(F.lit(1)).alias("withdrawal_count"),
@@ -141,7 +147,7 @@ def fault_code_frequency_by_manufacturer(repaired: DataFrame) -> DataFrame:
 def top_inactive_atms_per_location(feed: DataFrame) -> DataFrame:
     """For each place name, the machine or machines with most inactive transactions there."""
     counts = feed.groupBy("atm_location", "atm_id").agg(
-        F.sum(matches(IS_INACTIVE)).cast("long").alias("inactive_count"),
+        F.sum(matches(is_inactive())).cast("long").alias("inactive_count"),
         F.count(F.lit(1)).alias("total_transaction_count"),
     )
     return top_per_group(counts, ["atm_location"], [F.col("inactive_count").desc()])
@@ -203,13 +209,13 @@ def inactive_rate_by_cloud_cover_band(repaired: DataFrame) -> DataFrame:
     banded = repaired.select(
         (F.floor(F.col("clouds_all") / 10) * 10).cast("int").alias("cloud_band"), "atm_status"
     )
-    return rate_by(banded, ["cloud_band"], IS_INACTIVE)
+    return rate_by(banded, ["cloud_band"], is_inactive())
 
 
 def inactive_rate_by_weather_and_month(repaired: DataFrame) -> DataFrame:
     """Inactive share per weather class and calendar month."""
     keyed = repaired.select("weather_main", month_number("month").alias("month_number"), "atm_status")
-    return rate_by(keyed, ["weather_main", "month_number"], IS_INACTIVE)
+    return rate_by(keyed, ["weather_main", "month_number"], is_inactive())
 
 
 def busiest_hour_per_atm(feed: DataFrame) -> DataFrame:
@@ -229,7 +235,7 @@ def daily_atm_summary(feed: DataFrame) -> DataFrame:
     )
     return dated.groupBy("atm_id", "txn_date").agg(
         F.count(F.lit(1)).alias("transaction_count"),
-        F.sum(matches(IS_INACTIVE)).cast("long").alias("inactive_count"),
+        F.sum(matches(is_inactive())).cast("long").alias("inactive_count"),
         _withdrawn().alias("withdrawal_amount"),
     )
 
@@ -243,7 +249,7 @@ def weekly_active_machines(feed: DataFrame) -> DataFrame:
         F.date_trunc("week", F.col("__d")).cast("date").alias("week_start"), "atm_id", "atm_status"
     )
     per_machine = weekly.groupBy("week_start", "atm_id").agg(
-        F.count(F.lit(1)).alias("__n"), F.max(matches(IS_INACTIVE)).alias("__inactive")
+        F.count(F.lit(1)).alias("__n"), F.max(matches(is_inactive())).alias("__inactive")
     )
     return per_machine.groupBy("week_start").agg(
         F.count("atm_id").alias("active_machines"),
@@ -257,7 +263,7 @@ def monthly_withdrawal_change_by_atm(feed: DataFrame) -> DataFrame:
     """Month-over-month change in amount withdrawn at each machine."""
     mn = month_number("month")
     monthly = (
-        feed.where(IS_WITHDRAWAL & F.col("atm_id").isNotNull() & F.col("year").isNotNull() & mn.isNotNull())
+        feed.where(is_withdrawal() & F.col("atm_id").isNotNull() & F.col("year").isNotNull() & mn.isNotNull())
         .groupBy("atm_id", "year", mn.alias("month_number"))
         .agg(F.coalesce(F.sum("transaction_amount"), F.lit(0)).cast("long").alias("withdrawal_amount"))
         .withColumn("__m", F.col("year") * 12 + F.col("month_number") - 1)
@@ -434,7 +440,7 @@ def atm_outage_runs(feed: DataFrame) -> DataFrame:
     at most one row per machine and hour.
     """
     hours = _machine_hours(feed).groupBy("atm_id", "ts").agg(
-        F.count(F.lit(1)).alias("__n"), F.min(matches(IS_INACTIVE)).alias("__down")
+        F.count(F.lit(1)).alias("__n"), F.min(matches(is_inactive())).alias("__down")
     )
     w = Window.partitionBy("atm_id").orderBy("ts")
     wd = Window.partitionBy("atm_id", "__down").orderBy("ts")
@@ -551,7 +557,7 @@ v AS (SELECT *, CAST(SUM(new_version) OVER (PARTITION BY atm_id ORDER BY ts, atm
                    atm_lat NULLS FIRST, atm_lon NULLS FIRST ROWS UNBOUNDED PRECEDING) AS INTEGER) AS version
       FROM c),
 g AS (SELECT atm_id, version, atm_location, atm_streetname, atm_street_number, atm_zipcode, atm_lat, atm_lon,
-             MIN(ts) AS valid_from, arg_min(atm_manufacturer, ts) AS atm_manufacturer
+             MIN(ts) AS valid_from, arg_min_null(atm_manufacturer, ts) AS atm_manufacturer
       FROM v GROUP BY ALL)
 SELECT atm_id, version, atm_manufacturer, atm_location, atm_streetname, atm_street_number, atm_zipcode,
        atm_lat, atm_lon, valid_from, lead(valid_from) OVER (PARTITION BY atm_id ORDER BY version) AS valid_to,

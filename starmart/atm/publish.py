@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from starmart.atm import checks, reports
 from starmart.atm.schema import ATM_MODEL, FEED_SCHEMA
 from starmart.atm.star import STAR_TABLES_SQL, AtmStar
+from starmart.operators.joins import AmbiguousDimensionRow
 from starmart.sources import warehouse
 from starmart.sources.delimited import read_landed, write_delimited
 
@@ -186,12 +187,22 @@ REPORTS: dict[str, Callable[[AtmStar], DataFrame]] = {
     "top_withdrawal_atms": reports.top_withdrawal_atms,
     "inactive_rate_by_card_type": reports.inactive_rate_by_card_type,
     "weekend_split_by_atm": reports.weekend_split_by_atm,
-    "busiest_weekday_at_location": lambda s: reports.busiest_weekday_at_location(
-        s, reports.DEFAULT_LOCATION
-    ),
+    "busiest_weekday_at_location": lambda s: _weekday_report(s),
 }
 
 
+def _weekday_report(star: AtmStar) -> DataFrame:
+    """The weekday report for the default place; a name shared by several addresses covers them all.
+
+    Run alone the report refuses an ambiguous name; the scheduled suite keeps
+    going and publishes the machines of every matching address instead.
+    """
+    try:
+        return reports.busiest_weekday_at_location(star, reports.DEFAULT_LOCATION)
+    except AmbiguousDimensionRow:
+        return reports.busiest_weekday_at_location(star, reports.DEFAULT_LOCATION, many=True)
+
+
 def atm_report_suite(spark: SparkSession, star: AtmStar, target: str) -> DataFrame:
     """Run all nine reports on one star, publish each as a table, and count their rows."""
     folders = {}
@@ -214,9 +225,13 @@ EXPORT_STAR_CSV_SQL = STAR_TABLES_SQL + " UNION ALL ".join(
     f"SELECT '{t.upper()}' AS folder, COUNT(*) AS row_count FROM {t}" for t in ATM_MODEL.names
 )
 
+_SUITE_SQL = {
+    **{name: getattr(reports, name.upper() + "_SQL") for name in REPORTS},
+    "busiest_weekday_at_location": reports.BUSIEST_WEEKDAY_AT_MATCHING_LOCATIONS_SQL,
+}
+
 ATM_REPORT_SUITE_SQL = " UNION ALL ".join(
-    f"SELECT '{name}' AS report_name, COUNT(*) AS row_count FROM ({getattr(reports, name.upper() + '_SQL')})"
-    for name in REPORTS
+    f"SELECT '{name}' AS report_name, COUNT(*) AS row_count FROM ({sql})" for name, sql in _SUITE_SQL.items()
 )
 
 DROP_WAREHOUSE_TABLES_SQL = "SELECT CAST(NULL AS VARCHAR) AS table_name WHERE false"
