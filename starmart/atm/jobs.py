@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.atm import analytics, checks, landing, models, publish, reports, upserts
 from starmart.atm.schema import DIM_DATE, FACT_ATM_TRANS
 from starmart.atm.star import AtmStar, build_star, repair_feed
-from starmart.atm.tables import SOURCE_POSITION, read_feed, read_table, table_path
+from starmart.atm.tables import SOURCE_POSITION, read_feed, read_lines, read_table, table_path
 from starmart.operators.ordering import preview
 from starmart.session import scratch_path
 
@@ -241,7 +241,7 @@ def calendar_consistency_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "feed_lines")
+    return read_lines(spark, root)
 
 
 def ingest_landed_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.atm.schema import FEED_NAMES, FEED_SCHEMA
+from starmart.session import spread
 
 # Columns that identify a feed row's position in its source file.
 SOURCE_POSITION = ["__src_file", "__src_row"]
@@ -19,11 +20,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def read_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The landed lines, spread over the session's cores when stored as one large row group."""
+    return spread(read_table(spark, root, "feed_lines"))
+
+
 def read_feed(spark: SparkSession, root: str, with_position: bool = False) -> DataFrame:
     """The 34-column feed, typed as declared.
 
     ``with_position`` adds the source file and row index of each row, which
-    let identical rows be told apart when they are numbered.
+    let identical rows be told apart when they are numbered.  A feed stored
+    as one large row group is spread over the session's cores.
     """
     raw = spark.read.schema(FEED_SCHEMA).parquet(table_path(root, "atm_feed"))
     cols = [F.col(c) for c in FEED_NAMES]
@@ -32,4 +39,4 @@ def read_feed(spark: SparkSession, root: str, with_position: bool = False) -> Da
             F.col("_metadata.file_path").alias(SOURCE_POSITION[0]),
             F.col("_metadata.row_index").alias(SOURCE_POSITION[1]),
         ]
-    return raw.select(*cols)
+    return spread(raw.select(*cols))

@@ -43,3 +43,21 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df`` spread over at least ``min_partitions`` tasks when its input is under-split.
+
+    A table stored as one large row group scans in a single task, which
+    leaves a CPU-heavy parse or repair on one core.  Only then are rows dealt
+    round-robin to ``min_partitions`` tasks (default: the session's
+    parallelism); inputs already split that finely are returned untouched, so
+    large tables never pay the extra shuffle.
+    """
+    spark = df.sparkSession
+    wanted = min_partitions or max(
+        spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    )
+    if df.rdd.getNumPartitions() >= wanted:
+        return df
+    return df.repartition(wanted)
