@@ -25,7 +25,10 @@ from starmart.functions import (
     timestamp_from_parts,
 )
 from starmart.operators.aggregates import grouping_id_of, matches, rate_by
+from starmart.operators.graph import connected_components, group_edges
 from starmart.operators.ordering import asc, desc, sort_rows, top_per_group
+from starmart.operators.sketches import approx_distinct, approx_quantiles, frequent_items
+from starmart.session import cut_lineage
 
 def is_inactive() -> Column:
     """Rows whose status is exactly 'Inactive' (a NULL status is not inactive)."""
@@ -568,8 +571,6 @@ FROM g
 
 def approx_distinct_atms_per_location_month(feed: DataFrame) -> DataFrame:
     """Estimated distinct machines per place name and calendar month, from mergeable sketches."""
-    from starmart.operators.sketches import approx_distinct
-
     return feed.groupBy("atm_location", month_number("month").alias("month_number")).agg(
         approx_distinct("atm_id").alias("distinct_machines")
     )
@@ -577,8 +578,6 @@ def approx_distinct_atms_per_location_month(feed: DataFrame) -> DataFrame:
 
 def approx_amount_percentiles_by_service(feed: DataFrame) -> DataFrame:
     """Approximate median, 90th and 99th percentile of amounts per service, with exact counts."""
-    from starmart.operators.sketches import approx_quantiles
-
     q = approx_quantiles("transaction_amount", [0.5, 0.9, 0.99])
     rows = feed.where(F.col("transaction_amount").isNotNull()).groupBy("service").agg(
         F.count(F.lit(1)).alias("n"), q.alias("__q")
@@ -595,9 +594,6 @@ def approx_busiest_atms(feed: DataFrame, share: float = 0.01, tolerance: float =
     undercount by at most half of ``tolerance`` * N; a machine is listed when
     its estimate reaches ``share`` minus that bound.
     """
-    from starmart.operators.sketches import frequent_items
-    from starmart.session import cut_lineage
-
     capacity = int(2 / tolerance)
     merged = cut_lineage(frequent_items(feed, "atm_id", capacity))
     total = merged.where(F.col("atm_id").isNull()).agg(F.sum("estimated_count")).first()[0] or 0
@@ -613,8 +609,6 @@ def site_clusters_by_moved_atms(dim_location: DataFrame, dim_atm: DataFrame) ->
     Two locations are linked when the machine dimension has rows with the
     same machine number at both; clusters are the connected components.
     """
-    from starmart.operators.graph import connected_components, group_edges
-
     members = dim_atm.where(F.col("atm_location_id").isNotNull()).select(
         "atm_number", "atm_location_id"
     )

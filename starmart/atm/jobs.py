@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.atm import analytics, checks, landing, models, publish, reports, upserts
 from starmart.atm.schema import DIM_DATE, FACT_ATM_TRANS
-from starmart.atm.star import AtmStar, build_star, repair_feed
+from starmart.atm.star import AtmStar, build_star, materialize, repair_feed
 from starmart.atm.tables import SOURCE_POSITION, read_feed, read_lines, read_table, table_path
 from starmart.operators.ordering import preview
 from starmart.session import scratch_path
@@ -43,14 +43,15 @@ def _fingerprint(path: str) -> tuple:
 def atm_star(spark: SparkSession, root: str) -> AtmStar:
     """The star built from the folder's feed; dimensions are numbered when it is built.
 
-    Within one Spark application the star of an unchanged feed is built once
-    and reused: its dimensions live in the shared checkpoint folder.
+    Within one Spark application the star of an unchanged feed is built once,
+    written to the shared folder, and reused by later jobs.
     """
     path = table_path(root, "atm_feed")
     key = (spark.sparkContext.applicationId, path, _fingerprint(path))
     star = _STARS.get(key)
     if star is None:
-        star = build_star(read_feed(spark, root, with_position=True), tiebreak=SOURCE_POSITION)
+        built = build_star(read_feed(spark, root, with_position=True), tiebreak=SOURCE_POSITION)
+        star = materialize(built, scratch_path(spark, "star-build"))
         _STARS[key] = star
         while len(_STARS) > _KEEP:
             _STARS.popitem(last=False)

@@ -11,11 +11,13 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.atm.schema import INACTIVE, WITHDRAWAL
 from starmart.functions import WEEKDAY_NAMES, date_from_parts, month_number
+from starmart.session import cut_lineage
 
 CATEGORICAL = ["atm_id", "atm_manufacturer", "weather_main", "card_type", "weekday", "hour_text"]
 NUMERIC = ["clouds_all", "rain_3h", "temp", "humidity", "wind_speed", "weather_id"]
@@ -32,9 +34,10 @@ def _features(df: DataFrame) -> DataFrame:
 
 
 def inactivity_pipeline() -> Pipeline:
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL
-    ]
+    # One indexer over all categorical columns fits them in a single pass.
+    indexer = StringIndexer(
+        inputCols=CATEGORICAL, outputCols=[f"{c}_ix" for c in CATEGORICAL], handleInvalid="keep"
+    )
     encoder = OneHotEncoder(
         inputCols=[f"{c}_ix" for c in CATEGORICAL],
         outputCols=[f"{c}_oh" for c in CATEGORICAL],
@@ -47,8 +50,8 @@ def inactivity_pipeline() -> Pipeline:
     assembler = VectorAssembler(
         inputCols=[f"{c}_oh" for c in CATEGORICAL] + ["numeric_scaled"], outputCol="features"
     )
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
-    return Pipeline(stages=[*indexers, encoder, numeric, scaler, assembler, model])
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, regParam=0.01)
+    return Pipeline(stages=[indexer, encoder, numeric, scaler, assembler, model])
 
 
 def predict_inactive_transactions(repaired: DataFrame, last_training_month: int = 10) -> DataFrame:
@@ -62,19 +65,26 @@ def predict_inactive_transactions(repaired: DataFrame, last_training_month: int
         (F.col("atm_status") == F.lit(INACTIVE)).cast("double").alias("label"),
         month_number("month").alias("month_number"),
     ).where(F.col("month_number").isNotNull())
-    data = _features(labelled)
-    train = data.where(F.col("month_number") <= last_training_month)
-    test = data.where(F.col("month_number") > last_training_month)
-    model = inactivity_pipeline().fit(train)
-    scored = model.transform(test)
-    auc = BinaryClassificationEvaluator(
-        rawPredictionCol="rawPrediction", labelCol="label", metricName="areaUnderROC"
-    ).evaluate(scored)
-    counts = data.agg(
-        F.count_if(F.col("month_number") <= last_training_month).cast("long").alias("train_rows"),
-        F.count_if(F.col("month_number") > last_training_month).cast("long").alias("scored_rows"),
+    # The fitting passes (indexers, scaler, optimizer) reuse the prepared rows, spilling to disk.
+    data = _features(labelled).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        train = data.where(F.col("month_number") <= last_training_month)
+        test = data.where(F.col("month_number") > last_training_month)
+        model = inactivity_pipeline().fit(train)
+        scored = model.transform(test)
+        auc = BinaryClassificationEvaluator(
+            rawPredictionCol="rawPrediction", labelCol="label", metricName="areaUnderROC"
+        ).evaluate(scored)
+        counts = data.agg(
+            F.count_if(F.col("month_number") <= last_training_month).cast("long").alias("train_rows"),
+            F.count_if(F.col("month_number") > last_training_month).cast("long").alias("scored_rows"),
+        ).first()
+    finally:
+        data.unpersist()
+    spark = repaired.sparkSession
+    return spark.createDataFrame(
+        [(int(counts[0]), int(counts[1]), float(auc))], "train_rows long, scored_rows long, auc double"
     )
-    return counts.select("train_rows", "scored_rows", F.lit(float(auc)).alias("auc"))
 
 
 def daily_withdrawals(feed: DataFrame) -> DataFrame:
@@ -147,7 +157,8 @@ def cluster_atms_by_usage_profile(feed: DataFrame, k: int = 4, seed: int = 7) ->
     """Group machines with k-means on their weekly usage profile (168 weekday-hour shares)."""
     profiles = usage_profiles(feed)
     slots = [str(i) for i in range(168)]
-    vectors = VectorAssembler(inputCols=slots, outputCol="features").transform(profiles)
+    # One row per machine, written to the shared folder so the k-means passes do not re-aggregate.
+    vectors = cut_lineage(VectorAssembler(inputCols=slots, outputCol="features").transform(profiles))
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(vectors)
     clustered = model.transform(vectors)
     peak = F.array_position(F.array(*[F.col(s) for s in slots]), F.array_max(F.array(*[F.col(s) for s in slots])))

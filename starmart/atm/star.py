@@ -280,6 +280,34 @@ class AtmStar:
         return {**self.dimensions(), "fact_atm_trans": self.fact_atm_trans}
 
 
+def materialize(star: AtmStar, path: str) -> AtmStar:
+    """Write the dimensions and the keyed fact rows below ``path``; return a star reading them.
+
+    Reports then scan only the Parquet columns they need instead of
+    repeating the feed scan, repair and lookups, and every key is fixed on
+    disk.  ``path`` should lie in the shared folder.
+    """
+    spark = star.fact_rows.sparkSession
+
+    def keep(df: DataFrame, name: str) -> DataFrame:
+        folder = f"{path.rstrip('/')}/{name}"
+        df.write.mode("overwrite").parquet(folder)
+        return spark.read.parquet(folder)
+
+    return AtmStar(
+        repaired=star.repaired,
+        locations=keep(star.locations, "locations"),
+        dim_location=keep(star.dim_location, "dim_location"),
+        dim_atm=keep(star.dim_atm, "dim_atm"),
+        dim_date=keep(star.dim_date, "dim_date"),
+        dim_card_type=keep(star.dim_card_type, "dim_card_type"),
+        fact_rows=keep(star.fact_rows, "fact_rows"),
+        tiebreak=star.tiebreak,
+        rows=dict(star.rows),
+        date_counts=keep(star.date_counts, "date_counts") if star.date_counts is not None else None,
+    )
+
+
 def build_star(feed: DataFrame, tiebreak: list[str] | None = None) -> AtmStar:
     """Repair the feed, number the four dimensions and prepare the fact rows.
 

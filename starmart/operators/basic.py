@@ -1,0 +1,35 @@
+"""Projections, filters and distinct tuples: single DataFrame calls, named for the model code."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def project(df: DataFrame, columns: Sequence[str] | Mapping[str, str | Column]) -> DataFrame:
+    """Pick, reorder and rename columns, or add expressions; names map to sources or expressions.
+
+    ``"*"`` keeps every column, as in SQL.
+    """
+    if isinstance(columns, Mapping):
+        cols = [(F.col(v) if isinstance(v, str) else v).alias(k) for k, v in columns.items()]
+        return df.select(*cols)
+    return df.select(*columns)
+
+
+def filter_equal(df: DataFrame, column: str, value) -> DataFrame:
+    """Rows whose ``column`` equals ``value`` exactly (NULL never matches)."""
+    return df.where(F.col(column) == F.lit(value))
+
+
+def filter_null(df: DataFrame, column: str, negate: bool = False) -> DataFrame:
+    """Rows where ``column`` is NULL, or with ``negate`` where it is not."""
+    c = F.col(column)
+    return df.where(c.isNotNull() if negate else c.isNull())
+
+
+def distinct_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Distinct tuples of ``columns``; NULLs compare equal."""
+    return df.select(*columns).distinct()

@@ -13,23 +13,40 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Dimensions up to this many rows are broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
+# A side is broadcast to every task only when its estimated size stays under this many bytes.
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
+# Bytes assumed per value of each type when estimating a side's size; text and
+# anything not listed count as 48.
+_TYPE_BYTES = {"boolean": 1, "byte": 1, "short": 2, "integer": 4, "date": 4, "float": 4,
+               "long": 8, "double": 8, "timestamp": 8, "timestamp_ntz": 8, "decimal": 16}
+_OTHER_BYTES = 48
 
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (a bounded count)."""
+
+def row_bytes(df: DataFrame) -> int:
+    """Estimated bytes per row from the column types."""
+    return max(8, sum(_TYPE_BYTES.get(f.dataType.typeName(), _OTHER_BYTES) for f in df.schema.fields))
+
+
+def fits_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
+    """True when ``df`` has few enough rows to stay under ``max_bytes`` (a bounded count)."""
+    max_rows = max_bytes // row_bytes(df)
     return df.limit(max_rows + 1).count() <= max_rows
 
 
 def sized_broadcast(
-    df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, known_rows: int | None = None
+    df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES, known_rows: int | None = None
 ) -> DataFrame:
-    """``broadcast(df)`` when its row count is within ``max_rows``, else ``df`` unchanged.
+    """``broadcast(df)`` when its estimated size is within ``max_bytes``, else ``df`` unchanged.
 
-    ``known_rows`` skips the counting job when the caller already knows the size.
+    ``known_rows`` skips the counting job when the caller already knows the
+    row count.  Beyond the bound the join is left to a shuffle join, where
+    adaptive execution splits skewed partitions.
     """
-    small = known_rows <= max_rows if known_rows is not None else fits_broadcast(df, max_rows)
+    if known_rows is not None:
+        small = known_rows * row_bytes(df) <= max_bytes
+    else:
+        small = fits_broadcast(df, max_bytes)
     return F.broadcast(df) if small else df
 
 

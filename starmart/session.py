@@ -13,9 +13,10 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs write checkpoints and intermediate tables below it, so that every
     executor can read them and a lost executor costs a recomputation, not the
-    job.  When the session names no such folder (a local session in a test or a
-    notebook), a private folder is created and registered as the checkpoint
-    folder; on a cluster the setting is expected to be present.
+    job.  When a local session names no such folder (a test or a notebook), a
+    private folder is created and registered as the checkpoint folder; a
+    cluster session without the setting is an error, since a machine-local
+    folder would not be shared.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -25,6 +26,10 @@ def shared_dir(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir to a folder every executor can read and write"
+            )
         configured = tempfile.mkdtemp(prefix="starmart-")
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")

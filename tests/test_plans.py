@@ -1,7 +1,11 @@
 """Plan shape: the star build scales out, broadcasts bounded dimensions and stays in the JVM."""
 
+import re
+
 from oracle import data_root
 from starmart.atm import jobs, reports
+from starmart.atm.star import build_star
+from starmart.atm.tables import SOURCE_POSITION, read_feed
 
 
 def _plan(df) -> str:
@@ -9,8 +13,8 @@ def _plan(df) -> str:
 
 
 def test_fact_lookups_broadcast_dimensions_without_python(spark):
-    star = jobs.atm_star(spark, data_root("sf0.001"))
-    plan = _plan(star.fact_rows)
+    feed = read_feed(spark, data_root("sf0.001"), with_position=True)
+    plan = _plan(build_star(feed, SOURCE_POSITION).fact_rows)
     assert plan.count("BroadcastHashJoin") >= 4
     assert "SortMergeJoin" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
@@ -24,11 +28,17 @@ def test_fact_numbering_shuffles_by_date_bucket(spark):
     assert "hashpartitioning(__part" in plan
 
 
-def test_feed_scan_prunes_columns_and_pushes_filters(spark):
+def _read_schemas(df) -> list[str]:
+    return re.findall(r"ReadSchema: (struct<[^>]*>)", _plan(df))
+
+
+def test_scans_read_only_the_columns_a_query_needs(spark):
     root = data_root("sf0.001")
-    df = jobs.top_withdrawal_atms(spark, root)
-    text = df._jdf.queryExecution().executedPlan().toString()
-    assert "ReadSchema" in text and "atm_feed.parquet" in text
+    assert _read_schemas(jobs.inactive_rate_by_hour_of_day(spark, root)) == [
+        "struct<hour:int,atm_status:string>"
+    ]
+    fact_scans = [s for s in _read_schemas(jobs.top_withdrawal_atms(spark, root)) if "service" in s]
+    assert fact_scans and all("message_text" not in s for s in fact_scans)
 
 
 def test_top_k_plans_without_a_full_sort(spark):
