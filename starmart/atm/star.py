@@ -124,15 +124,18 @@ def dim_location(locations: DataFrame) -> DataFrame:
     return conform(renamed, DIM_LOCATION)
 
 
-def dim_atm(machines: DataFrame, locations: Keyed, known_rows: int | None = None) -> Keyed:
+def dim_atm(
+    machines: DataFrame, locations: Keyed, known_rows: int | None = None, null_safe: bool = False
+) -> Keyed:
     """One row per distinct machine, maker and address, with the address's key.
 
     The address is matched by plain equality, so an address with a NULL part
-    gets a NULL ``atm_location_id``.  Rows are not merged after the lookup.
+    gets a NULL ``atm_location_id`` unless ``null_safe``.  Rows are not merged
+    after the lookup.
     """
     located = lookup_key(
         machines.select(*MACHINE), locations.df, ADDRESS, "location_id",
-        as_name="atm_location_id", dim_rows=locations.rows,
+        as_name="atm_location_id", dim_rows=locations.rows, null_safe=null_safe,
     )
     rows = located.select(
         F.col("atm_id").alias("atm_number"), "atm_manufacturer", "atm_location_id"
@@ -170,17 +173,21 @@ def fact_rows(
     dates: Keyed,
     cards: Keyed,
     carry: list[str] | None = None,
+    null_safe: bool = False,
 ) -> DataFrame:
     """Every repaired feed row with its four foreign keys, before numbering.
 
     Keys come by plain equality, so any NULL natural-key part gives a NULL
-    key.  The machine is found by number, maker and the location key just
-    found.  ``carry`` names extra columns kept for ordering.
+    key; ``null_safe`` matches NULL to NULL instead.  The machine is found by
+    number, maker and the location key just found.  ``carry`` names extra
+    columns kept for ordering.
     """
-    df = lookup_key(repaired, cards.df, ["card_type"], "card_type_id", dim_rows=cards.rows)
-    df = lookup_key(df, dates.df, DATE_PARTS, "date_id", dim_rows=dates.rows)
+    ns = null_safe
+    df = lookup_key(repaired, cards.df, ["card_type"], "card_type_id", dim_rows=cards.rows, null_safe=ns)
+    df = lookup_key(df, dates.df, DATE_PARTS, "date_id", dim_rows=dates.rows, null_safe=ns)
     df = lookup_key(
-        df, locations.df, ADDRESS, "location_id", as_name="weather_loc_id", dim_rows=locations.rows
+        df, locations.df, ADDRESS, "location_id", as_name="weather_loc_id", dim_rows=locations.rows,
+        null_safe=ns,
     )
     df = lookup_key(
         df,
@@ -189,6 +196,7 @@ def fact_rows(
         "atm_id",
         as_name="__atm_key",
         dim_rows=atms.rows,
+        null_safe=ns,
     )
     return df.select(
         F.col("__atm_key").alias("atm_id"),
@@ -200,7 +208,7 @@ def fact_rows(
     )
 
 
-def rows_per_date(natural: NaturalKeys, dates: Keyed) -> DataFrame:
+def rows_per_date(natural: NaturalKeys, dates: Keyed, null_safe: bool = False) -> DataFrame:
     """Exact fact rows per ``date_id`` (NULL included), from the natural-key counts.
 
     Every feed row with a complete date tuple gets that tuple's ``date_id``;
@@ -208,7 +216,7 @@ def rows_per_date(natural: NaturalKeys, dates: Keyed) -> DataFrame:
     """
     counted = lookup_key(
         natural.tuples("date", with_counts=True), dates.df, DATE_PARTS, "date_id",
-        dim_rows=dates.rows,
+        dim_rows=dates.rows, null_safe=null_safe,
     )
     return counted.groupBy("date_id").agg(F.sum("__n").alias("__n"))
 
@@ -308,19 +316,25 @@ def materialize(star: AtmStar, path: str) -> AtmStar:
     )
 
 
-def build_star(feed: DataFrame, tiebreak: list[str] | None = None) -> AtmStar:
+def build_star(
+    feed: DataFrame, tiebreak: list[str] | None = None, null_safe: bool = False
+) -> AtmStar:
     """Repair the feed, number the four dimensions and prepare the fact rows.
 
     ``tiebreak`` names feed columns that identify a source row (for example a
-    file path and row index); they only order identical fact rows.
+    file path and row index); they only order identical fact rows.  With
+    ``null_safe`` natural keys with NULL parts find their dimension rows, so
+    no key is lost; the default keeps the warehouse's plain-equality lookups.
     """
     repaired = repair_feed(feed)
     natural = natural_keys(repaired)
     locations = location_keys(natural.tuples("location"), natural.rows["location"])
-    atms = dim_atm(natural.tuples("machine"), locations, natural.rows["machine"])
+    atms = dim_atm(natural.tuples("machine"), locations, natural.rows["machine"], null_safe)
     dates = dim_date(natural.tuples("date"), natural.rows["date"])
     cards = dim_card_type(natural.tuples("card"), natural.rows["card"])
-    rows = fact_rows(repaired, locations, atms, dates, cards, carry=list(tiebreak or []))
+    rows = fact_rows(
+        repaired, locations, atms, dates, cards, carry=list(tiebreak or []), null_safe=null_safe
+    )
     return AtmStar(
         repaired=repaired,
         locations=locations.df,
@@ -336,7 +350,7 @@ def build_star(feed: DataFrame, tiebreak: list[str] | None = None) -> AtmStar:
             "dim_date": dates.rows,
             "dim_card_type": cards.rows,
         },
-        date_counts=rows_per_date(natural, dates),
+        date_counts=rows_per_date(natural, dates, null_safe),
     )
 
 
