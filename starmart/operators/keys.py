@@ -26,6 +26,9 @@ _INLINE_OFFSETS = 512
 # Target rows per partition when the row count is known in advance.
 ROWS_PER_PARTITION = 2_000_000
 
+# Smallest part worth its own task when numbering in buckets.
+MIN_ROWS_PER_PART = 10_000
+
 
 @dataclass
 class Keyed:
@@ -132,14 +135,21 @@ def number_in_buckets(
     ``bucket_counts`` has one row per value of ``bucket`` (NULL included)
     with its exact row count in ``__n``, and ``bucket_rows`` rows; it is as
     small as the dimension the bucket comes from.  Consecutive bucket values
-    are packed into parts of about ``rows_per_task`` rows, each part's first
+    are packed into parts of about ``rows_per_task`` rows (by default enough
+    parts for every shuffle partition, at most ``ROWS_PER_PARTITION`` rows
+    each), each part's first
     key follows from the counts, and rows are numbered within their part by
     a window: one shuffle and no sampling pass.  Returns ``None`` when one
     bucket value alone exceeds twice ``rows_per_task``; :func:`number_rows`
     then handles that skew by sampling.
     """
-    limit = rows_per_task or ROWS_PER_PARTITION
     order = _order(order_by)
+    limit = rows_per_task
+    if limit is None:
+        # Enough parts to use every task slot, none larger than ROWS_PER_PARTITION.
+        total_rows = int(bucket_counts.agg(F.sum("__n")).first()[0] or 0)
+        slots = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        limit = min(ROWS_PER_PARTITION, max(MIN_ROWS_PER_PART, -(-total_rows // max(1, slots))))
     before = F.sum("__n").over(
         Window.orderBy(F.col(bucket).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
     )
