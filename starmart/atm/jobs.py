@@ -250,7 +250,8 @@ def ingest_landed_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_bad_lines(spark: SparkSession, root: str) -> DataFrame:
-    return landing.quarantine_bad_lines(_lines(spark, root))
+    """Split the landed lines into feed rows, quarantined lines and per-file counts; return the quarantine."""
+    return landing.split_landed_lines(_lines(spark, root), scratch_path(spark, "landing-split"))["quarantine"]
 
 
 def landing_file_summary(spark: SparkSession, root: str) -> DataFrame:
