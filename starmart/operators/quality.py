@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType
 
-from starmart.functions import strict_double, strict_int
+from starmart.functions import replace_if_contains, strict_double, strict_int
 from starmart.operators.joins import sized_broadcast
 
 
@@ -44,16 +44,15 @@ def repair_shifted_columns(
     rows and columns are untouched.  The repair is idempotent once no carrier
     holds ``sep``.
     """
-    shifted = F.col(carrier).contains(sep)
     tokens = F.split(F.col(carrier), re.escape(sep), -1)
     types = {f.name: f.dataType for f in df.schema.fields}
     replaced: dict[str, Column] = {
-        name: F.when(shifted, _typed_token(F.get(tokens, F.lit(pos)), types[name]))
-        .otherwise(F.col(name))
-        .cast(types[name])
+        name: replace_if_contains(
+            carrier, sep, _typed_token(F.get(tokens, F.lit(pos)), types[name]), name
+        ).cast(types[name])
         for name, pos in positions.items()
     }
-    replaced[carrier] = F.when(shifted, F.get(tokens, F.lit(keep_token))).otherwise(F.col(carrier))
+    replaced[carrier] = replace_if_contains(carrier, sep, F.get(tokens, F.lit(keep_token)), carrier)
     return df.select(*[replaced[c].alias(c) if c in replaced else F.col(c) for c in df.columns])
 
 
@@ -129,21 +128,31 @@ def row_counts(tables: Mapping[str, DataFrame], name: str = "stage") -> DataFram
 def length_violations(
     df: DataFrame, table_name: str, limits: Mapping[str, int]
 ) -> DataFrame:
-    """Distinct text values longer than their column's declared length (in characters)."""
-    parts = [
-        df.select(F.col(c).alias("value"))
-        .where(F.char_length("value") > limit)
+    """Distinct text values longer than their column's declared length (in characters).
+
+    One pass: rows with any over-long value are kept, turned into
+    (column, value) pairs and checked against that column's limit.
+    """
+    cols = list(limits)
+    too_long = reduce(lambda a, b: a | b, [F.char_length(c) > limits[c] for c in cols])
+    limit_of = F.create_map(*[x for c in cols for x in (F.lit(c), F.lit(limits[c]))])
+    pairs = (
+        df.where(too_long)
+        .select(*[F.col(c).cast("string").alias(c) for c in cols])
+        .unpivot([], cols, "column_name", "value")
+        .withColumn("max_length", F.element_at(limit_of, F.col("column_name")).cast("int"))
+    )
+    return (
+        pairs.where(F.char_length("value") > F.col("max_length"))
         .distinct()
         .select(
             F.lit(table_name).alias("table_name"),
-            F.lit(c).alias("column_name"),
+            "column_name",
             "value",
             F.char_length("value").cast("int").alias("length"),
-            F.lit(limit).cast("int").alias("max_length"),
+            "max_length",
         )
-        for c, limit in limits.items()
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    )
 
 
 def duplicate_rows(df: DataFrame, name: str = "occurrences") -> DataFrame:

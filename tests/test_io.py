@@ -69,3 +69,30 @@ def test_query_tables_runs_sql_over_named_frames(spark):
     assert out.first().s == 3
     with pytest.raises(AnalysisException):
         warehouse.query_tables(spark, {}, "SELECT * FROM no_such_view_here").collect()
+
+
+def test_restarted_build_equals_a_clean_run(spark):
+    from starmart.atm.publish import StopRequested, run_build_and_load
+
+    df = feed(spark, {}, {}, {"hour": 9, "atm_id": "2"}, {"atm_street_number": None}, {"card_type": None})
+    star = build_star(df)
+    stopped, clean = _tmp(), _tmp()
+    with pytest.raises(StopRequested):
+        run_build_and_load(spark, star, stopped, "first", stop_after=2)
+    resumed = run_build_and_load(spark, star, stopped, "restart")
+    once = run_build_and_load(spark, star, clean, "clean")
+    for name in ATM_MODEL.names:
+        a = spark.read.parquet(resumed[name]).collect()
+        b = spark.read.parquet(once[name]).collect()
+        assert Counter(map(tuple, a)) == Counter(map(tuple, b)), name
+    runs = {r.table_name: r.run for r in spark.read.parquet(f"{stopped}/_runs/*").collect()}
+    assert list(runs.values()).count("first") == 2 and len(runs) == 5
+
+
+def test_preview_rows_come_from_the_fact(spark):
+    from starmart.operators.ordering import preview
+
+    star = build_star(feed(spark, *[{"hour": h} for h in range(12)]))
+    fact = Counter(map(tuple, star.fact_atm_trans.collect()))
+    rows = Counter(map(tuple, preview(star.fact_atm_trans, 10).collect()))
+    assert sum(rows.values()) == 10 and all(fact[r] >= n for r, n in rows.items())
