@@ -380,3 +380,7 @@ def forecast_daily_withdrawals(spark: SparkSession, root: str) -> DataFrame:
 
 def cluster_atms_by_usage_profile(spark: SparkSession, root: str) -> DataFrame:
     return models.cluster_atms_by_usage_profile(_feed(spark, root))
+
+
+def forecast_backtest_by_atm(spark: SparkSession, root: str) -> DataFrame:
+    return models.forecast_backtest_by_atm(_feed(spark, root))

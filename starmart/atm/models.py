@@ -99,24 +99,22 @@ def daily_withdrawals(feed: DataFrame) -> DataFrame:
     )
 
 
-def forecast_daily_withdrawals(feed: DataFrame, horizon_days: int = 14, history_weeks: int = 8) -> DataFrame:
-    """Forecast each machine's daily withdrawals for the days after the feed ends.
-
-    The forecast for a day is the machine's average withdrawal on the same
-    weekday over the last ``history_weeks`` weeks, days without withdrawals
-    counting as zero.  It also carries the average over all history as a
-    level for machines with a short record.
+def _weekday_forecast(
+    daily: DataFrame, last, horizon_days: int, history_weeks: int
+) -> DataFrame:
+    """Per machine, a forecast for each of the ``horizon_days`` days after ``last``.
+
+    The forecast for a day is the machine's average withdrawal on that weekday
+    over the ``history_weeks`` weeks up to ``last``, days without withdrawals
+    counting as zero; ``level_amount`` is its average over all days up to
+    ``last``.  Only history up to ``last`` is read.
     """
-    daily = daily_withdrawals(feed)
-    last_day = daily.agg(F.max("day_date")).first()[0]
-    if last_day is None:
-        last_day = "1970-01-01"
-    last = F.lit(last_day).cast("date")
-    recent = daily.where(F.col("day_date") > F.date_sub(last, 7 * history_weeks))
+    history = daily.where(F.col("day_date") <= last)
+    recent = history.where(F.col("day_date") > F.date_sub(last, 7 * history_weeks))
     by_weekday = recent.groupBy("atm_id", F.dayofweek("day_date").alias("__dow")).agg(
         (F.sum("amount") / F.lit(float(history_weeks))).alias("forecast_amount")
     )
-    span = daily.groupBy("atm_id").agg(
+    span = history.groupBy("atm_id").agg(
         F.min("day_date").alias("__first"), F.sum("amount").alias("__total")
     )
     future = span.select(
@@ -124,18 +122,63 @@ def forecast_daily_withdrawals(feed: DataFrame, horizon_days: int = 14, history_
         (F.col("__total") / (F.datediff(last, "__first") + 1)).alias("level_amount"),
         F.explode(F.sequence(F.date_add(last, 1), F.date_add(last, horizon_days))).alias("forecast_date"),
     )
-    forecast = future.join(
+    return future.join(
         by_weekday,
         (future["atm_id"] == by_weekday["atm_id"]) & (F.dayofweek("forecast_date") == by_weekday["__dow"]),
         "left",
     ).select(
         future["atm_id"],
         "forecast_date",
+        F.coalesce("forecast_amount", F.lit(0.0)).alias("forecast_amount"),
+        "level_amount",
+    )
+
+
+def _last_day(daily: DataFrame):
+    last_day = daily.agg(F.max("day_date")).first()[0]
+    return F.lit(last_day if last_day is not None else "1970-01-01").cast("date")
+
+
+def forecast_daily_withdrawals(feed: DataFrame, horizon_days: int = 14, history_weeks: int = 8) -> DataFrame:
+    """Forecast each machine's daily withdrawals for the days after the feed ends.
+
+    The forecast for a day is the machine's average withdrawal on the same
+    weekday over the last ``history_weeks`` weeks, days without withdrawals
+    counting as zero.  It also carries the average over all history as a
+    level for machines with a short record.
+    """
+    daily = daily_withdrawals(feed)
+    forecast = _weekday_forecast(daily, _last_day(daily), horizon_days, history_weeks)
+    return forecast.select(
+        "atm_id",
+        "forecast_date",
         F.date_format("forecast_date", "EEEE").alias("weekday"),
-        F.round(F.coalesce("forecast_amount", F.lit(0.0)), 2).alias("forecast_amount"),
+        F.round("forecast_amount", 2).alias("forecast_amount"),
         F.round("level_amount", 2).alias("level_amount"),
     )
-    return forecast
+
+
+def forecast_backtest_by_atm(feed: DataFrame, horizon_days: int = 14, history_weeks: int = 8) -> DataFrame:
+    """Score the weekday forecast on the feed's last ``horizon_days`` days, held out.
+
+    The forecast is made from history up to the cutoff only and compared with
+    what each machine actually paid out on each held-out day (zero on days
+    without withdrawals): per machine the held-out days, actual and forecast
+    totals, and the mean absolute error per day.
+    """
+    daily = daily_withdrawals(feed)
+    cutoff = F.date_sub(_last_day(daily), horizon_days)
+    forecast = _weekday_forecast(daily, cutoff, horizon_days, history_weeks)
+    actual = daily.select("atm_id", F.col("day_date").alias("forecast_date"), "amount")
+    scored = forecast.join(actual, ["atm_id", "forecast_date"], "left").withColumn(
+        "amount", F.coalesce("amount", F.lit(0)).cast("double")
+    )
+    return scored.groupBy("atm_id").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.sum("amount").alias("actual_amount"),
+        F.round(F.sum("forecast_amount"), 2).alias("forecast_amount"),
+        F.round(F.avg(F.abs(F.col("amount") - F.col("forecast_amount"))), 2).alias("mean_absolute_error"),
+    )
 
 
 def usage_profiles(feed: DataFrame) -> DataFrame:

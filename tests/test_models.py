@@ -76,3 +76,37 @@ def test_usage_clusters_cover_every_machine(spark):
     rows = jobs.cluster_atms_by_usage_profile(spark, root).collect()
     assert {r.atm_id for r in rows} == machines
     assert {r.cluster for r in rows} <= set(range(4))
+
+
+def test_forecast_backtest_matches_brute_force(spark):
+    import datetime as dt
+
+    from starmart.functions.columns import MONTH_NAMES
+
+    root = data_root("sf0.001")
+    months = {m.lower(): i + 1 for i, m in enumerate(MONTH_NAMES)}
+    daily = Counter()
+    for r in _feed_rows(spark, root, "atm_id", "year", "month", "day", "service", "transaction_amount"):
+        if r.service != "Withdrawal" or r.atm_id is None or None in (r.year, r.day):
+            continue
+        m = months.get((r.month or "").lower())
+        try:
+            d = dt.date(r.year, m, r.day)
+        except (TypeError, ValueError):
+            continue
+        daily[(r.atm_id, d)] += r.transaction_amount or 0
+    last = max(d for _, d in daily)
+    cutoff = last - dt.timedelta(days=14)
+    machines = {a for a, d in daily if d <= cutoff}
+    got = {r.atm_id: r for r in jobs.forecast_backtest_by_atm(spark, root).collect()}
+    assert set(got) == machines
+    for a in machines:
+        errors = []
+        for k in range(1, 15):
+            day = cutoff + dt.timedelta(days=k)
+            same = [cutoff - dt.timedelta(days=7 * w + (cutoff - day).days % 7) for w in range(9)]
+            window = [d for d in same if cutoff - dt.timedelta(days=56) < d <= cutoff]
+            forecast = sum(daily.get((a, d), 0) for d in window) / 8
+            errors.append(abs(daily.get((a, day), 0) - forecast))
+        assert got[a].days == 14
+        assert abs(got[a].mean_absolute_error - round(sum(errors) / 14, 2)) < 0.011
