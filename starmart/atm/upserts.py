@@ -15,7 +15,8 @@ from starmart.atm.schema import ADDRESS, DATE_PARTS, DIM_DATE, FACT_ATM_TRANS, L
 from starmart.atm.star import FACT_KEY_ORDER, repair_feed
 from starmart.functions import timestamp_from_parts
 from starmart.operators.joins import lookup_key
-from starmart.operators.keys import number_rows
+from starmart.operators.keys import number_in_buckets, number_rows
+from starmart.session import cut_lineage
 from starmart.plans.star import conform, half_up_decimal
 from starmart.plans.upsert import max_key, merge_dimension, smallest_key
 
@@ -117,8 +118,15 @@ def append_fact_increment(
         *[half_up_decimal(c).alias(c) if c == "rain_3h" else F.col(c) for c in FACT_KEY_ORDER[4:]],
     )
     start = max_key(loaded_fact, "trans_id") + 1
-    keyed = number_rows(rows, "trans_id", FACT_KEY_ORDER, key_type="long", start=start).df
-    return conform(keyed, FACT_ATM_TRANS)
+    # Rows per date key of the batch size the numbering buckets; a date too large for
+    # one task falls back to range partitioning.
+    counts = cut_lineage(rows.groupBy("date_id").agg(F.count(F.lit(1)).alias("__n")))
+    keyed = number_in_buckets(
+        rows, "trans_id", "date_id", counts, counts.count(), FACT_KEY_ORDER, key_type="long", start=start
+    )
+    if keyed is None:
+        keyed = number_rows(rows, "trans_id", FACT_KEY_ORDER, key_type="long", start=start)
+    return conform(keyed.df, FACT_ATM_TRANS)
 
 
 # Reference SQL (DuckDB dialect) for the merges.

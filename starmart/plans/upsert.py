@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.keys import number_rows
+from starmart.session import cut_lineage
 
 
 def _null_safe(left: DataFrame, right: DataFrame, cols: Sequence[str], prefix: str) -> Column:
@@ -46,8 +47,12 @@ def merge_dimension(
     seen = existing.select(*[F.col(c).alias(f"__seen_{c}") for c in natural])
     distinct = candidates.select(*natural).distinct()
     fresh = distinct.join(seen, _null_safe(distinct, seen, natural, "__seen_"), "left_anti")
+    # New keys are few next to the data: pin them and count them, then number in one window.
+    fresh = cut_lineage(fresh)
     start = max_key(existing, key) + 1
-    keyed = number_rows(fresh, key, list(order_by or natural), start=start).df
+    keyed = number_rows(
+        fresh, key, list(order_by or natural), start=start, known_rows=fresh.count()
+    ).df
     others = [c for c in existing.columns if c != key and c not in natural]
     keyed = keyed.select(key, *natural, *[F.lit(None).cast(existing.schema[c].dataType).alias(c) for c in others])
     return existing.unionByName(keyed.select(*existing.columns))
