@@ -56,16 +56,14 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
 
     A table stored as one large row group scans in a single task, which
     leaves a CPU-heavy parse or repair on one core.  Only then are rows spread
-    over ``min_partitions`` tasks (default: the session's parallelism) by a
+    over ``min_partitions`` tasks (default: the cluster's cores) by a
     hash of their position in the scan, which a retried scan reproduces;
     inputs already split that finely are returned untouched, so large tables
     never pay the extra shuffle.  ``df`` should be a file scan or a projection
     of one.
     """
     spark = df.sparkSession
-    wanted = min_partitions or max(
-        spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
-    )
+    wanted = min_partitions or spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= wanted:
         return df
     return df.repartition(wanted, F.monotonically_increasing_id())
