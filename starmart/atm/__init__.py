@@ -1,0 +1 @@
+"""The cash-machine feed: schema, star model, reports, checks, landing, models and runnable jobs."""

@@ -1,0 +1 @@
+"""The star-schema model and the builders that apply it: dimensions, facts, typed tables, merges."""

@@ -1,0 +1 @@
+"""Readers and writers: JDBC, delimited text, CSV export and the catalog warehouse."""
