@@ -635,3 +635,34 @@ SELECT node AS location_id, CAST(cluster_id AS INTEGER) AS cluster_id,
        COUNT(*) OVER (PARTITION BY cluster_id) AS cluster_size
 FROM reach
 """
+
+
+def repeated_fault_codes(repaired: DataFrame) -> DataFrame:
+    """Per machine and day, fault codes that occurred two or more times, the usual run-up to an outage.
+
+    Rows need a machine, a fault code and a valid date; ``first_hour`` and
+    ``last_hour`` are the earliest and latest valid transaction hours of the
+    code that day (NULL when no hour is valid).
+    """
+    rows = repaired.withColumn("fault_date", date_from_parts("year", "month", "day")).where(
+        F.col("atm_id").isNotNull() & F.col("message_code").isNotNull() & F.col("fault_date").isNotNull()
+    )
+    ts = timestamp_from_parts("year", "month", "day", "hour")
+    return (
+        rows.groupBy("atm_id", "fault_date", "message_code")
+        .agg(
+            F.count(F.lit(1)).alias("occurrences"),
+            F.min(ts).alias("first_hour"),
+            F.max(ts).alias("last_hour"),
+        )
+        .where(F.col("occurrences") >= 2)
+    )
+
+
+REPEATED_FAULT_CODES_SQL = STAR_TABLES_SQL + f"""
+SELECT atm_id, {_VALID_DATE} AS fault_date, message_code, COUNT(*) AS occurrences,
+       MIN({_HOUR_TS}) AS first_hour, MAX({_HOUR_TS}) AS last_hour
+FROM repaired
+WHERE atm_id IS NOT NULL AND message_code IS NOT NULL AND {_VALID_DATE} IS NOT NULL
+GROUP BY 1, 2, 3 HAVING COUNT(*) >= 2
+"""

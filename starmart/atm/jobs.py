@@ -384,3 +384,7 @@ def cluster_atms_by_usage_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def forecast_backtest_by_atm(spark: SparkSession, root: str) -> DataFrame:
     return models.forecast_backtest_by_atm(_feed(spark, root))
+
+
+def repeated_fault_codes(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.repeated_fault_codes(_repaired(spark, root))
