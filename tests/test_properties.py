@@ -62,3 +62,19 @@ def test_null_safe_star_rejoins_to_the_repaired_feed(spark):
     expected = repair_feed(df).select(*cols)
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, expected.collect()))
     assert star.fact_atm_trans.where(F.col("atm_id").isNull() | F.col("weather_loc_id").isNull()).count() == 0
+
+
+# Made-up message texts: random tokens joined by pipes, including empty, numeric and short tails.
+token = st.one_of(st.just(""), st.text(alphabet="abc 7.0-", max_size=6), st.integers(-5, 500).map(str))
+messages = st.one_of(st.none(), st.lists(token, min_size=1, max_size=17).map("|".join))
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(texts=st.lists(messages, min_size=1, max_size=12))
+def test_repair_is_idempotent_and_leaves_no_pipes(spark, texts):
+    df = feed(spark, *[{"message_text": t} for t in texts])
+    once = repair_feed(df)
+    twice = repair_feed(once)
+    assert Counter(map(tuple, once.collect())) == Counter(map(tuple, twice.collect()))
+    assert once.where(F.col("message_text").contains("|")).count() == 0
+    assert once.count() == len(texts)
