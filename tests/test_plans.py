@@ -37,8 +37,10 @@ def test_scans_read_only_the_columns_a_query_needs(spark):
     assert _read_schemas(jobs.inactive_rate_by_hour_of_day(spark, root)) == [
         "struct<hour:int,atm_status:string>"
     ]
-    fact_scans = [s for s in _read_schemas(jobs.top_withdrawal_atms(spark, root)) if "service" in s]
+    report = jobs.top_withdrawal_atms(spark, root)
+    fact_scans = [s for s in _read_schemas(report) if "service" in s]
     assert fact_scans and all("message_text" not in s for s in fact_scans)
+    assert "EqualTo(service,Withdrawal)" in _plan(report)
 
 
 def test_top_k_plans_without_a_full_sort(spark):
