@@ -569,6 +569,32 @@ FROM g
 """
 
 
+def location_history_changes_per_month(feed: DataFrame) -> DataFrame:
+    """Address changes per calendar month, from the dated address history.
+
+    Every version after a machine's first is one change, dated by the month
+    of its ``valid_from``.  ``machines_moved`` counts the machines with at
+    least one change that month and ``address_changes`` the changes.  Months
+    without a change have no row.  The count of distinct machines is planned
+    as a group-by on month and machine first, so no month gathers raw rows.
+    """
+    changes = scd2_atm_location_history(feed).where(F.col("version") > 1)
+    return changes.groupBy(
+        F.year("valid_from").alias("year"), F.month("valid_from").alias("month_number")
+    ).agg(
+        F.countDistinct("atm_id").alias("machines_moved"),
+        F.count(F.lit(1)).alias("address_changes"),
+    )
+
+
+LOCATION_HISTORY_CHANGES_PER_MONTH_SQL = f"""
+SELECT CAST(year(valid_from) AS INTEGER) AS year, CAST(month(valid_from) AS INTEGER) AS month_number,
+       COUNT(DISTINCT atm_id) AS machines_moved, COUNT(*) AS address_changes
+FROM ({SCD2_ATM_LOCATION_HISTORY_SQL}) history
+WHERE version > 1
+GROUP BY 1, 2
+"""
+
 def approx_distinct_atms_per_location_month(feed: DataFrame) -> DataFrame:
     """Estimated distinct machines per place name and calendar month, from mergeable sketches."""
     return feed.groupBy("atm_location", month_number("month").alias("month_number")).agg(

@@ -411,6 +411,10 @@ def scd2_atm_location_history(spark: SparkSession, root: str) -> DataFrame:
     return analytics.scd2_atm_location_history(_feed(spark, root))
 
 
+def location_history_changes_per_month(spark: SparkSession, root: str) -> DataFrame:
+    """How many machines changed address each month, and how many changes there were."""
+    return analytics.location_history_changes_per_month(_feed(spark, root))
+
 def approx_distinct_atms_per_location_month(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct machines per place name and calendar month, from mergeable sketches."""
     return analytics.approx_distinct_atms_per_location_month(_feed(spark, root))
