@@ -78,17 +78,37 @@ def inactive_rate_by_weekday(feed: DataFrame) -> DataFrame:
     return rate_by(feed, ["weekday"], is_inactive())
 
 
-def inactive_rate_by_manufacturer(feed: DataFrame) -> DataFrame:
-    """Inactive share and number of distinct machines per maker."""
-    counted = feed.groupBy("atm_manufacturer").agg(
-        F.count_distinct("atm_id").alias("machine_count"),
-        F.count(F.lit(1)).alias("total_transaction_count"),
-        F.sum(matches(is_inactive())).cast("long").alias("inactive_count"),
+def _inactive_rate_with_machines(feed: DataFrame, key: str) -> DataFrame:
+    """Inactive share and number of distinct machines per value of ``key``, highest share first.
+
+    Rows are counted per key and machine first, then per key, so the distinct
+    machine count needs no expanded copy of the feed and the second step sees
+    one row per machine.  A NULL key is one group; NULL machines count as rows
+    but not as machines.
+    """
+    per_machine = feed.groupBy(key, "atm_id").agg(
+        F.count(F.lit(1)).alias("__n"),
+        F.sum(matches(is_inactive())).alias("__inactive"),
+    )
+    counted = per_machine.groupBy(key).agg(
+        F.count("atm_id").alias("machine_count"),
+        F.sum("__n").cast("long").alias("total_transaction_count"),
+        F.sum("__inactive").cast("long").alias("inactive_count"),
     )
     rated = counted.withColumn(
         "inactive_count_percent", percent("inactive_count", "total_transaction_count")
     )
-    return sort_rows(rated, [desc("inactive_count_percent"), asc("atm_manufacturer")])
+    return sort_rows(rated, [desc("inactive_count_percent"), asc(key)])
+
+
+def inactive_rate_by_manufacturer(feed: DataFrame) -> DataFrame:
+    """Inactive share and number of distinct machines per maker."""
+    return _inactive_rate_with_machines(feed, "atm_manufacturer")
+
+
+def inactive_rate_by_location(feed: DataFrame) -> DataFrame:
+    """Inactive share and number of distinct machines per place name, the least available places first."""
+    return _inactive_rate_with_machines(feed, "atm_location")
 
 
 def transactions_by_weekday_and_hour(feed: DataFrame) -> DataFrame:
@@ -320,6 +340,12 @@ SELECT atm_manufacturer, COUNT(DISTINCT atm_id) AS machine_count, {INACTIVE_COUN
 FROM atm_feed GROUP BY atm_manufacturer
 """
 
+INACTIVE_RATE_BY_LOCATION_SQL = f"""
+SELECT atm_location, COUNT(DISTINCT atm_id) AS machine_count, {INACTIVE_COUNTS},
+       {pct("COUNT(*) FILTER (WHERE atm_status = 'Inactive')", "COUNT(*)")} AS inactive_count_percent
+FROM atm_feed GROUP BY atm_location
+"""
+
 TRANSACTIONS_BY_WEEKDAY_AND_HOUR_SQL = """
 SELECT weekday, hour, COUNT(*) AS transaction_count,
        CAST(COUNT(*) FILTER (WHERE service = 'Withdrawal') AS BIGINT) AS withdrawal_count,

@@ -162,6 +162,11 @@ def inactive_rate_by_manufacturer(spark: SparkSession, root: str) -> DataFrame:
     return analytics.inactive_rate_by_manufacturer(_feed(spark, root))
 
 
+def inactive_rate_by_location(spark: SparkSession, root: str) -> DataFrame:
+    """Inactive share and number of distinct machines per place name, the least available places first."""
+    return analytics.inactive_rate_by_location(_feed(spark, root))
+
+
 def transactions_by_weekday_and_hour(spark: SparkSession, root: str) -> DataFrame:
     """Transactions, withdrawals and amount withdrawn for each weekday and hour."""
     return analytics.transactions_by_weekday_and_hour(_feed(spark, root))
