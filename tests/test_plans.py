@@ -47,3 +47,15 @@ def test_top_k_plans_without_a_full_sort(spark):
     star = jobs.atm_star(spark, data_root("sf0.001"))
     plan = _plan(reports.busiest_atms(star))
     assert "TakeOrderedAndProject" in plan or "TopK" in plan or "limit" in plan.lower()
+
+
+def test_distinct_machine_counts_do_not_expand_the_feed(spark):
+    # Counting per (key, machine) first keeps every feed row single; an Expand would copy each one.
+    root = data_root("sf0.001")
+    for df in [jobs.inactive_rate_by_location(spark, root), jobs.inactive_rate_by_manufacturer(spark, root)]:
+        plan = _plan(df)
+        assert "Expand" not in plan
+        assert len(_read_schemas(df)) == 1
+    assert _read_schemas(jobs.inactive_rate_by_location(spark, root)) == [
+        "struct<atm_status:string,atm_id:string,atm_location:string>"
+    ]
