@@ -1,11 +1,12 @@
 """Connected components of a graph held as DataFrames of vertices and edges.
 
-Each round gives every vertex the smallest label among itself and its
-neighbours, then jumps to the label of that label.  Labels only decrease and
-always name a vertex of the same component, so the fixpoint labels every
-vertex with the smallest vertex of its component; pointer jumping keeps the
-number of rounds near the logarithm of the component diameter.  Every round
-is checkpointed to the shared folder, so lineage stays short.
+Rounds alternate between two steps that replace edges without changing what is
+connected: every vertex sends its larger neighbours, then its smaller ones, to
+the smallest vertex next to it.  Chains halve with each round, and the rounds
+end when nothing changes: each component is then a star around its smallest
+vertex.  Both steps are groupings and joins, so a vertex with very many
+neighbours is never gathered in one task.  Every round is written to the shared
+folder, which keeps lineage short.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.session import cut_lineage
+from starmart.session import store
 
 
 def group_edges(members: DataFrame, group: str, vertex: str) -> DataFrame:
@@ -31,34 +32,43 @@ def group_edges(members: DataFrame, group: str, vertex: str) -> DataFrame:
     )
 
 
-def connected_components(
-    vertices: DataFrame, edges: DataFrame, vertex: str = "id", max_rounds: int = 100
-) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame, vertex: str = "id") -> DataFrame:
     """``vertex`` and ``component``: the smallest vertex reachable from it.
 
     ``edges`` has columns ``src`` and ``dst`` (undirected).  Vertices without
     edges are their own component.
     """
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    stars = component_stars(edges)
+    return (
+        vertices.select(vertex)
+        .distinct()
+        .join(stars.withColumnRenamed("src", vertex), vertex, "left")
+        .select(vertex, F.coalesce("dst", vertex).alias("component"))
     )
-    both = cut_lineage(both.where(F.col("src") != F.col("dst")).distinct())
-    labels = cut_lineage(
-        vertices.select(F.col(vertex).alias("v")).distinct().withColumn("label", F.col("v"))
+
+
+def component_stars(edges: DataFrame) -> DataFrame:
+    """One edge from every linked vertex ``src`` to the smallest vertex ``dst`` of its component.
+
+    The smallest vertices themselves have no row.  Edges that are NULL at an
+    end, or join a vertex to itself, are ignored.
+    """
+    src, dst = F.col("src"), F.col("dst")
+    links = store(
+        edges.where(src != dst).select(F.greatest(src, dst).alias("src"), F.least(src, dst).alias("dst")).distinct(),
+        "component-links",
     )
-    for _ in range(max_rounds):
-        neighbour = both.join(labels.withColumnRenamed("v", "dst"), "dst").groupBy(
-            F.col("src").alias("v")
-        ).agg(F.min("label").alias("__nl"))
-        lowered = labels.join(neighbour, "v", "left").select(
-            "v", F.least("label", F.coalesce("__nl", "label")).alias("__cand"), "label"
-        )
-        jumped = lowered.join(
-            labels.select(F.col("v").alias("__cand"), F.col("label").alias("__jump")), "__cand", "left"
-        ).select("v", F.least("__cand", F.coalesce("__jump", "__cand")).alias("label"), F.col("label").alias("__old"))
-        jumped = cut_lineage(jumped)
-        changed = jumped.where(F.col("label") != F.col("__old")).limit(1).count()
-        labels = jumped.select("v", "label")
-        if changed == 0:
-            break
-    return labels.select(F.col("v").alias(vertex), F.col("label").alias("component"))
+    before = None
+    while True:
+        now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
+        if now == before or not now[0]:
+            return links
+        before = now
+        # Larger neighbours move to the smallest vertex around.
+        both = links.union(links.select("dst", "src"))
+        least = both.groupBy("src").agg(F.least(F.min("dst"), "src").alias("low"))
+        links = both.join(least, "src").where(dst > src).select(dst.alias("src"), F.col("low").alias("dst")).distinct()
+        # Then so do the vertex itself and its smaller neighbours.
+        least = links.groupBy("src").agg(F.min("dst").alias("low"))
+        moved = links.join(least, "src").where(dst != F.col("low")).select(dst.alias("src"), F.col("low").alias("dst"))
+        links = store(moved.union(least.select("src", "low")).distinct(), "component-links")
