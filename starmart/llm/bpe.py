@@ -14,10 +14,12 @@ Encoding is a map over documents: no shuffle, and no text leaves its task.
 
 from __future__ import annotations
 
+import gc
 import json
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,9 +33,13 @@ PIECE = (
     r"| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 
-NO_RANK = 1 << 40
+# A merge is one number, its rank above the id of the token it makes, so the smallest has the lowest rank.
+ID_BITS = 24
+ID_MASK = (1 << ID_BITS) - 1
+NO_MERGE = 1 << 62
 
-# Pieces kept per Python worker; the cache starts afresh when it is full.
+# Pieces in the younger half of a Python worker's cache.  When it is full it becomes the older half,
+# and whatever is not used again goes.
 CACHED_PIECES = 150_000
 
 
@@ -43,7 +49,7 @@ class Vocabulary:
 
     token_bytes: list[bytes]
     byte_ids: list[int]
-    merges: dict[int, tuple[int, int]]
+    merges: dict[int, int]
     special: dict[str, int]
 
 
@@ -77,7 +83,7 @@ def read_vocabulary(path: str) -> Vocabulary:
     merges = {}
     for rank, pair in enumerate(model["merges"]):
         left, right = pair.split(" ") if isinstance(pair, str) else pair
-        merges[ids[left] << 32 | ids[right]] = (rank, ids[left + right])
+        merges[ids[left] << ID_BITS | ids[right]] = rank << ID_BITS | ids[left + right]
     return Vocabulary(token_bytes, by_byte, merges, special)
 
 
@@ -87,41 +93,42 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary, cached_pieces: int = CACHED_PIECES):
         self.vocabulary = vocabulary
         self.cached_pieces = cached_pieces
-        self.cache: dict[str, list[int]] = {}
+        self.cache: dict[str, tuple[int, ...]] = {}
+        self.older: dict[str, tuple[int, ...]] = {}
         self.split = regex.compile(PIECE).findall
         names = sorted(vocabulary.special, key=len, reverse=True)
         self.special = regex.compile("(" + "|".join(map(regex.escape, names)) + ")") if names else None
 
     def merge(self, piece: bytes) -> list[int]:
         """Token ids of one piece."""
-        merges = self.vocabulary.merges
+        merge_of = self.vocabulary.merges.get
         parts = [self.vocabulary.byte_ids[b] for b in piece]
-        none = (NO_RANK, 0)
-        found = [merges.get(a << 32 | b, none) for a, b in zip(parts, parts[1:])]
-        while found:
-            best = min(found)
-            if best is none:
-                break
+        found = [merge_of(a << ID_BITS | b, NO_MERGE) for a, b in zip(parts, parts[1:])]
+        while found and (best := min(found)) != NO_MERGE:
             i = found.index(best)
-            parts[i : i + 2] = [best[1]]
-            del found[i]
+            parts[i] = best & ID_MASK
+            del parts[i + 1], found[i]
             if i:
-                found[i - 1] = merges.get(parts[i - 1] << 32 | parts[i], none)
+                found[i - 1] = merge_of(parts[i - 1] << ID_BITS | parts[i], NO_MERGE)
             if i < len(found):
-                found[i] = merges.get(parts[i] << 32 | parts[i + 1], none)
+                found[i] = merge_of(parts[i] << ID_BITS | parts[i + 1], NO_MERGE)
         return parts
 
+    def unseen(self, piece: str) -> tuple[int, ...]:
+        """Token ids of a piece that the younger cache lacks."""
+        ids = self.older.get(piece) or tuple(self.merge(piece.encode()))
+        if len(self.cache) >= self.cached_pieces:
+            self.older, self.cache = self.cache, {}
+        if len(piece) < 64:
+            self.cache[piece] = ids
+        return ids
+
     def ordinary(self, text: str, out: list[int]) -> None:
-        cache = self.cache
-        for piece in self.split(text):
-            ids = cache.get(piece)
-            if ids is None:
-                ids = self.merge(piece.encode())
-                if len(cache) >= self.cached_pieces:
-                    cache.clear()
-                if len(piece) < 64:
-                    cache[piece] = ids
-            out += ids
+        pieces = self.split(text)
+        ids = list(map(self.cache.get, pieces))
+        if None in ids:
+            ids = [self.unseen(piece) if known is None else known for piece, known in zip(pieces, ids)]
+        out.extend(chain.from_iterable(ids))
 
     def encode(self, text: str) -> list[int]:
         """Token ids of a text; the strings of special tokens become their ids."""
@@ -154,6 +161,7 @@ def encode_documents(
     rows = docs.select(F.col(id_col), F.col(text_col).cast("string").alias("__text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gc.disable()  # The cache holds very many tuples and no cycles.
         encoder = Encoder(shared.value)
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
@@ -179,11 +187,9 @@ def decode_documents(
 
     @F.arrow_udf("string")
     def text_of(ids: pa.Array) -> pa.Array:
-        vocabulary = shared.value
-        return pa.array(
-            [decode(ids[i].values.to_pylist() if ids[i].is_valid else [], vocabulary) for i in range(len(ids))],
-            pa.string(),
-        )
+        vocabulary, ends = shared.value, ids.offsets.to_pylist()
+        flat = ids.values.to_numpy(zero_copy_only=False)
+        return pa.array([decode(flat[a:b].tolist(), vocabulary) for a, b in zip(ends, ends[1:])], pa.string())
 
     return encoded.withColumn(text_col, text_of(F.col(ids_col)))
 
