@@ -26,11 +26,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LENGTH = 50
-SEED = 12
+
+# Bytes hashed to choose a suffix's bucket: one 64-bit word.
+SEED = 8
 
 # Bytes of text handled at once by a task, and per bucket.
 BATCH_BYTES = 4 << 20
-BUCKET_BYTES = 4 << 20
+BUCKET_BYTES = 6 << 20
 
 NO_ID = np.iinfo(np.int64).max
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -38,10 +40,7 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 
 def seed_hashes(data: np.ndarray) -> np.ndarray:
     """A hash of the ``SEED`` bytes from every position of ``data`` on."""
-    n = len(data) - SEED + 1
-    words = np.lib.stride_tricks.sliding_window_view(data, 8)
-    words = np.ascontiguousarray(words).view("<u8").ravel()
-    mixed = words[:n] * MIX ^ (words[SEED - 8 : SEED - 8 + n] + MIX) * np.uint64(0xC2B2AE3D27D4EB4F)
+    mixed = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(data, SEED)).view("<u8").ravel() * MIX
     mixed ^= mixed >> np.uint64(31)
     mixed *= np.uint64(0xBF58476D1CE4E5B9)
     return mixed ^ (mixed >> np.uint64(32))
@@ -129,7 +128,7 @@ def pack(texts: list[bytes], documents: np.ndarray, starts: np.ndarray) -> bytes
     """Segments with their document ids and positions, compressed; small differences compress best."""
     columns = [np.diff(documents, prepend=0), starts, np.array([len(t) for t in texts])]
     planes = b"".join(c.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes() for c in columns)
-    return zstandard.ZstdCompressor(level=1).compress(struct.pack("<q", len(texts)) + planes + b"".join(texts))
+    return zstandard.ZstdCompressor(level=3).compress(struct.pack("<q", len(texts)) + planes + b"".join(texts))
 
 
 def unpack(payload: bytes) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
