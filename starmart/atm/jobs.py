@@ -7,7 +7,6 @@ tables (``atm_feed``, ``feed_lines``, ``wh_location``, ``wh_atm``,
 
 from __future__ import annotations
 
-import os
 from collections import OrderedDict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.atm import analytics, checks, landing, models, publish, reports, upserts
 from starmart.atm.schema import DIM_DATE, FACT_ATM_TRANS
 from starmart.atm.star import AtmStar, build_star, materialize, repair_feed
-from starmart.atm.tables import SOURCE_POSITION, read_feed, read_lines, read_table, table_path
+from starmart.atm.tables import SOURCE_POSITION, read_feed, read_lines, read_table, table_path, table_version
 from starmart.operators.ordering import preview
 from starmart.session import scratch_path
 
@@ -27,19 +26,6 @@ _STARS: OrderedDict[tuple, AtmStar] = OrderedDict()
 _KEEP = 4
 
 
-def _fingerprint(path: str) -> tuple:
-    """Size and modification time of a local table, so a changed table is rebuilt."""
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if "://" in local or not os.path.exists(local):
-        return ()
-    found = []
-    for base, _, files in os.walk(local) if os.path.isdir(local) else [("", [], [local])]:
-        for f in files:
-            st = os.stat(os.path.join(base, f))
-            found.append((f, st.st_size, st.st_mtime_ns))
-    return tuple(sorted(found))
-
-
 def atm_star(spark: SparkSession, root: str) -> AtmStar:
     """The star built from the folder's feed; dimensions are numbered when it is built.
 
@@ -47,7 +33,7 @@ def atm_star(spark: SparkSession, root: str) -> AtmStar:
     written to the shared folder, and reused by later jobs.
     """
     path = table_path(root, "atm_feed")
-    key = (spark.sparkContext.applicationId, path, _fingerprint(path))
+    key = (spark.sparkContext.applicationId, path, table_version(spark, path))
     star = _STARS.get(key)
     if star is None:
         built = build_star(read_feed(spark, root, with_position=True), tiebreak=SOURCE_POSITION)
@@ -345,7 +331,8 @@ def preview_fact_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def rerun_after_stop(spark: SparkSession, root: str) -> DataFrame:
     """Stop a build-and-load run midway, restart it, and report what each run wrote."""
-    return publish.rerun_after_stop(spark, atm_star(spark, root), scratch_path(spark, "rerun"))
+    source = table_version(spark, table_path(root, "atm_feed"))
+    return publish.rerun_after_stop(spark, atm_star(spark, root), scratch_path(spark, "rerun"), source)
 
 
 def atm_report_suite(spark: SparkSession, root: str) -> DataFrame:

@@ -136,42 +136,46 @@ def run_build_and_load(
     star: AtmStar,
     target: str,
     run_label: str,
+    source_version: str,
     stop_after: int | None = None,
 ) -> dict[str, str]:
-    """Write the star tables in load order, skipping tables a previous run completed.
+    """Write the star tables in load order, skipping those finished from the same source.
 
-    A table is complete when its folder holds Spark's commit marker; a
-    stopped run leaves at most the table it was writing uncommitted, and that
-    table is rewritten in full.  Each completed table records the run that
-    wrote it.  ``stop_after`` stops the run after that many tables.
+    Every finished table is marked with ``source_version``, which names the
+    state of the input (:func:`starmart.atm.tables.table_version`).  After a
+    stop, a restart on the same input goes on where the run ended and rewrites
+    the table it was writing; on another input it replaces all tables.
+    ``stop_after`` stops the run after that many tables.
     """
-    written = 0
-    for name in ATM_MODEL.load_order():
-        folder = f"{target.rstrip('/')}/{name}"
-        if path_exists(spark, f"{folder}/_SUCCESS"):
+    root, written = target.rstrip("/"), 0
+    folders = {name: f"{root}/{name}" for name in ATM_MODEL.load_order()}
+    for name, folder in folders.items():
+        mark = f"{root}/_runs/{name}"
+        if path_exists(spark, f"{mark}/_SUCCESS") and spark.read.parquet(mark).first().source == source_version:
             continue
         if stop_after is not None and written >= stop_after:
             raise StopRequested(f"stopped before {name}")
-        table = star.tables()[name]
-        table.write.mode("overwrite").parquet(folder)
-        spark.createDataFrame([(name, run_label)], "table_name string, run string").write.mode(
-            "overwrite"
-        ).parquet(f"{target.rstrip('/')}/_runs/{name}")
+        star.tables()[name].write.mode("overwrite").parquet(folder)
+        spark.createDataFrame(
+            [(name, run_label, source_version)], "table_name string, run string, source string"
+        ).write.mode("overwrite").parquet(mark)
         written += 1
-    return {name: f"{target.rstrip('/')}/{name}" for name in ATM_MODEL.load_order()}
+    return folders
 
 
-def rerun_after_stop(spark: SparkSession, star: AtmStar, target: str, stop_after: int = 2) -> DataFrame:
+def rerun_after_stop(
+    spark: SparkSession, star: AtmStar, target: str, source_version: str, stop_after: int = 2
+) -> DataFrame:
     """Stop a build-and-load run midway, restart it, and report what each run wrote.
 
     The result has one row per table: its row count and the run that wrote it.
     No table is written twice and none is left half-written.
     """
     try:
-        run_build_and_load(spark, star, target, "first", stop_after=stop_after)
+        run_build_and_load(spark, star, target, "first", source_version, stop_after=stop_after)
     except StopRequested:
         pass
-    folders = run_build_and_load(spark, star, target, "restart")
+    folders = run_build_and_load(spark, star, target, "restart", source_version)
     counts = _table_counts(spark, folders, "table_name")
     runs = spark.read.parquet(f"{target.rstrip('/')}/_runs/*")
     return counts.join(runs, "table_name", "left").select("table_name", "row_count", "run")
@@ -225,13 +229,4 @@ EXPORT_STAR_CSV_SQL = STAR_TABLES_SQL + " UNION ALL ".join(
     f"SELECT '{t.upper()}' AS folder, COUNT(*) AS row_count FROM {t}" for t in ATM_MODEL.names
 )
 
-_SUITE_SQL = {
-    **{name: getattr(reports, name.upper() + "_SQL") for name in REPORTS},
-    "busiest_weekday_at_location": reports.BUSIEST_WEEKDAY_AT_MATCHING_LOCATIONS_SQL,
-}
-
-ATM_REPORT_SUITE_SQL = " UNION ALL ".join(
-    f"SELECT '{name}' AS report_name, COUNT(*) AS row_count FROM ({sql})" for name, sql in _SUITE_SQL.items()
-)
-
 DROP_WAREHOUSE_TABLES_SQL = "SELECT CAST(NULL AS VARCHAR) AS table_name WHERE false"

@@ -6,7 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -60,21 +59,3 @@ def store(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """``df`` spread over at least ``min_partitions`` tasks when its input is under-split.
-
-    A table stored as one large row group scans in a single task, which
-    leaves a CPU-heavy parse or repair on one core.  Only then are rows spread
-    over ``min_partitions`` tasks (default: the cluster's cores) by a
-    hash of their position in the scan, which a retried scan reproduces;
-    inputs already split that finely are returned untouched, so large tables
-    never pay the extra shuffle.  ``df`` should be a file scan or a projection
-    of one.
-    """
-    spark = df.sparkSession
-    wanted = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= wanted:
-        return df
-    return df.repartition(wanted, F.monotonically_increasing_id())

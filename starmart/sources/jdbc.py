@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def read_jdbc(
@@ -18,18 +17,14 @@ def read_jdbc(
 ) -> DataFrame:
     """Read a whole table, split into ``partitions`` ranges of the numeric column ``split_by``.
 
-    The bounds come from one ``MIN``/``MAX`` query; the ranges only spread
+    The bounds come from one ``MIN``/``MAX`` query that the database runs; the ranges only spread
     the reads, every row is read exactly once whatever the bounds.
     """
     props = dict(properties or {})
     if not split_by or partitions <= 1:
         return spark.read.jdbc(url, table, properties=props)
-    bounds = (
-        spark.read.jdbc(url, table, properties=props)
-        .agg(F.min(split_by), F.max(split_by))
-        .first()
-    )
-    low, high = bounds[0], bounds[1]
+    bounds = f"(SELECT MIN({split_by}) AS low, MAX({split_by}) AS high FROM {table}) bounds"
+    low, high = spark.read.jdbc(url, bounds, properties=props).first()
     if low is None:
         return spark.read.jdbc(url, table, properties=props)
     return spark.read.jdbc(

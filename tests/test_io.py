@@ -10,7 +10,7 @@ from starmart.atm.publish import land_source_to_text
 from starmart.atm.star import build_star
 from starmart.sources import warehouse
 
-AWKWARD = ["a,b", 'say "hi"', "  padded  ", "", None, "x|y", "Kirkestræde"]
+AWKWARD = ["\\N", "\\", "a\\nb", "two\nlines", "cr\r\n", "\\\\r|", "a,b", 'say "hi"', "  padded  ", "", None, "x|y", "Kirkestræde"]
 
 
 def _tmp():
@@ -78,15 +78,41 @@ def test_restarted_build_equals_a_clean_run(spark):
     star = build_star(df)
     stopped, clean = _tmp(), _tmp()
     with pytest.raises(StopRequested):
-        run_build_and_load(spark, star, stopped, "first", stop_after=2)
-    resumed = run_build_and_load(spark, star, stopped, "restart")
-    once = run_build_and_load(spark, star, clean, "clean")
+        run_build_and_load(spark, star, stopped, "first", "v1", stop_after=2)
+    resumed = run_build_and_load(spark, star, stopped, "restart", "v1")
+    once = run_build_and_load(spark, star, clean, "clean", "v1")
     for name in ATM_MODEL.names:
         a = spark.read.parquet(resumed[name]).collect()
         b = spark.read.parquet(once[name]).collect()
         assert Counter(map(tuple, a)) == Counter(map(tuple, b)), name
     runs = {r.table_name: r.run for r in spark.read.parquet(f"{stopped}/_runs/*").collect()}
     assert list(runs.values()).count("first") == 2 and len(runs) == 5
+    # A later run on a changed feed replaces every table.
+    grown = build_star(feed(spark, {}, {"hour": 11, "atm_id": "9", "card_type": "Card 9"}, {"hour": 12}))
+    again = run_build_and_load(spark, grown, stopped, "next day", "v2")
+    for name, df in grown.tables().items():
+        assert Counter(map(tuple, spark.read.parquet(again[name]).collect())) == Counter(map(tuple, df.collect()))
+
+
+def test_two_loads_into_one_location_do_not_add_up(spark):
+    star, root = build_star(feed(spark, {}, {"hour": 9})), _tmp()
+    folders = warehouse.export_csv(star.tables(), root + "/export")
+    for _ in range(2):
+        warehouse.create_warehouse(spark, ATM_MODEL, "starmart_twice", root + "/wh")
+        loaded = warehouse.load_warehouse(spark, ATM_MODEL, folders, "starmart_twice")
+    assert loaded == {n: df.count() for n, df in star.tables().items()}
+    warehouse.drop_tables(spark, ATM_MODEL, "starmart_twice")
+
+
+def test_a_changed_table_has_another_version(spark):
+    from starmart.atm.tables import table_version
+
+    path = "file://" + _tmp() + "/t"
+    spark.range(3).write.parquet(path)
+    first = table_version(spark, path)
+    assert table_version(spark, path) == first
+    spark.range(3).write.mode("append").parquet(path)
+    assert table_version(spark, path) != first
 
 
 def test_preview_rows_come_from_the_fact(spark):

@@ -43,6 +43,12 @@ def test_scans_read_only_the_columns_a_query_needs(spark):
     assert "EqualTo(service,Withdrawal)" in _plan(report)
 
 
+def test_grouped_reports_filter_in_the_scan_and_shuffle_once(spark):
+    plan = _plan(jobs.withdrawal_totals_by_currency_month(spark, data_root("sf0.001")))
+    assert "EqualTo(service,Withdrawal)" in plan
+    assert plan.count("Exchange hashpartitioning") == 1 and "RoundRobin" not in plan
+
+
 def test_top_k_plans_without_a_full_sort(spark):
     star = jobs.atm_star(spark, data_root("sf0.001"))
     plan = _plan(reports.busiest_atms(star))
