@@ -31,8 +31,8 @@ LENGTH = 50
 SEED = 8
 
 # Bytes of text handled at once by a task, and per bucket.
-BATCH_BYTES = 4 << 20
-BUCKET_BYTES = 6 << 20
+BATCH_BYTES = 3 << 20
+BUCKET_BYTES = 4 << 20
 
 NO_ID = np.iinfo(np.int64).max
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -55,21 +55,28 @@ def sliding_min(values: np.ndarray, span: int) -> np.ndarray:
     return np.minimum(values[:n], values[span - width : span - width + n])
 
 
-def string_hashes(data: np.ndarray, length: int) -> np.ndarray:
-    """A polynomial hash of the ``length`` bytes from every position of ``data`` on."""
-    power, width, block = MIX, 1, data.astype(np.uint64) + np.uint64(1)
-    total, done = None, 0
-    while True:
-        if length & width:
-            part = block[done:] if done else block
-            total = part.copy() if total is None else total[: len(part)] * power + part[: len(total)]
-            done += width
-        if done == length:
-            return total[: len(data) - length + 1]
-        block = block[:-width] * power + block[width:]
-        with np.errstate(over="ignore"):
-            power = power * power
-        width *= 2
+def string_hashes(data: np.ndarray, length: int, stretch: int = 1 << 18) -> np.ndarray:
+    """A polynomial hash of the ``length`` bytes from every position of ``data`` on.
+
+    Hashes of 1, 2, 4 and more bytes are combined, one ``stretch`` of positions
+    at a time, which keeps the intermediate ones in the processor's cache.
+    """
+    hashes = np.empty(max(0, len(data) - length + 1), np.uint64)
+    for start in range(0, len(hashes), stretch):
+        n = min(stretch, len(hashes) - start)
+        part = data[start : start + n + length - 1].astype(np.uint64) + np.uint64(1)
+        total, done, width, power = np.zeros(n, np.uint64), 0, 1, int(MIX)
+        while True:
+            if length & width:
+                total *= np.uint64(power)
+                total += part[done : done + n]
+                done += width
+            if done == length:
+                break
+            part = part[:-width] * np.uint64(power) + part[width:]
+            width, power = 2 * width, power * power % (1 << 64)
+        hashes[start : start + n] = total
+    return hashes
 
 
 def segments(texts: list[bytes], length: int) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -100,16 +107,18 @@ def repeated_ranges(
     """
     array = np.frombuffer(data, np.uint8)
     counts = sizes - length + 1
-    segment = np.repeat(np.arange(len(sizes)), counts)
+    segment = np.repeat(np.arange(len(sizes), dtype=np.int32), counts)
     within = np.arange(len(segment)) - np.repeat(np.cumsum(counts) - counts, counts)
     at = within + (np.cumsum(sizes) - sizes)[segment]
-    hashes, document = string_hashes(array, length)[at], documents[segment]
+    hashes = string_hashes(array, length)[at]
     order = np.argsort(hashes)
-    sorted_hashes = hashes[order]
-    first = np.flatnonzero(np.append(True, sorted_hashes[1:] != sorted_hashes[:-1]))
-    group = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(order))))
-    earliest = np.minimum.reduceat(document[order], first)[group]
-    later = document[order] > earliest
+    hashes = hashes[order]
+    first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
+    del hashes
+    group = np.repeat(np.arange(len(first), dtype=np.int32), np.diff(np.append(first, len(order))))
+    document = documents[segment[order]]
+    later = document > np.minimum.reduceat(document, first)[group]
+    del document
     # One suffix of the earliest document per group, to compare the bytes themselves.
     source = np.zeros(len(first), np.int64)
     source[group[~later]] = at[order[~later]]
