@@ -120,10 +120,14 @@ def nearest_by_inner_product(vectors: DataFrame, queries: Column, k: int = 20) -
         filler = np.sqrt(np.maximum(0, longest - (matrix**2).sum(axis=1)))
         return matrix @ directions[:-1] + filler[:, None] * directions[-1]
 
-    sample = clean.orderBy(F.xxhash64("vec_id")).select("embedding").limit(SAMPLE_ROWS).toPandas()
+    # One row in so many, by hash: no task then sends more than its share to the driver.
+    every = -(-total // SAMPLE_ROWS)
+    chosen = clean.where(F.pmod(F.xxhash64("vec_id"), F.lit(every)) == 0)
+    sample = chosen.select("embedding").limit(2 * SAMPLE_ROWS).toPandas()
     leaves = 1 << max(0, int(np.ceil(np.log2(total / LEAF_ROWS))))
     leaves = min(leaves, SAMPLE_ROWS // 16)
-    low, high = leaf_boxes(project(np.stack(sample["embedding"].to_numpy())), leaves)
+    points = np.stack(sample["embedding"].to_numpy()) if len(sample) else np.zeros((1, dimension))
+    low, high = leaf_boxes(project(points), leaves)
 
     def place(frames):
         for frame in frames:

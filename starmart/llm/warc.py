@@ -27,7 +27,7 @@ from starmart.session import scratch_path
 # Payloads below this many bytes are stored with every page.
 MIN_REVISIT_BYTES = 100
 
-# The dictionary's size, and the records it is built from: how many, and the bytes used of each.
+# The dictionary's size, and the records it is built from: about how many, and the bytes used of each.
 DICTIONARY_BYTES = 64 << 10
 SAMPLE_RECORDS = 1000
 SAMPLE_BYTES = 16 << 10
@@ -98,7 +98,9 @@ def write_archives(pages: DataFrame, path: str, date: str = "2017-01-01T00:00:00
     record.  Repeated rows are archived each on their own.
     """
     rows = archive_rows(pages)
-    sampled = pages.orderBy(F.xxhash64("page_id")).limit(SAMPLE_RECORDS).select(
+    # One page in so many, by hash: no task then sends more than its share to the driver.
+    every = 1 + pages.count() // SAMPLE_RECORDS
+    sampled = pages.where(F.pmod(F.xxhash64("page_id", "url"), F.lit(every)) == 0).limit(2 * SAMPLE_RECORDS).select(
         "page_id", "url", F.encode(F.substring(F.coalesce("html", F.lit("")), 1, SAMPLE_BYTES), "utf-8").alias("payload")
     )
     samples = [record_bytes({**r.asDict(), "payload": bytes(r.payload), "digest": "", "refers_to": None}, date) for r in sampled.collect()]
