@@ -30,5 +30,5 @@ def test_stages_drop_what_they_should_and_keep_the_rest(spark, tmp_path):
     left = {r.doc_id: bpe.decode(r.token_ids, vocabulary) for r in corpus_pipeline.run(spark, root).collect()}
     assert set(left) == {*range(60), 101, 102, 104}
     assert all(left[i] == texts[i] for i in [*range(60), 101]) and left[104] == ""
-    # The full stop ahead of the passage is part of the repeat.
-    assert left[102] == own(102)[:-1]
+    # Both documents have "x86." ahead of the passage, so it is part of the repeat.
+    assert left[102] == own(102).removesuffix("x86.")
