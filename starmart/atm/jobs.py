@@ -11,7 +11,7 @@ from collections import OrderedDict
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.atm import analytics, checks, landing, models, publish, reports, upserts
+from starmart.atm import analytics, cash, checks, landing, models, publish, refresh, reports, upserts
 from starmart.atm.schema import DIM_DATE, FACT_ATM_TRANS
 from starmart.atm.star import AtmStar, build_star, materialize, repair_feed
 from starmart.atm.tables import SOURCE_POSITION, read_feed, read_lines, read_table, table_path, table_version
@@ -340,6 +340,37 @@ def atm_report_suite(spark: SparkSession, root: str) -> DataFrame:
     return publish.atm_report_suite(spark, atm_star(spark, root), scratch_path(spark, "reports"))
 
 
+def reports_on_loaded_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Store the star, then run and publish all nine reports on the stored tables alone."""
+    folders = publish.write_star(atm_star(spark, root), scratch_path(spark, "warehouse"))
+    return publish.reports_on_loaded_warehouse(spark, folders, scratch_path(spark, "reports"))
+
+
+def star_from_landed_text(spark: SparkSession, root: str) -> DataFrame:
+    """Carry the landed lines into stored star tables and return the fact with its labels."""
+    return refresh.star_from_landed_text(read_lines(spark, root), scratch_path(spark, "text-star"))
+
+
+def nightly_warehouse_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Load every landed night onto the loaded dimensions; returns what each night changed."""
+    target = scratch_path(spark, "warehouse")
+    loaded = [read_table(spark, root, name) for name in ("wh_location", "wh_atm", "wh_card_type")]
+    refresh.create_loaded_warehouse(*loaded, target)
+    return refresh.refresh_warehouse(read_lines(spark, root), target)
+
+
+def restated_daily_totals(spark: SparkSession, root: str) -> DataFrame:
+    """How late lines changed the totals of days that earlier nights had reported already."""
+    return refresh.restated_daily_totals(read_lines(spark, root))
+
+
+def cash_out_risk_by_atm(spark: SparkSession, root: str) -> DataFrame:
+    """Days until each machine's cash runs out, seen from the last day of 2017."""
+    return cash.cash_out_risk_by_atm(
+        _feed(spark, root), read_table(spark, root, "atm_refills"), read_table(spark, root, "atm_cassettes")
+    )
+
+
 def _merged_locations(spark: SparkSession, root: str) -> DataFrame:
     return upserts.upsert_location_dimension(read_table(spark, root, "wh_location"), _feed(spark, root))
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starmart.atm import checks, reports
 from starmart.atm.schema import ATM_MODEL, FEED_SCHEMA
-from starmart.atm.star import STAR_TABLES_SQL, AtmStar
+from starmart.atm.star import STAR_TABLES_SQL, AtmStar, stored_star
 from starmart.operators.joins import AmbiguousDimensionRow
 from starmart.sources import warehouse
 from starmart.sources.delimited import read_landed, write_delimited
@@ -65,23 +65,20 @@ def _table_counts(spark: SparkSession, folders: Mapping[str, str], name: str) ->
     return reduce(DataFrame.unionByName, parts)
 
 
-def write_star(star: AtmStar, feed: DataFrame, target: str) -> dict[str, str]:
-    """Write the five typed star tables and the repair's NULL counts under ``target``.
-
-    Each table replaces its earlier version.  Returns the folder of each table.
-    """
+def write_star(star: AtmStar, target: str) -> dict[str, str]:
+    """Write the five typed star tables under ``target``, replacing earlier ones; returns their folders."""
     folders = {}
     for name, df in star.tables().items():
         folder = f"{target.rstrip('/')}/{name}"
         df.write.mode("overwrite").parquet(folder)
         folders[name] = folder
-    checks.feed_null_counts(feed).write.mode("overwrite").parquet(f"{target.rstrip('/')}/feed_null_counts")
     return folders
 
 
 def build_star_schema(star: AtmStar, feed: DataFrame, target: str) -> DataFrame:
-    """Write the star and report each table's row count as read back."""
-    folders = write_star(star, feed, target)
+    """Write the star and the repair's NULL counts; report each table's row count as read back."""
+    folders = write_star(star, target)
+    checks.feed_null_counts(feed).write.mode("overwrite").parquet(f"{target.rstrip('/')}/feed_null_counts")
     return _table_counts(feed.sparkSession, folders, "table_name")
 
 
@@ -207,14 +204,39 @@ def _weekday_report(star: AtmStar) -> DataFrame:
         return reports.busiest_weekday_at_location(star, reports.DEFAULT_LOCATION, many=True)
 
 
-def atm_report_suite(spark: SparkSession, star: AtmStar, target: str) -> DataFrame:
-    """Run all nine reports on one star, publish each as a table, and count their rows."""
+def publish_reports(star: AtmStar, target: str) -> dict[str, str]:
+    """Run all nine reports on one star and write each as a table; returns their folders."""
     folders = {}
     for name, report in REPORTS.items():
         folder = f"{target.rstrip('/')}/{name}"
         report(star).write.mode("overwrite").parquet(folder)
         folders[name] = folder
-    return _table_counts(spark, folders, "report_name")
+    return folders
+
+
+def atm_report_suite(spark: SparkSession, star: AtmStar, target: str) -> DataFrame:
+    """Run all nine reports on one star, publish each as a table, and count their rows."""
+    return _table_counts(spark, publish_reports(star, target), "report_name")
+
+
+REPORT_COLUMNS = [
+    "report", "atm_number", "atm_manufacturer", "location", "weather_main", "card_type", "year", "month",
+    "weekday", "weekend_flag", "total_transaction_count", "inactive_count", "inactive_count_percent",
+    "total_transaction_amount",
+]
+
+
+def reports_on_loaded_warehouse(spark: SparkSession, folders: Mapping[str, str], target: str) -> DataFrame:
+    """Run and publish all nine reports on stored star tables, in a session of their own.
+
+    ``folders`` holds each table's folder.  Returns the rows of all reports in
+    one table, named in ``report``; columns that a report lacks are NULL.
+    """
+    analyst = spark.newSession()
+    star = stored_star({name: analyst.read.parquet(folder) for name, folder in folders.items()})
+    published = publish_reports(star, target)
+    rows = [spark.read.parquet(folder).withColumn("report", F.lit(name)) for name, folder in published.items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), rows).select(*REPORT_COLUMNS)
 
 
 # Reference SQL (DuckDB dialect).

@@ -20,6 +20,7 @@ decide whether a lookup broadcasts the dimension.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -32,7 +33,7 @@ from starmart.operators.joins import lookup_key
 from starmart.operators.keys import Keyed, number_in_buckets, number_rows
 from starmart.operators.quality import repair_shifted_columns
 from starmart.plans.star import conform, half_up_decimal
-from starmart.session import cut_lineage
+from starmart.session import cut_lineage, store
 from starmart.atm.schema import (
     ADDRESS,
     DATE_PARTS,
@@ -255,8 +256,8 @@ class AtmStar:
     ``trans_id``.  ``rows`` holds the exact dimension sizes.
     """
 
-    repaired: DataFrame
-    locations: DataFrame
+    repaired: DataFrame | None
+    locations: DataFrame | None
     dim_location: DataFrame
     dim_atm: DataFrame
     dim_date: DataFrame
@@ -267,14 +268,10 @@ class AtmStar:
     date_counts: DataFrame | None = None
 
     @cached_property
-    def numbered_fact(self) -> Keyed:
-        return number_fact(
-            self.fact_rows, self.tiebreak, self.date_counts, self.rows.get("dim_date")
-        )
-
-    @property
     def fact_atm_trans(self) -> DataFrame:
-        return self.numbered_fact.df
+        """The numbered fact, written to the shared folder on first use and read from there."""
+        numbered = number_fact(self.fact_rows, self.tiebreak, self.date_counts, self.rows.get("dim_date"))
+        return store(numbered.df, "fact_atm_trans")
 
     def dimensions(self) -> dict[str, DataFrame]:
         return {
@@ -288,6 +285,24 @@ class AtmStar:
         return {**self.dimensions(), "fact_atm_trans": self.fact_atm_trans}
 
 
+def stored_star(tables: Mapping[str, DataFrame]) -> AtmStar:
+    """A star over tables that are stored already, by name; nothing is built again.
+
+    Reports thus run on Parquet folders or catalog tables, without the feed.
+    """
+    dimensions = {name: df for name, df in tables.items() if name != "fact_atm_trans"}
+    star = AtmStar(
+        repaired=None,
+        locations=None,
+        **dimensions,
+        fact_rows=tables["fact_atm_trans"],
+        tiebreak=[],
+        rows={name: df.count() for name, df in dimensions.items()},
+    )
+    star.fact_atm_trans = tables["fact_atm_trans"]
+    return star
+
+
 def materialize(star: AtmStar, path: str) -> AtmStar:
     """Write the dimensions and the keyed fact rows below ``path``; return a star reading them.
 

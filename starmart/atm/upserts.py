@@ -8,7 +8,7 @@ last loaded transaction.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.atm.schema import ADDRESS, DATE_PARTS, DIM_DATE, FACT_ATM_TRANS, LOCATION_COLUMNS
@@ -23,12 +23,16 @@ from starmart.plans.upsert import max_key, merge_dimension, smallest_key
 ATM_NATURAL = ["atm_number", "atm_manufacturer", "atm_location_id"]
 
 
-def feed_addresses(feed: DataFrame) -> DataFrame:
-    """The feed's addresses in the location dimension's names, coordinates rounded half up."""
+def feed_addresses(feed: DataFrame, *carry: Column | str) -> DataFrame:
+    """The feed's addresses in the location dimension's names, coordinates rounded half up.
+
+    ``carry`` names further feed columns to keep.
+    """
     return feed.select(
         *[F.col(a).alias(l) for a, l in zip(ADDRESS[:4], LOCATION_COLUMNS[:4])],
         half_up_decimal("atm_lat").alias("lat"),
         half_up_decimal("atm_lon").alias("lon"),
+        *carry,
     )
 
 
@@ -37,24 +41,21 @@ def upsert_location_dimension(wh_location: DataFrame, feed: DataFrame) -> DataFr
     return merge_dimension(wh_location, feed_addresses(feed), "location_id", LOCATION_COLUMNS)
 
 
-def _feed_machines(feed: DataFrame, locations: DataFrame) -> DataFrame:
-    """Distinct feed machines with the smallest merged location key of their address."""
-    machines = feed.select(
-        F.col("atm_id").alias("atm_number"),
-        "atm_manufacturer",
-        *[F.col(a).alias(l) for a, l in zip(ADDRESS[:4], LOCATION_COLUMNS[:4])],
-        half_up_decimal("atm_lat").alias("lat"),
-        half_up_decimal("atm_lon").alias("lon"),
-    ).distinct()
+def feed_machines(feed: DataFrame, locations: DataFrame, *carry: str) -> DataFrame:
+    """Distinct feed machines with the smallest merged location key of their address.
+
+    ``carry`` names further feed columns to keep.
+    """
+    machines = feed_addresses(feed, F.col("atm_id").alias("atm_number"), "atm_manufacturer", *carry).distinct()
     keys = smallest_key(locations, "location_id", LOCATION_COLUMNS)
     located = lookup_key(machines, keys, LOCATION_COLUMNS, "location_id", as_name="atm_location_id",
                          null_safe=True)
-    return located.select(*ATM_NATURAL)
+    return located.select(*ATM_NATURAL, *carry)
 
 
 def upsert_atm_dimension(wh_atm: DataFrame, locations: DataFrame, feed: DataFrame) -> DataFrame:
     """Loaded machines plus unseen (number, maker, location key) triples from the feed."""
-    return merge_dimension(wh_atm, _feed_machines(feed, locations), "atm_id", ATM_NATURAL)
+    return merge_dimension(wh_atm, feed_machines(feed, locations), "atm_id", ATM_NATURAL)
 
 
 def upsert_card_type_dimension(wh_card_type: DataFrame, feed: DataFrame) -> DataFrame:

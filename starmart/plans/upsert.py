@@ -30,32 +30,40 @@ def max_key(df: DataFrame, key: str) -> int:
     return int(value or 0)
 
 
-def merge_dimension(
-    existing: DataFrame,
-    candidates: DataFrame,
-    key: str,
-    natural: Sequence[str],
-    order_by: Sequence[Column | str] | None = None,
+def unseen_rows(
+    existing: DataFrame, candidates: DataFrame, key: str, natural: Sequence[str], arrived: str | None = None
 ) -> DataFrame:
-    """Loaded rows unchanged plus one new row per unseen natural key.
+    """One new row per natural key that ``existing`` lacks, keyed after its largest key.
 
     ``candidates`` holds natural-key tuples in ``existing``'s column names.
     A tuple is unseen when no existing row equals it on ``natural``, NULL
-    equal to NULL.  New rows get keys from the current maximum plus one, in
-    ``order_by`` order (default: the natural columns, NULLs first).
+    equal to NULL.  Keys follow the natural columns, NULLs first.  ``arrived``
+    names a candidate column to order by before them: each new row keeps its
+    earliest value, so batches merged together get the keys that they would
+    have got one after the other.
     """
     seen = existing.select(*[F.col(c).alias(f"__seen_{c}") for c in natural])
-    distinct = candidates.select(*natural).distinct()
+    if arrived:
+        distinct = candidates.groupBy(*natural).agg(F.min(arrived).alias(arrived))
+    else:
+        distinct = candidates.select(*natural).distinct()
     fresh = distinct.join(seen, _null_safe(distinct, seen, natural, "__seen_"), "left_anti")
     # New keys are few next to the data: pin them and count them, then number in one window.
     fresh = cut_lineage(fresh)
-    start = max_key(existing, key) + 1
-    keyed = number_rows(
-        fresh, key, list(order_by or natural), start=start, known_rows=fresh.count()
-    ).df
-    others = [c for c in existing.columns if c != key and c not in natural]
-    keyed = keyed.select(key, *natural, *[F.lit(None).cast(existing.schema[c].dataType).alias(c) for c in others])
-    return existing.unionByName(keyed.select(*existing.columns))
+    order = [*([arrived] if arrived else []), *natural]
+    keyed = number_rows(fresh, key, order, start=max_key(existing, key) + 1, known_rows=fresh.count()).df
+    columns = [
+        F.col(c) if c == key or c in natural else F.lit(None).cast(existing.schema[c].dataType).alias(c)
+        for c in existing.columns
+    ]
+    return keyed.select(*columns, *([arrived] if arrived else []))
+
+
+def merge_dimension(
+    existing: DataFrame, candidates: DataFrame, key: str, natural: Sequence[str]
+) -> DataFrame:
+    """Loaded rows unchanged plus one new row per unseen natural key (:func:`unseen_rows`)."""
+    return existing.unionByName(unseen_rows(existing, candidates, key, natural))
 
 
 def smallest_key(dim: DataFrame, key: str, natural: Sequence[str]) -> DataFrame:

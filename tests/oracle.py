@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["atm_feed", "feed_lines", "wh_location", "wh_atm", "wh_card_type"]
+TABLES = ["atm_feed", "feed_lines", "wh_location", "wh_atm", "wh_card_type", "atm_refills", "atm_cassettes"]
 
 
 def data_root(scale: str) -> str:
