@@ -20,12 +20,15 @@ from starmart.functions import WEEKDAY_NAMES, date_from_parts, month_number
 from starmart.session import cut_lineage
 
 CATEGORICAL = ["atm_id", "atm_manufacturer", "weather_main", "card_type", "weekday", "hour_text"]
+# Machines share this many categories, so the model's width does not grow with their number.
+MACHINE_BUCKETS = 1024
 NUMERIC = ["clouds_all", "rain_3h", "temp", "humidity", "wind_speed", "weather_id"]
 
 
 def _features(df: DataFrame) -> DataFrame:
     """Model inputs: categorical columns as text, numeric columns with NULLs filled and flagged."""
-    cols = [F.col(c).cast("string").alias(c) for c in CATEGORICAL if c != "hour_text"]
+    cols = [F.col(c).cast("string").alias(c) for c in CATEGORICAL if c not in ("atm_id", "hour_text")]
+    cols.append(F.pmod(F.xxhash64("atm_id"), F.lit(MACHINE_BUCKETS)).cast("string").alias("atm_id"))
     cols.append(F.col("hour").cast("string").alias("hour_text"))
     for c in NUMERIC:
         cols.append(F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c))

@@ -243,7 +243,8 @@ def number_fact(
             rows, "trans_id", "date_id", date_counts, date_rows + 1, order, key_type="long"
         )
     if keyed is None:
-        keyed = number_rows(rows, "trans_id", order, key_type="long")
+        total = date_counts.agg(F.sum("__n")).first()[0] if date_counts is not None else None
+        keyed = number_rows(rows, "trans_id", order, key_type="long", known_rows=total)
     return Keyed(conform(keyed.df, FACT_ATM_TRANS), keyed.rows)
 
 

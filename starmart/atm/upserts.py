@@ -126,7 +126,8 @@ def append_fact_increment(
         rows, "trans_id", "date_id", counts, counts.count(), FACT_KEY_ORDER, key_type="long", start=start
     )
     if keyed is None:
-        keyed = number_rows(rows, "trans_id", FACT_KEY_ORDER, key_type="long", start=start)
+        total = counts.agg(F.sum("__n")).first()[0]
+        keyed = number_rows(rows, "trans_id", FACT_KEY_ORDER, key_type="long", start=start, known_rows=total)
     return conform(keyed.df, FACT_ATM_TRANS)
 
 

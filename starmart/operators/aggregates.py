@@ -15,11 +15,6 @@ from pyspark.sql import functions as F
 from starmart.functions import percent
 
 
-def count_by(df: DataFrame, keys: Sequence[Column | str], name: str = "row_count") -> DataFrame:
-    """Rows per group; NULL keys form their own group."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-
-
 def sum_by(
     df: DataFrame,
     keys: Sequence[Column | str],

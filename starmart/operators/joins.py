@@ -118,22 +118,17 @@ def star_join(
     dims: Sequence[tuple[DataFrame, str, str, Sequence[str] | Mapping[str, str]]],
     dim_rows: Sequence[int | None] | None = None,
 ) -> DataFrame:
-    """Label ``df`` from several dimensions: each entry is (dim, fk, pk, columns)."""
+    """Label ``df`` from several dimensions: each entry is (dim, fk, pk, columns).
+
+    A dimension may be reached through another: ``fk`` can be a column that an
+    earlier entry brought along.
+    """
     sizes = list(dim_rows or [None] * len(dims))
     for (dim, fk, pk, cols), rows in zip(dims, sizes):
         df = label(df, dim, fk, pk, cols, rows)
     return df
 
 
-def snowflake_join(
-    df: DataFrame,
-    path: Sequence[tuple[DataFrame, str, str, Sequence[str] | Mapping[str, str]]],
-    dim_rows: Sequence[int | None] | None = None,
-) -> DataFrame:
-    """Reach a dimension through another: each hop's ``fk`` may come from the previous hop."""
-    return star_join(df, path, dim_rows)
-
-
 class AmbiguousDimensionRow(ValueError):
     """A dimension filter that should select one row selected several."""
 
@@ -155,10 +150,12 @@ def filter_by_dimension(
     """
     keys = dim.where(predicate).select(F.col(pk).alias("__fd_pk"))
     if not many:
-        found = keys.limit(2).count()
-        if found > 1:
+        found = keys.take(2)
+        if len(found) > 1:
             raise AmbiguousDimensionRow(
                 f"more than one dimension row matches the filter on {pk}"
             )
+        # A single key is compared by value, so the scan can skip what lacks it.
+        return df.where(df[fk] == F.lit(found[0][0] if found else None))
     keys = sized_broadcast(keys.distinct(), known_rows=dim_rows)
     return df.join(keys, df[fk] == keys["__fd_pk"], "left_semi")

@@ -156,9 +156,15 @@ def length_violations(
 
 
 def duplicate_rows(df: DataFrame, name: str = "occurrences") -> DataFrame:
-    """Distinct rows that occur two or more times, with how often (NULL equals NULL)."""
+    """Distinct rows that occur two or more times, with how often (NULL equals NULL).
+
+    Rows are counted by a hash first; whole rows are compared only where a hash repeats.
+    """
+    hashed = df.withColumn("__hash", F.xxhash64(*df.columns))
+    repeated = hashed.groupBy("__hash").agg(F.count(F.lit(1)).alias("__n")).where("__n >= 2").select("__hash")
     return (
-        df.groupBy(*df.columns)
+        hashed.join(sized_broadcast(repeated), "__hash", "left_semi")
+        .groupBy(*df.columns)
         .agg(F.count(F.lit(1)).alias(name))
         .where(F.col(name) >= 2)
     )

@@ -2,36 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.keys import surrogate_key
 from starmart.plans.model import TableSpec
 
 
-def build_dimension(
-    df: DataFrame,
-    natural: Mapping[str, str],
-    key: str,
-    order_by: Sequence[Column | str] | None = None,
-    derived: Mapping[str, Column] | None = None,
-    key_type: str = "int",
-) -> DataFrame:
-    """Distinct natural-key tuples with a dense key 1..N.
-
-    ``natural`` maps source columns to dimension columns; NULLs compare equal,
-    so a tuple with NULL parts is one dimension row.  ``derived`` adds columns
-    computed from the dimension's own columns.  Keys follow ``order_by``
-    (default: the natural columns), ascending with NULLs first.
-    """
-    distinct = df.select(*[F.col(s).alias(d) for s, d in natural.items()]).distinct()
-    if derived:
-        distinct = distinct.withColumns(dict(derived))
-    return surrogate_key(distinct, key, order_by or list(natural.values()), key_type)
-
-
 def conform(df: DataFrame, table: TableSpec, check_lengths: bool = False) -> DataFrame:
     """Select and cast ``df`` to a declared table's columns, in its order.
 

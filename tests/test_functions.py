@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from starmart.functions import (
     month_name,
     month_number,
+    parse_timestamp,
     percent,
     strict_double,
     strict_int,
@@ -59,3 +60,9 @@ def test_token_at_is_null_past_the_end(spark):
     df = spark.createDataFrame([("a|b",), ("a",), (None,)], "t string")
     got = [tuple(r) for r in df.select(token_at("t", "|", 0), token_at("t", "|", 1), token_at("t", "|", 5)).collect()]
     assert got == [("a", "b", None), ("a", None, None), (None, None, None)]
+
+
+def test_parse_timestamp_reads_iso_and_spaced_text(spark):
+    df = spark.createDataFrame([("2017-03-05T07:00:00",), ("2017-03-05 07:00:00",), ("soon",), (None,)], "t string")
+    hour = dt.datetime(2017, 3, 5, 7)
+    assert [r[0] for r in df.select(parse_timestamp("t")).collect()] == [hour, hour, None, None]

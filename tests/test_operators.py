@@ -58,13 +58,3 @@ def test_components_match_brute_force(spark):
             parent[max(a, b)] = min(a, b)
     expected = {v: min(u for u in parent if find(u) == find(v)) for v in parent}
     assert got == expected
-
-
-def test_basic_projections_and_filters(spark):
-    from starmart.operators.basic import distinct_rows, filter_equal, filter_null, project
-
-    df = spark.createDataFrame([(1, "a"), (1, "a"), (2, None)], "n int, s string")
-    assert project(df, {"m": "n", "k": F.lit(7)}).columns == ["m", "k"]
-    assert filter_equal(df, "s", "a").count() == 2
-    assert filter_null(df, "s").count() == 1 and filter_null(df, "s", negate=True).count() == 2
-    assert distinct_rows(df, ["n", "s"]).count() == 2

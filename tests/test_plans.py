@@ -4,7 +4,7 @@ import re
 
 from oracle import data_root
 from starmart.atm import jobs, reports
-from starmart.atm.star import build_star
+from starmart.atm.star import build_star, number_fact
 from starmart.atm.tables import SOURCE_POSITION, read_feed
 
 
@@ -24,7 +24,7 @@ def test_fact_numbering_shuffles_by_date_bucket(spark):
     # Only dimension-sized inputs (broadcast sides) are numbered in one task; fact rows are
     # spread over date buckets.
     star = jobs.atm_star(spark, data_root("sf0.001"))
-    plan = _plan(star.fact_atm_trans)
+    plan = _plan(number_fact(star.fact_rows, star.tiebreak, star.date_counts, star.rows["dim_date"]).df)
     assert "hashpartitioning(__part" in plan
 
 
