@@ -5,9 +5,11 @@ smaller id is removed, overlaps included.  To find them, all suffixes of all
 documents are sorted as far as ``length`` bytes, block by block.  A suffix
 belongs to the bucket of the smallest hashed ``SEED``-byte string in its first
 ``length`` bytes, so equal beginnings share a bucket, and so do most neighbours
-in a text: they travel together as one segment of it.  Each bucket is sorted
-alone in bounded memory, and the smallest document id among equal beginnings
-decides.  Ties end at ``length`` bytes, so comparing the bytes settles them.
+in a text: they travel together as one segment of it.  One bucket is sorted at
+a time: by the first and last 8 bytes, then, where these tie, by ranks computed
+before for a difference cover of the bucket's positions.  Any two suffixes have
+a common small shift into the cover, so one comparison of ranks settles a tie of
+any length.  The smallest document id among equal beginnings decides.
 
 Segments that a task has seen in an earlier document are settled on the spot.
 A passage that a third of all documents share thus reaches its bucket once per
@@ -34,13 +36,23 @@ SEED = 8
 BATCH_BYTES = 3 << 20
 BUCKET_BYTES = 4 << 20
 
+# A difference cover of period 8: any two positions have a common shift below 8
+# that takes both of them into it.
+PERIOD = 8
+COVER = (0, 1, 2, 4)
+
 NO_ID = np.iinfo(np.int64).max
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
+def byte_words(data: np.ndarray, kind: str) -> np.ndarray:
+    """The 8 bytes from every position of ``data`` on, as numbers of the byte order in ``kind``."""
+    return np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(data, 8)).view(kind).ravel()
+
+
 def seed_hashes(data: np.ndarray) -> np.ndarray:
     """A hash of the ``SEED`` bytes from every position of ``data`` on."""
-    mixed = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(data, SEED)).view("<u8").ravel() * MIX
+    mixed = byte_words(data, "<u8") * MIX
     mixed ^= mixed >> np.uint64(31)
     mixed *= np.uint64(0xBF58476D1CE4E5B9)
     return mixed ^ (mixed >> np.uint64(32))
@@ -55,30 +67,6 @@ def sliding_min(values: np.ndarray, span: int) -> np.ndarray:
     return np.minimum(values[:n], values[span - width : span - width + n])
 
 
-def string_hashes(data: np.ndarray, length: int, stretch: int = 1 << 18) -> np.ndarray:
-    """A polynomial hash of the ``length`` bytes from every position of ``data`` on.
-
-    Hashes of 1, 2, 4 and more bytes are combined, one ``stretch`` of positions
-    at a time, which keeps the intermediate ones in the processor's cache.
-    """
-    hashes = np.empty(max(0, len(data) - length + 1), np.uint64)
-    for start in range(0, len(hashes), stretch):
-        n = min(stretch, len(hashes) - start)
-        part = data[start : start + n + length - 1].astype(np.uint64) + np.uint64(1)
-        total, done, width, power = np.zeros(n, np.uint64), 0, 1, int(MIX)
-        while True:
-            if length & width:
-                total *= np.uint64(power)
-                total += part[done : done + n]
-                done += width
-            if done == length:
-                break
-            part = part[:-width] * np.uint64(power) + part[width:]
-            width, power = 2 * width, power * power % (1 << 64)
-        hashes[start : start + n] = total
-    return hashes
-
-
 def segments(texts: list[bytes], length: int) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The joined texts, and text number, start, end and bucket hash of each segment.
 
@@ -98,41 +86,125 @@ def segments(texts: list[bytes], length: int) -> tuple[bytes, np.ndarray, np.nda
     return joined, owner[first], at[first], at[last] + length, bucket[first]
 
 
+def dense_ranks(keys: np.ndarray) -> np.ndarray:
+    """The rank of each key among the distinct ones."""
+    order = np.argsort(keys)
+    ordered = keys[order]
+    ranks = np.empty(len(keys), np.uint32)
+    ranks[order] = np.cumsum(np.append(False, ordered[1:] != ordered[:-1]))
+    return ranks
+
+
+def paired(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Two ranks below 2^32 as one key that sorts like the pair."""
+    return (first.astype(np.uint64) << np.uint64(32)) | second.astype(np.uint64)
+
+
+def cover_ranks(words: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+    """Ranks of the ``length`` bytes from the positions ``at`` on, which lie in the cover.
+
+    ``words`` has the rank of the 8 bytes from every position on.  Shifts by
+    multiples of the period stay in the cover, so the ranks of short strings
+    combine to those of longer ones.  Other positions hold no meaningful rank.
+    """
+    ranks, width = words.copy(), 8
+    while width < length:
+        step = min(width, (length - width) // PERIOD * PERIOD)
+        rest = ranks[at + step] if step else words[at + length - 8]
+        ranks[at] = dense_ranks(paired(ranks[at], rest))
+        width = width + step if step else length
+    return ranks
+
+
+def shared_keys(keys: np.ndarray, documents: np.ndarray) -> np.ndarray:
+    """The places, ascending, of keys that occur in more than one document."""
+    order = np.argsort(keys)
+    keys, documents = keys[order], documents[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    shared = np.minimum.reduceat(documents, first) != np.maximum.reduceat(documents, first)
+    return np.sort(order[np.repeat(shared, np.diff(np.append(first, len(keys))))])
+
+
+def common_shift(a: int, b: int) -> int:
+    """The least shift that takes positions of the classes ``a`` and ``b`` (modulo the period) into the cover."""
+    return next(s for s in range(PERIOD) if (a + s) % PERIOD in COVER and (b + s) % PERIOD in COVER)
+
+
+def earliest_documents(ends: np.ndarray, ranks: np.ndarray, at: np.ndarray, documents: np.ndarray) -> np.ndarray:
+    """The smallest document id among equal suffixes, for each of the suffixes at ``at``.
+
+    ``ends`` ranks their first and last 8 bytes, ``ranks`` are those of the cover.
+    Suffixes are sorted within each class of positions; two classes are then
+    merged by the cover ranks at their common shift.
+    """
+    members, heads, groups, least = [], [], [], []
+    for c in range(PERIOD):
+        mine = np.flatnonzero(at % PERIOD == c)
+        keys = paired(ends[mine], ranks[at[mine] + common_shift(c, c)])
+        order = np.argsort(keys)
+        mine, keys = mine[order], keys[order]
+        new = np.ones(len(keys), bool)
+        new[1:] = keys[1:] != keys[:-1]
+        first = np.flatnonzero(new)
+        members.append(mine)
+        heads.append(mine[first])
+        groups.append(np.cumsum(new) - 1)
+        least.append(np.minimum.reduceat(documents[mine], first) if len(first) else documents[mine])
+    for a in range(PERIOD):
+        for b in range(a + 1, PERIOD):
+            if not len(heads[a]) or not len(heads[b]):
+                continue
+            shift = common_shift(a, b)
+            left = paired(ends[heads[a]], ranks[at[heads[a]] + shift])
+            right = paired(ends[heads[b]], ranks[at[heads[b]] + shift])
+            place = np.minimum(np.searchsorted(right, left), len(right) - 1)
+            equal = np.flatnonzero(right[place] == left)
+            place = place[equal]
+            least[a][equal] = least[b][place] = np.minimum(least[a][equal], least[b][place])
+    earliest = np.empty(len(at), np.int64)
+    for mine, group, low in zip(members, groups, least):
+        earliest[mine] = low[group]
+    return earliest
+
+
 def repeated_ranges(
     data: bytes, sizes: np.ndarray, documents: np.ndarray, length: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Segment number, start and end (within the segment) of what earlier documents hold too.
 
     ``data`` has the segments one after another, ``sizes`` their lengths.
+    A suffix whose first and last 8 bytes no other document has together is
+    unique and leaves early; the others are sorted.
     """
-    array = np.frombuffer(data, np.uint8)
     counts = sizes - length + 1
     segment = np.repeat(np.arange(len(sizes), dtype=np.int32), counts)
     within = np.arange(len(segment)) - np.repeat(np.cumsum(counts) - counts, counts)
     at = within + (np.cumsum(sizes) - sizes)[segment]
-    hashes = string_hashes(array, length)[at]
-    order = np.argsort(hashes)
-    hashes = hashes[order]
-    first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
-    del hashes
-    group = np.repeat(np.arange(len(first), dtype=np.int32), np.diff(np.append(first, len(order))))
-    document = documents[segment[order]]
-    later = document > np.minimum.reduceat(document, first)[group]
-    del document
-    # One suffix of the earliest document per group, to compare the bytes themselves.
-    source = np.zeros(len(first), np.int64)
-    source[group[~later]] = at[order[~later]]
-    mine, theirs = at[order[later]], source[group[later]]
-    for i in range(length):
-        if (array[mine + i] != array[theirs + i]).any():
-            raise ValueError("two different strings share a 64-bit hash within a bucket")
+    words = byte_words(np.frombuffer(data + bytes(length), np.uint8), ">u8")
+    tied = shared_keys((words[at] * MIX) ^ (words[at + length - 8] + MIX), documents[segment])
     removed = np.zeros(len(at), bool)
-    removed[order[later]] = True
+    if len(tied):
+        documents, at = documents[segment[tied]], at[tied]
+        used = np.zeros(len(data) + 1, np.int8)
+        used[at] = 1
+        used[at + length] -= 1
+        used = np.flatnonzero(np.cumsum(used, dtype=np.int32))
+        ranks = np.zeros(len(words), np.uint32)
+        ranks[used] = dense_ranks(words[used])
+        ends = dense_ranks(paired(ranks[at], ranks[at + length - 8]))
+        ranks = cover_ranks(ranks, used[np.isin(used % PERIOD, COVER)], length - PERIOD + 1)
+        removed[tied] = documents > earliest_documents(ends, ranks, at, documents)
     edge = removed & ~np.append(False, removed[:-1] & (segment[1:] == segment[:-1]))
     stop = removed & ~np.append(removed[1:] & (segment[1:] == segment[:-1]), False)
     return segment[edge], within[edge], within[stop] + length
 
 
+def first_documents(parts: list[bytes], documents: np.ndarray) -> np.ndarray:
+    """For each segment, the first document with an equal one; ``documents`` ascend."""
+    seen: dict[bytes, int] = {}
+    return np.array([seen.setdefault(p, d) for p, d in zip(parts, documents.tolist())], np.int64)
+
+
 def pack(texts: list[bytes], documents: np.ndarray, starts: np.ndarray) -> bytes:
     """Segments with their document ids and positions, compressed; small differences compress best."""
     columns = [np.diff(documents, prepend=0), starts, np.array([len(t) for t in texts])]
@@ -172,9 +244,7 @@ def deal_segments(frames: Iterator[pd.DataFrame], buckets: int, length: int) ->
         offset = (np.cumsum([len(t) for t in texts]) - [len(t) for t in texts])[owner]
         documents = ids[owner]
         parts = [joined[a:b] for a, b in zip(start.tolist(), end.tolist())]
-        seen: dict[bytes, int] = {}
-        firsts = np.array([seen.setdefault(p, d) for p, d in zip(parts, documents.tolist())])
-        known = firsts < documents
+        known = first_documents(parts, documents) < documents
         yield pd.DataFrame(
             {
                 "bucket": -1 - (documents[known] % buckets), "payload": None, "id": documents[known],
@@ -201,9 +271,18 @@ def sort_buckets(frames: Iterator[pd.DataFrame], length: int) -> Iterator[pd.Dat
 
     def settle() -> pd.DataFrame:
         texts, documents, starts, sizes = zip(*map(unpack, held))
-        documents, starts = np.concatenate(documents), np.concatenate(starts)
-        segment, a, b = repeated_ranges(b"".join(texts), np.concatenate(sizes), documents, length)
-        return pd.DataFrame({"id": documents[segment], "start": starts[segment] + a, "end": starts[segment] + b})
+        documents, starts, sizes = np.concatenate(documents), np.concatenate(starts), np.concatenate(sizes)
+        text, ends, order = b"".join(texts), np.cumsum(sizes), np.argsort(documents, kind="stable")
+        parts = [text[a:b] for a, b in zip((ends - sizes)[order].tolist(), ends[order].tolist())]
+        documents, starts, sizes = documents[order], starts[order], sizes[order]
+        known = first_documents(parts, documents) < documents
+        whole = pd.DataFrame({"id": documents[known], "start": starts[known], "end": (starts + sizes)[known]})
+        parts = [p for p, k in zip(parts, known.tolist()) if not k]
+        documents, starts, sizes = documents[~known], starts[~known], sizes[~known]
+        segment, a, b = repeated_ranges(b"".join(parts), sizes, documents, length)
+        return pd.concat(
+            [whole, pd.DataFrame({"id": documents[segment], "start": starts[segment] + a, "end": starts[segment] + b})]
+        )
 
     for frame in frames:
         yield frame.loc[frame["bucket"] < 0, ["id", "start", "end"]]
@@ -223,8 +302,11 @@ def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``id`` and ``ranges`` (byte positions) of what each document repeats from earlier ones.
 
     Documents that repeat nothing have no row.  A NULL id counts as the
-    largest, and rows that share an id as one document.
+    largest, and rows that share an id as one document.  ``length`` is at
+    least 16.
     """
+    if length < 2 * PERIOD:
+        raise ValueError(f"length must be at least {2 * PERIOD}, not {length}")
     rows = docs.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), F.coalesce("text", F.lit("")).alias("text")
     )

@@ -57,3 +57,33 @@ def test_repeated_rows_null_ids_and_empty_table(spark):
     got = sorted((str(r.doc_id), r.n_removed) for r in repeats.repeated_passages(docs).collect())
     assert got == [("4", 0), ("4", 0), ("5", 0), ("None", len(long))]
     assert repeats.repeated_passages(docs.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("length", [16, 23, 50, 100])
+def test_cover_ranks_settle_long_ties(length):
+    """Two letters only, so that nearly all suffixes tie for long."""
+    rng = np.random.default_rng(length)
+    base = "".join(rng.choice(list("ab"), 300)) * 2
+    docs, parts = [], []
+    for _ in range(60):
+        start = rng.integers(0, 300)
+        parts.append((base[start : start + rng.integers(length, 250)] + "ab" * int(rng.integers(0, 40))).encode())
+        docs.append(int(rng.integers(0, 20)))
+    owner = {}
+    for d, p in zip(docs, parts):
+        for i in range(len(p) - length + 1):
+            owner[p[i : i + length]] = min(d, owner.get(p[i : i + length], d))
+    expected = {
+        (n, j) for n, (d, p) in enumerate(zip(docs, parts)) for i in range(len(p) - length + 1)
+        if owner[p[i : i + length]] < d for j in range(i, i + length)
+    }
+    sizes = np.array([len(p) for p in parts])
+    found = repeats.repeated_ranges(b"".join(parts), sizes, np.array(docs), length)
+    assert {(n, j) for n, a, b in zip(*(x.tolist() for x in found)) for j in range(a, b)} == expected
+
+
+def test_any_two_classes_of_positions_have_a_common_shift():
+    for a in range(repeats.PERIOD):
+        for b in range(repeats.PERIOD):
+            shift = repeats.common_shift(a, b)
+            assert (a + shift) % repeats.PERIOD in repeats.COVER and (b + shift) % repeats.PERIOD in repeats.COVER
