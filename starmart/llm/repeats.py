@@ -6,7 +6,7 @@ documents are sorted as far as ``length`` bytes, block by block.  A suffix
 belongs to the bucket of the smallest hashed ``SEED``-byte string in its first
 ``length`` bytes, so equal beginnings share a bucket, and so do most neighbours
 in a text: they travel together as one segment of it.  One bucket is sorted at
-a time: by the first and last 8 bytes, then, where these tie, by ranks computed
+a time, in blocks: by the first and last 8 bytes, then, where these tie, by ranks computed
 before for a difference cover of the bucket's positions.  Any two suffixes have
 a common small shift into the cover, so one comparison of ranks settles a tie of
 any length.  The smallest document id among equal beginnings decides.
@@ -34,7 +34,10 @@ SEED = 8
 
 # Bytes of text handled at once by a task, and per bucket.
 BATCH_BYTES = 3 << 20
-BUCKET_BYTES = 4 << 20
+BUCKET_BYTES = 8 << 20
+
+# Blocks that a bucket is sorted in, one at a time, to bound memory.
+BLOCKS = 8
 
 # A difference cover of period 8: any two positions have a common shift below 8
 # that takes both of them into it.
@@ -45,12 +48,15 @@ NO_ID = np.iinfo(np.int64).max
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def byte_words(data: np.ndarray, kind: str) -> np.ndarray:
-    """The 8 bytes from every position of ``data`` on, as numbers of the byte order in ``kind``."""
-    return np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(data, 8)).view(kind).ravel()
+def byte_words(data: bytes, kind: str) -> np.ndarray:
+    """The 8 bytes from every position of ``data`` on, as numbers of the byte order in ``kind``.
+
+    The numbers overlap in ``data`` itself, so they take no memory.
+    """
+    return np.ndarray(len(data) - 7, kind, data, strides=(1,))
 
 
-def seed_hashes(data: np.ndarray) -> np.ndarray:
+def seed_hashes(data: bytes) -> np.ndarray:
     """A hash of the ``SEED`` bytes from every position of ``data`` on."""
     mixed = byte_words(data, "<u8") * MIX
     mixed ^= mixed >> np.uint64(31)
@@ -76,7 +82,7 @@ def segments(texts: list[bytes], length: int) -> tuple[bytes, np.ndarray, np.nda
     joined = b"".join(texts)
     sizes = np.array([len(t) for t in texts], np.int64)
     starts = np.cumsum(sizes) - sizes
-    least = sliding_min(seed_hashes(np.frombuffer(joined, np.uint8)), length - SEED + 1)
+    least = sliding_min(seed_hashes(joined), length - SEED + 1)
     counts = np.maximum(sizes - length + 1, 0)
     owner = np.repeat(np.arange(len(texts)), counts)
     at = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts) + starts[owner]
@@ -161,12 +167,19 @@ def earliest_documents(ends: np.ndarray, ranks: np.ndarray, at: np.ndarray, docu
             equal = np.flatnonzero(right[place] == left)
             place = place[equal]
             least[a][equal] = least[b][place] = np.minimum(least[a][equal], least[b][place])
-    earliest = np.empty(len(at), np.int64)
+    earliest = np.empty(len(at), documents.dtype)
     for mine, group, low in zip(members, groups, least):
         earliest[mine] = low[group]
     return earliest
 
 
+def blocks(data: bytes, starts: np.ndarray, length: int) -> np.ndarray:
+    """The block of each segment of ``data``, by the seed that chose its bucket."""
+    spans = np.column_stack([starts, starts + length - SEED + 1]).ravel()
+    least = np.minimum.reduceat(seed_hashes(data + bytes(SEED)), spans)[::2]
+    return ((least * MIX) >> np.uint64(32)) % np.uint64(BLOCKS)
+
+
 def repeated_ranges(
     data: bytes, sizes: np.ndarray, documents: np.ndarray, length: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -178,25 +191,31 @@ def repeated_ranges(
     """
     counts = sizes - length + 1
     segment = np.repeat(np.arange(len(sizes), dtype=np.int32), counts)
-    within = np.arange(len(segment)) - np.repeat(np.cumsum(counts) - counts, counts)
-    at = within + (np.cumsum(sizes) - sizes)[segment]
-    words = byte_words(np.frombuffer(data + bytes(length), np.uint8), ">u8")
-    tied = shared_keys((words[at] * MIX) ^ (words[at + length - 8] + MIX), documents[segment])
+    starts = np.cumsum(sizes) - sizes
+    at = np.arange(len(segment), dtype=np.int32)
+    at += (starts - np.cumsum(counts) + counts).astype(np.int32)[segment]
+    documents = np.unique(documents, return_inverse=True)[1].astype(np.int32)
+    words = byte_words(data + bytes(length), ">u8")
+    keys = words[at].astype(np.uint64)
+    keys *= MIX
+    keys ^= words[length - 8 :][at]
+    tied = shared_keys(keys, documents[segment])
+    del keys
     removed = np.zeros(len(at), bool)
     if len(tied):
-        documents, at = documents[segment[tied]], at[tied]
+        documents, suffixes = documents[segment[tied]], at[tied]
         used = np.zeros(len(data) + 1, np.int8)
-        used[at] = 1
-        used[at + length] -= 1
+        used[suffixes] = 1
+        used[suffixes + length] -= 1
         used = np.flatnonzero(np.cumsum(used, dtype=np.int32))
         ranks = np.zeros(len(words), np.uint32)
         ranks[used] = dense_ranks(words[used])
-        ends = dense_ranks(paired(ranks[at], ranks[at + length - 8]))
+        ends = dense_ranks(paired(ranks[suffixes], ranks[suffixes + length - 8]))
         ranks = cover_ranks(ranks, used[np.isin(used % PERIOD, COVER)], length - PERIOD + 1)
-        removed[tied] = documents > earliest_documents(ends, ranks, at, documents)
+        removed[tied] = documents > earliest_documents(ends, ranks, suffixes, documents)
     edge = removed & ~np.append(False, removed[:-1] & (segment[1:] == segment[:-1]))
     stop = removed & ~np.append(removed[1:] & (segment[1:] == segment[:-1]), False)
-    return segment[edge], within[edge], within[stop] + length
+    return segment[edge], at[edge] - starts[segment[edge]], at[stop] - starts[segment[stop]] + length
 
 
 def first_documents(parts: list[bytes], documents: np.ndarray) -> np.ndarray:
@@ -269,20 +288,28 @@ def sort_buckets(frames: Iterator[pd.DataFrame], length: int) -> Iterator[pd.Dat
     held: list[bytes] = []
     current = None
 
-    def settle() -> pd.DataFrame:
+    def settle() -> Iterator[pd.DataFrame]:
         texts, documents, starts, sizes = zip(*map(unpack, held))
+        held.clear()
         documents, starts, sizes = np.concatenate(documents), np.concatenate(starts), np.concatenate(sizes)
         text, ends, order = b"".join(texts), np.cumsum(sizes), np.argsort(documents, kind="stable")
-        parts = [text[a:b] for a, b in zip((ends - sizes)[order].tolist(), ends[order].tolist())]
-        documents, starts, sizes = documents[order], starts[order], sizes[order]
-        known = first_documents(parts, documents) < documents
-        whole = pd.DataFrame({"id": documents[known], "start": starts[known], "end": (starts + sizes)[known]})
-        parts = [p for p, k in zip(parts, known.tolist()) if not k]
-        documents, starts, sizes = documents[~known], starts[~known], sizes[~known]
-        segment, a, b = repeated_ranges(b"".join(parts), sizes, documents, length)
-        return pd.concat(
-            [whole, pd.DataFrame({"id": documents[segment], "start": starts[segment] + a, "end": starts[segment] + b})]
-        )
+        del texts
+        block = blocks(text, ends - sizes, length)[order]
+        begins, ends = (ends - sizes)[order], ends[order]
+        documents, starts = documents[order], starts[order]
+        for number in range(BLOCKS):
+            mine = np.flatnonzero(block == number)
+            parts = [text[a:b] for a, b in zip(begins[mine].tolist(), ends[mine].tolist())]
+            known = first_documents(parts, documents[mine]) < documents[mine]
+            whole, mine = mine[known], mine[~known]
+            yield pd.DataFrame(
+                {"id": documents[whole], "start": starts[whole], "end": (starts + ends - begins)[whole]}
+            )
+            if len(mine):
+                joined = b"".join(p for p, k in zip(parts, known.tolist()) if not k)
+                segment, a, b = repeated_ranges(joined, (ends - begins)[mine], documents[mine], length)
+                segment = mine[segment]
+                yield pd.DataFrame({"id": documents[segment], "start": starts[segment] + a, "end": starts[segment] + b})
 
     for frame in frames:
         yield frame.loc[frame["bucket"] < 0, ["id", "start", "end"]]
@@ -290,12 +317,11 @@ def sort_buckets(frames: Iterator[pd.DataFrame], length: int) -> Iterator[pd.Dat
             if bucket < 0:
                 continue
             if bucket != current and held:
-                yield settle()
-                held.clear()
+                yield from settle()
             current = bucket
             held.append(payload)
     if held:
-        yield settle()
+        yield from settle()
 
 
 def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
