@@ -2,102 +2,133 @@
 
 The target model is counted on documents known to be good, the background model
 on the whole corpus.  Both are bigram models interpolated with unigrams, with
-the same smoothing and one vocabulary: words are hashed into a fixed number of
-ids, word pairs into a fixed number of cells.  A document's score is the mean
-over its tokens of target loss less background loss, in bits; the lower, the
-more it reads like the target.
-
-All documents are counted.  Each task adds up its own tables and sends them in
-slices that are summed on the way, so the model that reaches the driver and the
-workers has a fixed size, while nothing of the corpus is left out.
+the same smoothing and one vocabulary, that of the corpus.  A document's score is
+the mean over its tokens of target loss less background loss, in bits; the lower,
+the more it reads like the target.
+
+All words and word pairs are counted, in tables that grow with the corpus and
+never leave Spark.  Words are known by 64-bit hashes.  What a pair costs in either
+model is worked out once and joined to the pairs of each document.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import xxhash
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Word ids and word-pair cells, as powers of two.  More bits mean fewer collisions in larger corpora.
-WORD_BITS = 19
-PAIR_BITS = 21
+from starmart.session import store
 
-# Weight of the bigram estimate, and what every word id is counted beforehand.
+# Weight of the bigram estimate, and what every word is counted beforehand.
 PAIR_WEIGHT = 0.6
 PRIOR_COUNT = 0.1
 
-SLICES = 40
+# Stands before the first word of a text.
+START = 0
 
+# Up to so many distinct words, their counts are sent to every executor; more are joined by shuffles.
+BROADCAST_WORDS = 2_000_000
 
-@dataclass(frozen=True)
-class Counts:
-    """Occurrences of word ids and word pairs in a corpus, and of ids as the first of a pair."""
+# Texts that a task splits into words at once.
+TEXTS = 500
 
-    words: np.ndarray
-    pairs: np.ndarray
+MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def word_pairs(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Word ids, ids of the words before them, cells of the pairs, and text numbers, for all tokens.
+def word_pairs(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the words before all tokens and of the tokens, and text numbers.
 
     Tokens are separated by white space, with A-Z lower-cased.  The first
-    token of a text follows id 0.
+    token of a text follows ``START``.
     """
     split = [t.encode("utf-8", "replace").lower().split() for t in texts]
     sizes = np.array([len(s) for s in split], np.int64)
-    words = np.fromiter((zlib.crc32(w) for s in split for w in s), np.int64, int(sizes.sum())) % ((1 << WORD_BITS) - 1) + 1
-    before = np.append(0, words[:-1])[: len(words)]
-    before[(np.cumsum(sizes) - sizes)[sizes > 0]] = 0
-    cells = (before * 0x9E3779B1 + words * 0x85EBCA77) % ((1 << 61) - 1) & ((1 << PAIR_BITS) - 1)
-    return words, before, cells, np.repeat(np.arange(len(texts)), sizes)
+    words = np.fromiter((xxhash.xxh64_intdigest(w) for s in split for w in s), np.uint64, int(sizes.sum())).view(np.int64)
+    before = np.append(START, words[:-1])[: len(words)]
+    before[(np.cumsum(sizes) - sizes)[sizes > 0]] = START
+    return before, words, np.repeat(np.arange(len(texts)), sizes)
+
+
+def runs(before: np.ndarray, words: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order of the tokens that puts equal pairs of one ``text`` together, and where each group starts."""
+    keys = (before.view(np.uint64) * MIX) ^ words.view(np.uint64)
+    order = np.lexsort((keys, text))
+    keys, text = keys[order], text[order]
+    return order, np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]) | (text[1:] != text[:-1])))
 
 
-def count_words(docs: DataFrame) -> tuple[Counts, Counts]:
-    """Target and background counts of ``docs``, which has ``text`` and a boolean ``target``."""
-    size = (1 << WORD_BITS) + (1 << PAIR_BITS)
+def count_pairs(docs: DataFrame) -> DataFrame:
+    """``before``, ``word`` and how often they follow each other in the ``target`` and the ``background``.
+
+    ``docs`` has ``text`` and a boolean ``target``.
+    """
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table = np.zeros((2, size), np.int64)
         for frame in frames:
-            for model, texts in ((0, frame.loc[frame["target"], "text"]), (1, frame["text"])):
-                for start in range(0, len(texts), 500):
-                    words, _, cells, _ = word_pairs(texts.iloc[start : start + 500].tolist())
-                    at, n = np.unique(np.concatenate([words, cells + (1 << WORD_BITS)]), return_counts=True)
-                    table[model, at] += n
-        if table.any():
-            parts = np.array_split(table, SLICES, axis=1)
-            yield pd.DataFrame({"slice": range(SLICES), "counts": [p.tobytes() for p in parts]})
-
-    def add(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums: dict[int, np.ndarray] = {}
+            for at in range(0, len(frame), TEXTS):
+                part = frame.iloc[at : at + TEXTS]
+                before, words, text = word_pairs(part["text"].tolist())
+                if len(words):
+                    order, first = runs(before, words, np.zeros(len(words), np.int8))
+                    good = part["target"].to_numpy(np.int64)[text[order]]
+                    yield pd.DataFrame(
+                        {
+                            "before": before[order[first]], "word": words[order[first]],
+                            "target": np.add.reduceat(good, first), "background": np.diff(first, append=len(order)),
+                        }
+                    )
+
+    found = docs.mapInPandas(count, "before long, word long, target long, background long")
+    return found.groupBy("before", "word").agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
+
+
+def pair_losses(pairs: DataFrame) -> DataFrame:
+    """``pair`` (a hash of both words) and the bits that each model needs for its second word."""
+    models = ("target", "background")
+    words = store(pairs.groupBy("word").agg(*(F.sum(m).alias(f"{m}_word") for m in models)), "words")
+    vocabulary = words.count()
+    texts = F.col("before") == START
+    totals = pairs.agg(*(F.sum(m).alias(m) for m in models), *(F.sum(F.when(texts, F.col(m))).alias(f"{m}_texts") for m in models)).first()
+    if vocabulary <= BROADCAST_WORDS:
+        words = F.broadcast(words)
+    firsts = words.select(F.col("word").alias("before"), *(F.col(f"{m}_word").alias(f"{m}_first") for m in models))
+
+    def loss(model: str) -> Column:
+        total = totals[model] or 0
+        alone = (F.col(f"{model}_word") + PRIOR_COUNT) / F.lit(total + PRIOR_COUNT * max(vocabulary, 1))
+        first = F.when(texts, F.lit(totals[f"{model}_texts"] or 0)).otherwise(F.col(f"{model}_first"))
+        weight = F.when(first > 0, PAIR_WEIGHT).otherwise(0.0)
+        return -F.log2(weight * F.col(model) / F.greatest(first, F.lit(1)) + (1 - weight) * alone)
+
+    return pairs.join(words, "word").join(firsts, "before", "left").select(
+        F.xxhash64("before", "word").alias("pair"), *(loss(m).alias(f"{m}_loss") for m in models)
+    )
+
+
+def document_pairs(rows: DataFrame) -> DataFrame:
+    """``id_key``, ``text_key``, ``pair`` and its number ``n`` for the distinct pairs of every text."""
+
+    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for part, data in zip(frame["slice"], frame["counts"]):
-                values = np.frombuffer(data, np.int64)
-                sums[part] = sums[part] + values if part in sums else values
-        yield pd.DataFrame({"slice": list(sums), "counts": [v.tobytes() for v in sums.values()]})
-
-    kind = "slice int, counts binary"
-    total = np.zeros((2, size), np.int64)
-    parts = np.array_split(np.arange(size), SLICES)
-    for row in docs.mapInPandas(count, kind).repartition(SLICES, "slice").mapInPandas(add, kind).toLocalIterator():
-        total[:, parts[row[0]]] = np.frombuffer(row[1], np.int64).reshape(2, -1)
-    cut = 1 << WORD_BITS
-    return Counts(total[0, :cut], total[0, cut:]), Counts(total[1, :cut], total[1, cut:])
-
-
-def token_losses(counts: Counts, words: np.ndarray, before: np.ndarray, cells: np.ndarray, starts: int) -> np.ndarray:
-    """Bits that a model needs for each token; ``starts`` counts the texts it was trained on."""
-    total = counts.words.sum()
-    alone = (counts.words[words] + PRIOR_COUNT) / (total + PRIOR_COUNT * len(counts.words))
-    first = np.where(before == 0, starts, counts.words[before])
-    paired = np.minimum(counts.pairs[cells] / np.maximum(first, 1), 1.0)
-    weight = np.where(first > 0, PAIR_WEIGHT, 0.0)
-    return -np.log2(weight * paired + (1 - weight) * alone)
+            for at in range(0, len(frame), TEXTS):
+                part = frame.iloc[at : at + TEXTS]
+                before, words, text = word_pairs(part["text"].tolist())
+                if len(words):
+                    order, first = runs(before, words, text)
+                    some = order[first]
+                    yield pd.DataFrame(
+                        {
+                            "id_key": part["id_key"].to_numpy()[text[some]], "text_key": part["text_key"].to_numpy()[text[some]],
+                            "before": before[some], "word": words[some], "n": np.diff(first, append=len(order)),
+                        }
+                    )
+
+    kind = "id_key long, text_key long, before long, word long, n int"
+    return rows.select("id_key", "text_key", "text").mapInPandas(count, kind).select("id_key", "text_key", F.xxhash64("before", "word").alias("pair"), "n")
 
 
 def cross_entropy_difference(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
@@ -105,36 +136,25 @@ def cross_entropy_difference(docs: DataFrame, target_ids: DataFrame) -> DataFram
 
     ``target_ids`` has the ``doc_id`` of documents that make up the target;
     without any, the target model knows no word better than another.  A text
-    without tokens has NULL losses and score.  Repeated rows are counted and
-    scored each on their own; other columns are left out.
+    without tokens has NULL losses and score.  Repeated rows are all counted
+    and get one score; other columns are left out.
     """
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumns(
+        {"id_key": F.xxhash64("doc_id"), "text_key": F.xxhash64("text")}
+    )
     good = target_ids.select("doc_id", F.lit(True).alias("target")).distinct()
     marked = rows.join(good, "doc_id", "left").select("text", F.coalesce("target", F.lit(False)).alias("target"))
-    target, background = count_words(marked)
-    spoken = rows.where(F.trim("text") != "")
-    starts = spoken.join(good, "doc_id", "left").agg(F.count("target"), F.count(F.lit(1))).first()
-    shared = docs.sparkSession.sparkContext.broadcast((target, background))
-
-    @F.pandas_udf("n_tokens long, target_loss double, background_loss double")
-    def losses(texts: pd.Series) -> pd.DataFrame:
-        out = []
-        for at in range(0, len(texts), 500):
-            part = texts.iloc[at : at + 500].tolist()
-            words, before, cells, text = word_pairs(part)
-            n = np.bincount(text, minlength=len(part))
-            sums = [
-                np.bincount(text, token_losses(c, words, before, cells, s), len(part)) for c, s in zip(shared.value, starts)
-            ]
-            with np.errstate(invalid="ignore"):
-                out.append(pd.DataFrame({"n_tokens": n, "target_loss": sums[0] / n, "background_loss": sums[1] / n}))
-        return pd.concat(out, ignore_index=True)
-
-    known = lambda loss: F.when(F.col("l.n_tokens") > 0, F.col(f"l.{loss}")).alias(loss)
-    scored = rows.select("doc_id", losses("text").alias("l")).select(
-        "doc_id", "l.n_tokens", known("target_loss"), known("background_loss")
+    losses = pair_losses(store(count_pairs(marked), "word-pairs"))
+    mean = lambda loss: (F.sum(F.col("n") * F.col(loss)) / F.sum("n")).alias(loss)
+    # Repeated rows add up their tokens and losses alike, which leaves the mean as it is.
+    means = document_pairs(rows).join(losses, "pair").groupBy("id_key", "text_key").agg(
+        mean("target_loss"), mean("background_loss")
+    )
+    size = F.regexp_count("text", F.lit(r"\S+")).cast("long").alias("n_tokens")
+    return rows.select("doc_id", "id_key", "text_key", size).join(means, ["id_key", "text_key"], "left").select(
+        "doc_id", "n_tokens", "target_loss", "background_loss",
+        (F.col("target_loss") - F.col("background_loss")).alias("score"),
     )
-    return scored.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:

@@ -7,16 +7,16 @@ import pytest
 from starmart.llm import lm_scoring as lm
 
 
-def plain_losses(text, corpus):
+def plain_losses(text, corpus, vocabulary):
     """The same model with dictionaries of words and word pairs."""
     tokens = [["<s>", *t.lower().split()] for t in corpus if t and t.split()]
     words = Counter(w for t in tokens for w in t[1:])
     pairs = Counter(p for t in tokens for p in zip(t, t[1:]))
-    out, ids = [], 1 << lm.WORD_BITS
+    out = []
     doc = ["<s>", *text.lower().split()]
     for a, b in zip(doc, doc[1:]):
         first = len(tokens) if a == "<s>" else words[a]
-        alone = (words[b] + lm.PRIOR_COUNT) / (sum(words.values()) + lm.PRIOR_COUNT * ids)
+        alone = (words[b] + lm.PRIOR_COUNT) / (sum(words.values()) + lm.PRIOR_COUNT * vocabulary)
         weight = lm.PAIR_WEIGHT if first else 0
         out.append(-math.log2(weight * pairs[a, b] / max(first, 1) + (1 - weight) * alone))
     return sum(out) / len(out)
@@ -31,9 +31,10 @@ def test_equals_plain_models_and_prefers_the_target(spark):
     got = {r.doc_id: r for r in lm.cross_entropy_difference(docs.repartition(3), target).collect()}
     everything = [*texts, "good1"]
     chosen = [texts[i] for i in range(0, 60, 3)]
+    vocabulary = len({w for t in everything for w in (t or "").lower().split()})
     for i in [0, 1, 60, 61, 93]:
-        assert got[i].target_loss == pytest.approx(plain_losses(texts[i], chosen))
-        assert got[i].background_loss == pytest.approx(plain_losses(texts[i], everything))
+        assert got[i].target_loss == pytest.approx(plain_losses(texts[i], chosen, vocabulary))
+        assert got[i].background_loss == pytest.approx(plain_losses(texts[i], everything, vocabulary))
     assert max(got[i].score for i in range(60, 90, 3)) < min(got[i].score for i in range(61, 90, 3))
     assert [got[i].n_tokens for i in (90, 91, 92)] == [0, 0, 0] and got[91].score is None
 
@@ -43,3 +44,22 @@ def test_empty_table_and_no_target(spark):
     none = docs.select("doc_id").limit(0)
     assert lm.cross_entropy_difference(docs, none).first().score > 0
     assert lm.cross_entropy_difference(docs.limit(0), none).collect() == []
+
+
+@pytest.mark.parametrize("broadcast", [2_000_000, 0])
+def test_many_distinct_words_share_no_counts(spark, monkeypatch, broadcast):
+    """Every word and pair of the corpus occurs once, so all documents cost the same."""
+    monkeypatch.setattr(lm, "BROADCAST_WORDS", broadcast)
+    texts = [" ".join(f"w{i}x{j}" for j in range(1000)) for i in range(600)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [r.background_loss for r in lm.cross_entropy_difference(docs, docs.select("doc_id").limit(0)).collect()]
+    assert len(got) == 600 and max(got) - min(got) < 1e-9
+
+
+def test_repeated_rows_and_one_id_with_two_texts(spark):
+    rows = [(1, "a b c"), (1, "a b c"), (1, "d\te\n"), (None, "a b"), (None, "e d")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = lm.cross_entropy_difference(docs, docs.select("doc_id").limit(0)).collect()
+    texts = [t for _, t in rows]
+    want = sorted((str(i), len(t.split()), round(plain_losses(t, texts, 5), 9)) for i, t in rows)
+    assert sorted((str(r.doc_id), r.n_tokens, round(r.background_loss, 9)) for r in got) == want
