@@ -125,7 +125,8 @@ def nearest_by_inner_product(vectors: DataFrame, queries: Column, k: int = 20) -
     chosen = clean.where(F.pmod(F.xxhash64("vec_id"), F.lit(every)) == 0)
     sample = chosen.select("embedding").limit(2 * SAMPLE_ROWS).toPandas()
     leaves = 1 << max(0, int(np.ceil(np.log2(total / LEAF_ROWS))))
-    leaves = min(leaves, SAMPLE_ROWS // 16)
+    # The tree halves every leaf, so their number stays a power of two.
+    leaves = min(leaves, 1 << max(0, (SAMPLE_ROWS // 16).bit_length() - 1))
     points = np.stack(sample["embedding"].to_numpy()) if len(sample) else np.zeros((1, dimension))
     low, high = leaf_boxes(project(points), leaves)
 

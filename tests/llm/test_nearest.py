@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 from starmart.llm import nearest
 
 
-@pytest.mark.parametrize("leaf_rows", [4000, 150])
-def test_recall_against_brute_force(spark, monkeypatch, leaf_rows):
+@pytest.mark.parametrize("leaf_rows, sample_rows", [(4000, 20_000), (150, 20_000), (50, 400)])
+def test_recall_against_brute_force(spark, monkeypatch, leaf_rows, sample_rows):
     monkeypatch.setattr(nearest, "LEAF_ROWS", leaf_rows)
+    monkeypatch.setattr(nearest, "SAMPLE_ROWS", sample_rows)
     rng = np.random.default_rng(0)
     vectors = rng.standard_normal((1500, 24)) * rng.uniform(0.5, 2, (1500, 1))
     vectors[200:600] = vectors[200]
