@@ -31,6 +31,9 @@ CONFIDENCE = 0.97
 SAMPLE_ROWS = 20_000
 LEAF_ROWS = 4000
 
+# Queries that look through one part of a leaf in the same task, about.
+QUERY_ROWS = 50_000
+
 
 def chi_square_quantile(p: float, degrees: int) -> float:
     """The Wilson-Hilferty approximation."""
@@ -95,6 +98,12 @@ def best_rows(
     return out
 
 
+def grouped(visits: DataFrame, rows: DataFrame, blocks: int) -> tuple[DataFrame, DataFrame]:
+    """Both tables with a ``block``: queries are dealt over the blocks, and every block has all rows."""
+    block = F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(blocks)).cast("int")
+    return visits.withColumn("block", block), rows.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+
+
 def nearest_by_inner_product(vectors: DataFrame, queries: Column, k: int = 20) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` nearest rows found per query.
 
@@ -151,7 +160,9 @@ def nearest_by_inner_product(vectors: DataFrame, queries: Column, k: int = 20) -
         ),
         "projected-vectors",
     )
-    crowded = {r[0]: -(-r[1] // LEAF_ROWS) for r in placed.groupBy("leaf").count().collect()}
+    held = placed.groupBy("leaf").agg(F.count(F.lit(1)), F.count_if("asked")).collect()
+    crowded = {r[0]: -(-r[1] // LEAF_ROWS) for r in held}
+    blocks = max(1, -(-sum(r[2] for r in held) // QUERY_ROWS))
     parts = np.array([crowded.get(leaf, 0) for leaf in range(leaves)])
     counts = F.array(*(F.lit(int(n)) for n in parts))
     part = F.pmod(F.xxhash64("vec_id"), F.element_at(counts, F.col("leaf") + 1)).cast("int")
@@ -189,7 +200,9 @@ def nearest_by_inner_product(vectors: DataFrame, queries: Column, k: int = 20) -
 
         kind = "vec_id long, vector binary, place binary, floor double, radius double, leaf int, part int"
         visits = queries.mapInPandas(lambda frames: visit(frames, first), kind)
-        return visits.groupBy("leaf", "part").cogroup(rows.groupBy("leaf", "part")).applyInPandas(search, found)
+        mine, theirs = grouped(visits, rows.where("part = 0") if first else rows, blocks)
+        key = ["leaf", "part", "block"]
+        return mine.groupBy(key).cogroup(theirs.groupBy(key)).applyInPandas(search, found)
 
     unknown = float("-inf")
     home = look(asked.withColumns({"floor": F.lit(unknown), "radius": F.lit(float("inf"))}), first=True)

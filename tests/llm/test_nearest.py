@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from starmart.llm import nearest
 
 
-@pytest.mark.parametrize("leaf_rows, sample_rows", [(4000, 20_000), (150, 20_000), (50, 400)])
-def test_recall_against_brute_force(spark, monkeypatch, leaf_rows, sample_rows):
+@pytest.mark.parametrize("leaf_rows, sample_rows, query_rows", [(4000, 20_000, 50_000), (150, 20_000, 30), (50, 400, 50_000)])
+def test_recall_against_brute_force(spark, monkeypatch, leaf_rows, sample_rows, query_rows):
+    monkeypatch.setattr(nearest, "QUERY_ROWS", query_rows)
     monkeypatch.setattr(nearest, "LEAF_ROWS", leaf_rows)
     monkeypatch.setattr(nearest, "SAMPLE_ROWS", sample_rows)
     rng = np.random.default_rng(0)
@@ -36,3 +37,11 @@ def test_fewer_rows_than_neighbours(spark):
     got = nearest.nearest_by_inner_product(table, F.col("vec_id") == 0).orderBy("rank").collect()
     assert list(map(tuple, got)) == [(0, 1, 1, 0.5), (0, 2, 2, 0.5)]
     assert nearest.nearest_by_inner_product(table.limit(0), F.lit(True)).collect() == []
+
+
+def test_queries_of_one_leaf_are_dealt_over_blocks(spark):
+    visits, rows = (spark.range(n).select(F.col("id").alias("vec_id"), F.lit(0).alias("leaf")) for n in (1000, 30))
+    mine, theirs = nearest.grouped(visits, rows, 5)
+    sizes = [r[1] for r in mine.groupBy("block").count().collect()]
+    assert sum(sizes) == 1000 and len(sizes) == 5 and max(sizes) < 300
+    assert {tuple(r) for r in theirs.groupBy("block").agg(F.count_distinct("vec_id")).collect()} == {(b, 30) for b in range(5)}
