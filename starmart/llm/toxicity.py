@@ -2,10 +2,10 @@
 
 This is multiple-instance learning: a label says that a document is toxic,
 not which of its sentences is.  Each sentence gets a probability from a
-logistic model over its words and word beginnings; a document is toxic when
-at least one sentence is (noisy-or), so its score is ``1 - prod(1 - p)``.
-Gradients of the document's likelihood flow back to the sentences, and the
-trained model can point at the offending ones.
+logistic model over its words and word beginnings; a document is as toxic as
+its worst sentence, so its score does not grow with its length.  Gradients of
+the document's likelihood flow back to that sentence, and the trained model can
+point at the offending ones.
 
 Training reads a bounded sample of labelled documents.  Word statistics are
 counted by Spark, only words that tell the labels apart are kept, and the fit
@@ -97,27 +97,27 @@ def telling_features(training: DataFrame) -> dict[str, float]:
     }
 
 
-def fit_noisy_or(
+def fit_worst_sentence(
     sentence: np.ndarray, feature: np.ndarray, document: np.ndarray, labels: np.ndarray,
     prior: np.ndarray, steps: int = 300, penalty: float = 1e-4,
 ) -> tuple[float, np.ndarray]:
     """Bias and feature weights that maximise the likelihood of document labels, by Adam.
 
     Sentence ``sentence[i]`` holds ``feature[i]``; ``document`` has the
-    document of each sentence and ``labels`` the label of each document.
+    document of each sentence, ascending, and ``labels`` the label of each document.
     Weights start at ``prior`` and are held near it: within one toxic
     document a frequent insult would otherwise explain the rarer ones away.
     """
     theta = np.append(prior, -6.0)
     mean, square = np.zeros_like(theta), np.zeros_like(theta)
-    n = len(labels)
+    first = np.flatnonzero(np.diff(document, prepend=-1))
+    labels, sizes = labels[document[first]], np.diff(first, append=len(document))
     for step in range(1, steps + 1):
         z = theta[-1] + np.bincount(sentence, theta[feature], len(document))
-        p = 1 / (1 + np.exp(-np.clip(z, -30, 30)))
-        none = np.exp(np.bincount(document, np.log1p(-np.minimum(p, 1 - 1e-12)), n))
-        # Loss per sentence: clean documents push every sentence down, toxic ones the likeliest up.
-        pull = np.where(labels == 1, -none / np.maximum(1 - none, 1e-9), 1.0) / n
-        slope = pull[document] * p
+        worst = np.flatnonzero(z == np.repeat(np.maximum.reduceat(z, first), sizes))
+        worst = worst[np.diff(document[worst], prepend=-1) > 0]
+        slope = np.zeros(len(z))
+        slope[worst] = (1 / (1 + np.exp(-np.clip(z[worst], -30, 30))) - labels) / len(labels)
         by_feature = np.bincount(feature, slope[sentence], len(prior))
         gradient = np.append(by_feature + penalty * (theta[:-1] - prior), slope.sum())
         mean = 0.9 * mean + 0.1 * gradient
@@ -162,7 +162,7 @@ def train(labelled: DataFrame, max_documents: int = MAX_TRAINING_DOCUMENTS) -> S
             sentence += [at + s] * len(found)
             feature += list(found)
         at += n
-    bias, weights = fit_noisy_or(
+    bias, weights = fit_worst_sentence(
         *(np.array(x, np.int64) for x in (sentence, feature, document)),
         bags["toxic"].to_numpy(),
         np.array(list(prior.values())),
@@ -180,15 +180,10 @@ def judge(text: str, model: SentenceModel) -> tuple[float, list[str]]:
     parts = sentences(text)
     quiet = sentence_probability(set(), model)
     if not features(text) & model.weights.keys():
-        return 1 - (1 - quiet) ** len(parts), []
-    clean, offending = 1.0, []
-    for part in parts:
-        found = features(part) & model.weights.keys()
-        p = sentence_probability(found, model) if found else quiet
-        clean *= 1 - p
-        if p > 0.5:
-            offending.append(part)
-    return 1 - clean, offending
+        return quiet if parts else 0.0, []
+    found = [features(part) & model.weights.keys() for part in parts]
+    likely = [sentence_probability(f, model) if f else quiet for f in found]
+    return max(likely, default=0.0), [part for part, p in zip(parts, likely) if p > 0.5]
 
 
 def score_documents(docs: DataFrame, model: SentenceModel | None) -> DataFrame:

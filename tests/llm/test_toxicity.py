@@ -46,6 +46,15 @@ def test_odd_rows_and_missing_labels(spark):
     assert toxicity.score_documents(docs.limit(0), model).collect() == []
 
 
+def test_length_alone_makes_no_text_toxic():
+    model = toxicity.SentenceModel(-6.0, {"vexol": 9.0, "boat": 0.5, "rain": -2.0})
+    long = " ".join(CLEAN * 5000)
+    assert toxicity.judge(long, model) == (toxicity.judge(CLEAN[0], model)[0], [])
+    assert toxicity.judge("Cats sleep. " * 20_000, model)[0] < 0.01
+    score, offending = toxicity.judge(f"{long} {RUDE[0]}", model)
+    assert score > 0.9 and offending == [RUDE[0]]
+
+
 @pytest.mark.parametrize("scale", ["sf0.1"])
 def test_held_out_accuracy(spark, scale):
     root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
