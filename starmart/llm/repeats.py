@@ -224,23 +224,23 @@ def first_documents(parts: list[bytes], documents: np.ndarray) -> np.ndarray:
     return np.array([seen.setdefault(p, d) for p, d in zip(parts, documents.tolist())], np.int64)
 
 
-def pack(texts: list[bytes], documents: np.ndarray, starts: np.ndarray) -> bytes:
-    """Segments with their document ids and positions, compressed; small differences compress best."""
-    columns = [np.diff(documents, prepend=0), starts, np.array([len(t) for t in texts])]
+def pack(texts: list[bytes], documents: np.ndarray, twins: np.ndarray, starts: np.ndarray) -> bytes:
+    """Segments with their document ids, twins and positions, compressed; small differences compress best."""
+    columns = [np.diff(documents, prepend=0), twins, starts, np.array([len(t) for t in texts])]
     planes = b"".join(c.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes() for c in columns)
     return zstandard.ZstdCompressor(level=3).compress(struct.pack("<q", len(texts)) + planes + b"".join(texts))
 
 
-def unpack(payload: bytes) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
-    """Segment bytes, document ids, positions and lengths from :func:`pack`."""
+def unpack(payload: bytes) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Segment bytes, document ids, twins, positions and lengths from :func:`pack`."""
     raw = zstandard.ZstdDecompressor().decompress(payload)
     n = struct.unpack_from("<q", raw)[0]
-    planes = np.frombuffer(raw, np.uint8, 24 * n, 8).reshape(3, 8, n)
-    documents, starts, sizes = (np.ascontiguousarray(p.T).view("<i8").ravel() for p in planes)
-    return raw[8 + 24 * n :], np.cumsum(documents), starts, sizes
+    planes = np.frombuffer(raw, np.uint8, 32 * n, 8).reshape(4, 8, n)
+    documents, twins, starts, sizes = (np.ascontiguousarray(p.T).view("<i8").ravel() for p in planes)
+    return raw[8 + 32 * n :], np.cumsum(documents), twins, starts, sizes
 
 
-RANGES = "bucket int, payload binary, id long, start long, end long"
+RANGES = "bucket int, payload binary, id long, twin long, start long, end long"
 
 
 def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -258,16 +258,16 @@ def deal_segments(frames: Iterator[pd.DataFrame], buckets: int, length: int) ->
         keep = [i for i, t in enumerate(texts) if len(t) >= length]
         if not keep:
             continue
-        texts, ids = [texts[i] for i in keep], batch["id"].to_numpy()[keep]
+        texts, ids, twins = [texts[i] for i in keep], batch["id"].to_numpy()[keep], batch["twin"].to_numpy()[keep]
         joined, owner, start, end, bucket = segments(texts, length)
         offset = (np.cumsum([len(t) for t in texts]) - [len(t) for t in texts])[owner]
-        documents = ids[owner]
+        documents, twins = ids[owner], twins[owner]
         parts = [joined[a:b] for a, b in zip(start.tolist(), end.tolist())]
         known = first_documents(parts, documents) < documents
         yield pd.DataFrame(
             {
                 "bucket": -1 - (documents[known] % buckets), "payload": None, "id": documents[known],
-                "start": (start - offset)[known], "end": (end - offset)[known],
+                "twin": twins[known], "start": (start - offset)[known], "end": (end - offset)[known],
             }
         )
         left = np.flatnonzero(~known)
@@ -276,11 +276,11 @@ def deal_segments(frames: Iterator[pd.DataFrame], buckets: int, length: int) ->
         target = np.sort(target)
         cuts = np.flatnonzero(np.append(True, target[1:] != target[:-1]))
         rows = [
-            (int(target[a]), pack([parts[i] for i in left[a:b]], documents[left[a:b]], (start - offset)[left[a:b]]))
-            for a, b in zip(cuts, np.append(cuts[1:], len(left)))
+            (int(target[a]), pack([parts[i] for i in some], documents[some], twins[some], (start - offset)[some]))
+            for a, some in zip(cuts, np.split(left, cuts[1:]))
         ]
         out = pd.DataFrame(rows, columns=["bucket", "payload"])
-        yield out.assign(id=0, start=0, end=0)
+        yield out.assign(id=0, twin=0, start=0, end=0)
 
 
 def sort_buckets(frames: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
@@ -289,30 +289,38 @@ def sort_buckets(frames: Iterator[pd.DataFrame], length: int) -> Iterator[pd.Dat
     current = None
 
     def settle() -> Iterator[pd.DataFrame]:
-        texts, documents, starts, sizes = zip(*map(unpack, held))
+        texts, *columns = zip(*map(unpack, held))
         held.clear()
-        documents, starts, sizes = np.concatenate(documents), np.concatenate(starts), np.concatenate(sizes)
+        documents, twins, starts, sizes = map(np.concatenate, columns)
         text, ends, order = b"".join(texts), np.cumsum(sizes), np.argsort(documents, kind="stable")
         del texts
         block = blocks(text, ends - sizes, length)[order]
         begins, ends = (ends - sizes)[order], ends[order]
-        documents, starts = documents[order], starts[order]
+        documents, twins, starts = documents[order], twins[order], starts[order]
         for number in range(BLOCKS):
             mine = np.flatnonzero(block == number)
             parts = [text[a:b] for a, b in zip(begins[mine].tolist(), ends[mine].tolist())]
             known = first_documents(parts, documents[mine]) < documents[mine]
             whole, mine = mine[known], mine[~known]
             yield pd.DataFrame(
-                {"id": documents[whole], "start": starts[whole], "end": (starts + ends - begins)[whole]}
+                {
+                    "id": documents[whole], "twin": twins[whole],
+                    "start": starts[whole], "end": (starts + ends - begins)[whole],
+                }
             )
             if len(mine):
                 joined = b"".join(p for p, k in zip(parts, known.tolist()) if not k)
                 segment, a, b = repeated_ranges(joined, (ends - begins)[mine], documents[mine], length)
                 segment = mine[segment]
-                yield pd.DataFrame({"id": documents[segment], "start": starts[segment] + a, "end": starts[segment] + b})
+                yield pd.DataFrame(
+                    {
+                        "id": documents[segment], "twin": twins[segment],
+                        "start": starts[segment] + a, "end": starts[segment] + b,
+                    }
+                )
 
     for frame in frames:
-        yield frame.loc[frame["bucket"] < 0, ["id", "start", "end"]]
+        yield frame.loc[frame["bucket"] < 0, ["id", "twin", "start", "end"]]
         for bucket, payload in zip(frame["bucket"], frame["payload"]):
             if bucket < 0:
                 continue
@@ -324,17 +332,34 @@ def sort_buckets(frames: Iterator[pd.DataFrame], length: int) -> Iterator[pd.Dat
         yield from settle()
 
 
+def with_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``__id``, which orders documents, and ``__twin``, which tells texts with one id apart.
+
+    A twin is the hash of the text where ids are missing or have several
+    texts, otherwise 0, which takes no space in segments.
+    """
+    text = F.xxhash64(F.coalesce("text", F.lit("")))
+    ids = docs.where("doc_id is not null").groupBy("doc_id").agg(F.min(text).alias("a"), F.max(text).alias("b"))
+    twin = F.lit(0).cast("long") if ids.where("a != b").isEmpty() else text
+    return docs.withColumns(
+        {
+            "__id": F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)),
+            "__twin": F.when(F.col("doc_id").isNull(), text).otherwise(twin),
+        }
+    )
+
+
 def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """``id`` and ``ranges`` (byte positions) of what each document repeats from earlier ones.
+    """``id``, ``twin`` and ``ranges`` (byte positions) of what each text repeats from earlier documents.
 
-    Documents that repeat nothing have no row.  A NULL id counts as the
-    largest, and rows that share an id as one document.  ``length`` is at
-    least 16.
+    ``docs`` comes from :func:`with_keys`.  Texts that repeat nothing have no
+    row.  A NULL id counts as the largest, and rows that share an id take
+    nothing from each other.  ``length`` is at least 16.
     """
     if length < 2 * PERIOD:
         raise ValueError(f"length must be at least {2 * PERIOD}, not {length}")
     rows = docs.select(
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), F.coalesce("text", F.lit("")).alias("text")
+        F.col("__id").alias("id"), F.col("__twin").alias("twin"), F.coalesce("text", F.lit("")).alias("text")
     )
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + total // BUCKET_BYTES
@@ -342,9 +367,9 @@ def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     found = (
         dealt.repartition(int(buckets), "bucket")
         .sortWithinPartitions("bucket")
-        .mapInPandas(lambda frames: sort_buckets(frames, length), "id long, start long, end long")
+        .mapInPandas(lambda frames: sort_buckets(frames, length), "id long, twin long, start long, end long")
     )
-    return found.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
+    return found.groupBy("id", "twin").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
 
 
 def cut(data: bytes, ranges: list[tuple[int, int]]) -> tuple[bytes, int]:
@@ -364,8 +389,11 @@ def cut(data: bytes, ranges: list[tuple[int, int]]) -> tuple[bytes, int]:
 
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``docs`` with a struct ``__cut`` of ``kept`` (bytes of the text left) and ``runs`` removed."""
-    ranges = find_repeats(docs, length)
-    joined = docs.join(ranges, F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)) == ranges["id"], "left")
+    keyed = with_keys(docs)
+    ranges = find_repeats(keyed, length).select(
+        F.col("id").alias("__id"), F.col("twin").alias("__twin"), F.col("ranges").alias("__ranges")
+    )
+    joined = keyed.join(ranges, ["__id", "__twin"], "left")
 
     @F.pandas_udf("kept binary, runs long")
     def cut_texts(texts: pd.Series, removed: pd.Series) -> pd.DataFrame:
@@ -375,8 +403,8 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         ]
         return pd.DataFrame(rows, columns=["kept", "runs"])
 
-    cut_column = cut_texts(F.coalesce(docs["text"], F.lit("")), ranges["ranges"])
-    return joined.select(*(docs[c] for c in docs.columns), cut_column.alias("__cut"))
+    cut_column = cut_texts(F.coalesce("text", F.lit("")), F.col("__ranges"))
+    return joined.select(*docs.columns, cut_column.alias("__cut"))
 
 
 def repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:

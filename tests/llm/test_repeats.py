@@ -59,6 +59,15 @@ def test_repeated_rows_null_ids_and_empty_table(spark):
     assert repeats.repeated_passages(docs.limit(0)).collect() == []
 
 
+@pytest.mark.parametrize("ids", [(None, None), (7, 7)])
+def test_texts_with_one_id_or_none_are_cut_each_on_their_own(spark, ids):
+    long = "some words that two documents have in common " * 3
+    other = "".join(np.random.default_rng(3).choice(list("abcdefgh"), 400))
+    docs = spark.createDataFrame([(4, long), (ids[0], long), (ids[1], other)], "doc_id long, text string")
+    got = sorted((r.n_bytes, r.n_removed) for r in repeats.repeated_passages(docs).collect())
+    assert got == [(len(long), 0), (len(long), len(long)), (400, 0)]
+
+
 @pytest.mark.parametrize("length", [16, 23, 50, 100])
 def test_cover_ranks_settle_long_ties(length):
     """Two letters only, so that nearly all suffixes tie for long."""
