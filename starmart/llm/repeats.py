@@ -5,7 +5,8 @@ smaller id is removed, overlaps included.  To find them, all suffixes of all
 documents are sorted as far as ``length`` bytes, block by block.  A suffix
 belongs to the bucket of the smallest hashed ``SEED``-byte string in its first
 ``length`` bytes, so equal beginnings share a bucket, and so do most neighbours
-in a text: they travel together as one segment of it.  One bucket is sorted at
+in a text: they travel together as one segment of it.  Common strings come last
+in that choice, so none of them fills a bucket.  One bucket is sorted at
 a time, in blocks: by the first and last 8 bytes, then, where these tie, by ranks computed
 before for a difference cover of the bucket's positions.  Any two suffixes have
 a common small shift into the cover, so one comparison of ranks settles a tie of
@@ -32,6 +33,11 @@ LENGTH = 50
 # Bytes hashed to choose a suffix's bucket: one 64-bit word.
 SEED = 8
 
+# An 8-byte string that occurs more often than this is common: it chooses a bucket only where
+# no rarer one can.  Occurrences are counted in one document of so many.
+COMMON = 1 << 18
+COUNTED = 64
+
 # Bytes of text handled at once by a task, and per bucket.
 BATCH_BYTES = 3 << 20
 BUCKET_BYTES = 8 << 20
@@ -64,6 +70,22 @@ def seed_hashes(data: bytes) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(32))
 
 
+def demoted(hashes: np.ndarray, common: np.ndarray | None) -> np.ndarray:
+    """``hashes`` without their top bit, which is set for those marked in the table ``common`` alone."""
+    if common is None:
+        return hashes >> np.uint64(1)
+    return (hashes >> np.uint64(1)) | (common[hashes & np.uint64(len(common) - 1)].astype(np.uint64) << np.uint64(63))
+
+
+def spread(least: np.ndarray, words: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+    """Bucket hashes of the suffixes at ``at``: ``least``, or their first and last 8 bytes if all seeds are common."""
+    crowded = np.flatnonzero(least >> np.uint64(63))
+    if len(crowded):
+        ends = (words[at[crowded]] * MIX) ^ words[at[crowded] + length - 8]
+        least[crowded] = (ends * MIX) >> np.uint64(1)
+    return least
+
+
 def sliding_min(values: np.ndarray, span: int) -> np.ndarray:
     """The smallest of every ``span`` neighbouring values."""
     n, width = len(values) - span + 1, 1
@@ -73,7 +95,9 @@ def sliding_min(values: np.ndarray, span: int) -> np.ndarray:
     return np.minimum(values[:n], values[span - width : span - width + n])
 
 
-def segments(texts: list[bytes], length: int) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def segments(
+    texts: list[bytes], length: int, common: np.ndarray | None = None
+) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The joined texts, and text number, start, end and bucket hash of each segment.
 
     A segment holds the first ``length`` bytes of one or more neighbouring
@@ -82,11 +106,11 @@ def segments(texts: list[bytes], length: int) -> tuple[bytes, np.ndarray, np.nda
     joined = b"".join(texts)
     sizes = np.array([len(t) for t in texts], np.int64)
     starts = np.cumsum(sizes) - sizes
-    least = sliding_min(seed_hashes(joined), length - SEED + 1)
+    least = sliding_min(demoted(seed_hashes(joined), common), length - SEED + 1)
     counts = np.maximum(sizes - length + 1, 0)
     owner = np.repeat(np.arange(len(texts)), counts)
     at = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts) + starts[owner]
-    bucket = least[at]
+    bucket = spread(least[at], byte_words(joined, "<u8"), at, length)
     first = np.flatnonzero(np.append(True, (bucket[1:] != bucket[:-1]) | (owner[1:] != owner[:-1])))
     last = np.append(first[1:], len(at)) - 1
     return joined, owner[first], at[first], at[last] + length, bucket[first]
@@ -173,10 +197,11 @@ def earliest_documents(ends: np.ndarray, ranks: np.ndarray, at: np.ndarray, docu
     return earliest
 
 
-def blocks(data: bytes, starts: np.ndarray, length: int) -> np.ndarray:
-    """The block of each segment of ``data``, by the seed that chose its bucket."""
+def blocks(data: bytes, starts: np.ndarray, length: int, common: np.ndarray | None = None) -> np.ndarray:
+    """The block of each segment of ``data``, by what chose its bucket."""
     spans = np.column_stack([starts, starts + length - SEED + 1]).ravel()
-    least = np.minimum.reduceat(seed_hashes(data + bytes(SEED)), spans)[::2]
+    least = np.minimum.reduceat(demoted(seed_hashes(data + bytes(SEED)), common), spans)[::2]
+    least = spread(least, byte_words(data, "<u8"), starts, length)
     return ((least * MIX) >> np.uint64(32)) % np.uint64(BLOCKS)
 
 
@@ -251,7 +276,32 @@ def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield part.sort_values("id", kind="stable")
 
 
-def deal_segments(frames: Iterator[pd.DataFrame], buckets: int, length: int) -> Iterator[pd.DataFrame]:
+def common_seeds(rows: DataFrame) -> np.ndarray | None:
+    """A table that marks, by their lowest bits, the hashes of common 8-byte strings in ``text``; None without any.
+
+    Rarer strings with the same lowest bits are marked too, which does no harm.
+    """
+
+    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches(frames):
+            joined = b"".join(t.encode("utf-8", "replace") for t in batch["text"])
+            if len(joined) >= SEED:
+                seeds, n = np.unique(seed_hashes(joined), return_counts=True)
+                yield pd.DataFrame({"seed": seeds.view(np.int64), "n": n})
+
+    some = rows.where(F.pmod(F.xxhash64("id", "twin"), F.lit(COUNTED)) == 0)
+    counts = some.mapInPandas(count, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n"))
+    found = counts.where(F.col("n") * COUNTED > COMMON).select("seed").toPandas()["seed"].to_numpy(np.int64)
+    if not len(found):
+        return None
+    table = np.zeros(1 << (64 * len(found)).bit_length(), bool)
+    table[found.view(np.uint64) & np.uint64(len(table) - 1)] = True
+    return table
+
+
+def deal_segments(
+    frames: Iterator[pd.DataFrame], buckets: int, length: int, common: np.ndarray | None
+) -> Iterator[pd.DataFrame]:
     """Packed segments for every bucket, and ranges already known to repeat an earlier document."""
     for batch in batches(frames):
         texts = [t.encode("utf-8", "replace") for t in batch["text"]]
@@ -259,15 +309,18 @@ def deal_segments(frames: Iterator[pd.DataFrame], buckets: int, length: int) ->
         if not keep:
             continue
         texts, ids, twins = [texts[i] for i in keep], batch["id"].to_numpy()[keep], batch["twin"].to_numpy()[keep]
-        joined, owner, start, end, bucket = segments(texts, length)
+        joined, owner, start, end, bucket = segments(texts, length, common)
         offset = (np.cumsum([len(t) for t in texts]) - [len(t) for t in texts])[owner]
         documents, twins = ids[owner], twins[owner]
         parts = [joined[a:b] for a, b in zip(start.tolist(), end.tolist())]
         known = first_documents(parts, documents) < documents
+        # Neighbouring segments overlap, so those known in a row are one range.
+        joins = known[1:] & known[:-1] & (owner[1:] == owner[:-1])
+        opens, closes = known & ~np.append(False, joins), known & ~np.append(joins, False)
         yield pd.DataFrame(
             {
-                "bucket": -1 - (documents[known] % buckets), "payload": None, "id": documents[known],
-                "twin": twins[known], "start": (start - offset)[known], "end": (end - offset)[known],
+                "bucket": -1 - (documents[opens] % buckets), "payload": None, "id": documents[opens],
+                "twin": twins[opens], "start": (start - offset)[opens], "end": (end - offset)[closes],
             }
         )
         left = np.flatnonzero(~known)
@@ -283,7 +336,9 @@ def deal_segments(frames: Iterator[pd.DataFrame], buckets: int, length: int) ->
         yield out.assign(id=0, twin=0, start=0, end=0)
 
 
-def sort_buckets(frames: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
+def sort_buckets(
+    frames: Iterator[pd.DataFrame], length: int, common: np.ndarray | None
+) -> Iterator[pd.DataFrame]:
     """Ranges that repeat an earlier document, from rows sorted by bucket; one bucket in memory at a time."""
     held: list[bytes] = []
     current = None
@@ -294,7 +349,7 @@ def sort_buckets(frames: Iterator[pd.DataFrame], length: int) -> Iterator[pd.Dat
         documents, twins, starts, sizes = map(np.concatenate, columns)
         text, ends, order = b"".join(texts), np.cumsum(sizes), np.argsort(documents, kind="stable")
         del texts
-        block = blocks(text, ends - sizes, length)[order]
+        block = blocks(text, ends - sizes, length, common)[order]
         begins, ends = (ends - sizes)[order], ends[order]
         documents, twins, starts = documents[order], twins[order], starts[order]
         for number in range(BLOCKS):
@@ -363,11 +418,13 @@ def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     )
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + total // BUCKET_BYTES
-    dealt = rows.mapInPandas(lambda frames: deal_segments(frames, buckets, length), RANGES)
+    # Fewer bytes than this hold no common string.
+    common = common_seeds(rows) if total > COMMON else None
+    dealt = rows.mapInPandas(lambda frames: deal_segments(frames, buckets, length, common), RANGES)
     found = (
         dealt.repartition(int(buckets), "bucket")
         .sortWithinPartitions("bucket")
-        .mapInPandas(lambda frames: sort_buckets(frames, length), "id long, twin long, start long, end long")
+        .mapInPandas(lambda frames: sort_buckets(frames, length, common), "id long, twin long, start long, end long")
     )
     return found.groupBy("id", "twin").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
 

@@ -37,8 +37,10 @@ def corpus():
     return rows + [(300, rows[20][1]), (301, rows[20][1]), (302, passages[4])]
 
 
-@pytest.mark.parametrize("small", [False, True])
-def test_equals_brute_force(spark, monkeypatch, small):
+@pytest.mark.parametrize("small, common", [(False, 1 << 18), (True, 1 << 18), (True, 60)])
+def test_equals_brute_force(spark, monkeypatch, small, common):
+    monkeypatch.setattr(repeats, "COMMON", common)
+    monkeypatch.setattr(repeats, "COUNTED", 1)
     if small:
         monkeypatch.setattr(repeats, "BUCKET_BYTES", 5000)
     rows = corpus()
@@ -96,3 +98,20 @@ def test_any_two_classes_of_positions_have_a_common_shift():
         for b in range(repeats.PERIOD):
             shift = repeats.common_shift(a, b)
             assert (a + shift) % repeats.PERIOD in repeats.COVER and (b + shift) % repeats.PERIOD in repeats.COVER
+
+
+def test_a_common_string_fills_no_bucket(spark):
+    """Every text has the string with the smallest hash, amid letters of its own."""
+    rng = np.random.default_rng(4)
+    words = ["".join(rng.choice(list("abcdefgh"), 8)) for _ in range(3000)]
+    least = min(words, key=lambda w: repeats.seed_hashes(w.encode())[0])
+    texts = ["".join(rng.choice(list("ijklmnop"), 45)) + least + "".join(rng.choice(list("ijklmnop"), 45)) for _ in range(500)]
+    seeds, n = np.unique(repeats.seed_hashes("".join(texts).encode()), return_counts=True)
+    common = np.zeros(1 << 16, bool)
+    common[seeds[n > 20] & np.uint64(len(common) - 1)] = True
+
+    def largest(table):
+        _, _, start, end, bucket = repeats.segments([t.encode() for t in texts], 50, table)
+        return np.bincount(np.unique(bucket, return_inverse=True)[1], end - start - 49).max()
+
+    assert largest(None) > 10_000 and largest(common) <= 20 * 43
