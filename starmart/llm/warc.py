@@ -129,7 +129,11 @@ def write_archives(pages: DataFrame, path: str, date: str = "2017-01-01T00:00:00
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """The records in ``path``: ids, url, payload, its full length and digest, and what a revisit refers to."""
+    """The records in ``path``: ids, url, payload, its full length and digest, and what a revisit refers to.
+
+    Length and digest are those of the payload read; a revisit takes them from
+    the response it refers to, and has none if no such response holds its digest.
+    """
     lines = spark.read.option("lineSep", SEPARATOR.decode()).text(path).select(F.col("value").cast("binary").alias("frame"))
     marked = F.substring("frame", 1, 4) == F.lit(DICTIONARY_MARK)
     # Archives written together embed one dictionary.
@@ -147,16 +151,29 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                 rows.append(
                     (
                         number("WARC-Record-ID"), fields.get("WARC-Target-URI"), payload,
-                        int(fields["X-Payload-Length"]), fields["WARC-Payload-Digest"].removeprefix("sha256:"),
+                        fields["WARC-Payload-Digest"].removeprefix("sha256:"),
                         fields["WARC-Type"], number("WARC-Refers-To"),
                     )
                 )
             yield pd.DataFrame(rows, columns=names)
 
-    names = ["page_id", "url", "payload", "payload_bytes", "payload_digest", "record_type", "refers_to"]
-    kinds = ["string", "string", "binary", "long", "string", "string", "string"]
+    names = ["page_id", "url", "payload", "noted_digest", "record_type", "refers_to"]
+    kinds = ["string", "string", "binary", "string", "string", "string"]
     records = lines.where(~marked).mapInPandas(run, ", ".join(map(" ".join, zip(names, kinds))))
-    return records.withColumns({c: F.col(c).cast("long") for c in ("page_id", "refers_to")})
+    records = records.withColumns({c: F.col(c).cast("long") for c in ("page_id", "refers_to")})
+    size, digest = F.octet_length("payload").cast("long"), F.sha2("payload", 256)
+    revisit = F.col("record_type") == "revisit"
+    responses = records.where(~revisit & F.col("page_id").isNotNull()).select(
+        F.col("page_id").alias("refers_to"), digest.alias("noted_digest"), size.alias("payload_bytes")
+    )
+    # Repeated pages are archived each on their own.
+    found = records.where(revisit).join(responses.distinct(), ["refers_to", "noted_digest"], "left")
+    columns = ["page_id", "url", "payload", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    checked = F.when(F.col("payload_bytes").isNotNull(), F.col("noted_digest"))
+    return (
+        records.where(~revisit).withColumns({"payload_bytes": size, "payload_digest": digest}).select(columns)
+        .union(found.withColumn("payload_digest", checked).select(columns))
+    )
 
 
 def archive_pages(spark: SparkSession, root: str) -> DataFrame:

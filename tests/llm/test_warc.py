@@ -2,6 +2,7 @@ import glob
 import hashlib
 
 import zstandard
+from pyspark.sql import functions as F
 
 from starmart.llm import warc
 
@@ -37,6 +38,17 @@ def test_archives_read_back_exactly(spark, tmp_path):
             assert stream.read().startswith(b"WARC/1.1\r\n")
 
 
+def test_digests_are_those_of_the_payload_read(spark, tmp_path, monkeypatch):
+    """The payload is damaged on purpose after its digest was noted."""
+    html = "some page " * 20
+    pages = spark.createDataFrame([(1, "u", html), (2, "u", html)], "page_id long, url string, html string")
+    rows = warc.archive_rows(pages).withColumn("payload", F.encode(F.lit("damaged"), "utf-8"))
+    monkeypatch.setattr(warc, "archive_rows", lambda _: rows)
+    warc.write_archives(pages, str(tmp_path / "damaged"))
+    got = {r.page_id: (r.payload_bytes, r.payload_digest) for r in warc.read_archives(spark, str(tmp_path / "damaged")).collect()}
+    assert got == {1: (7, hashlib.sha256(b"damaged").hexdigest()), 2: (None, None)}
+
+
 def test_no_pages(spark, tmp_path):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     warc.write_archives(pages, str(tmp_path / "none"))
