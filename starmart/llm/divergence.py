@@ -51,16 +51,14 @@ TABLE_CELLS = 4_000_000
 CHUNK = 512
 
 
-def term_counts(text: bytes) -> Counter[bytes]:
-    """How often each term occurs in a text, with A-Z lower-cased."""
-    found: Counter[bytes] = Counter()
+def terms_of(text: bytes) -> Iterator[list[bytes]]:
+    """The terms of a text in order, with A-Z lower-cased, some at a time."""
     text, start = text.lower(), 0
     while start < len(text):
         gap = GAP.search(text, start + PIECE_BYTES)
         stop = gap.start() if gap else len(text)
-        found.update(TERM.findall(text, start, stop))
+        yield TERM.findall(text, start, stop)
         start = stop
-    return found
 
 
 def count_terms(docs: DataFrame) -> DataFrame:
@@ -79,9 +77,11 @@ def count_terms(docs: DataFrame) -> DataFrame:
             for lang, source, text in zip(frame["lang"], frame["source"], frame["text"]):
                 n, docs = held.setdefault((lang, source), (Counter(), Counter()))
                 size -= len(n)
-                found = term_counts(text)
-                n.update(found)
-                docs.update(found.keys())
+                distinct: set[bytes] = set()
+                for terms in terms_of(text):
+                    n.update(terms)
+                    distinct.update(terms)
+                docs.update(distinct)
                 size += len(n)
                 if size > HELD_TERMS:
                     yield from hand_on()
@@ -188,7 +188,7 @@ def source_divergence(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, k: in
     """
     empty = F.lit("")
     rows = docs.select(*(F.coalesce(F.col(c).cast("string"), empty).alias(c) for c in ("lang", "source", "text")))
-    term = Window.partitionBy("lang", "term")
+    term = Window.partitionBy("term", "lang")  # Sorting by the term first is much faster.
     counted = count_terms(rows).withColumns(
         {
             "documents": F.sum("docs").over(term),

@@ -73,7 +73,7 @@ def test_terms_of_long_texts_stay_whole(monkeypatch):
     monkeypatch.setattr(divergence, "PIECE_BYTES", 5)
     text = "Aber überall, wo ABER steht; aber-aber x" * 3
     want = Counter(re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", text.replace("A", "a").replace("BER", "ber")))
-    assert divergence.term_counts(text.encode()) == Counter({w.encode(): n for w, n in want.items()})
+    assert Counter(t.decode() for some in divergence.terms_of(text.encode()) for t in some) == want
 
 
 def test_shares_of_huge_counts_are_exact(spark):
