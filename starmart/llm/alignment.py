@@ -14,19 +14,20 @@ brought back to every link.
 
 from __future__ import annotations
 
+import gc
 import os
 import re
 from collections.abc import Callable, Iterator
-from itertools import accumulate
+from itertools import chain
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
-from starmart.llm.bpe import read_vocabulary
+from starmart.llm.bpe import PIECE, read_vocabulary
 from starmart.session import store
 
 # Characters of text that are encoded at once.  Longer texts are cut before a word, where no token of either
@@ -73,42 +74,48 @@ class Aligner:
     """Encodes texts with both tokenizers and groups their tokens; one per task."""
 
     def __init__(self, tokenizer_file: str, piece_file: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks side by side.
-        self.first = Tokenizer.from_file(tokenizer_file)
-        self.first.encode_special_tokens = True
-        self.first.no_truncation()
-        self.first.no_padding()
+        vocabulary = read_vocabulary(tokenizer_file)
+        special = set(vocabulary.special.values())
+        ranks = {token: i for i, token in enumerate(vocabulary.token_bytes) if i not in special}
+        self.first = tiktoken.Encoding("first", pat_str=PIECE, mergeable_ranks=ranks, special_tokens={})
         self.second = SentencePieceProcessor(model_file=piece_file)
-        self.bytes = read_vocabulary(tokenizer_file).token_bytes, piece_bytes(self.second)
-        self.sizes = tuple(np.array([len(b) for b in side], np.int64) for side in self.bytes)
+        self.bytes = vocabulary.token_bytes, piece_bytes(self.second)
+        self.sizes = tuple([len(b) for b in side] for side in self.bytes)
+        self.lengths = tuple(np.array(side) for side in self.sizes)
         self.spaced = tuple(np.array([b[:1] == b" " for b in side]) for side in self.bytes)
+        self.digits = [str(i) for i in range(max(map(len, self.bytes)))]
         self.key_type = np.min_scalar_type(len(self.bytes[0]) * len(self.bytes[1]) - 1)
         self.forget()
 
     def forget(self) -> None:
         self.known = Known(self.learn)
         self.notes: list[str] = []
-        self.pairs: list[np.ndarray] = []
+        self.pairs: list[list[int]] = []
         self.counts: list[tuple[int, int]] = []
 
     def learn(self, window: tuple[tuple[int, ...], tuple[int, ...]]) -> int:
         """The number of a new window, whose groups end where both sides have a token's end."""
-        ends = [dict(zip(accumulate(map(len, map(side.__getitem__, ids))), range(1, len(ids) + 1))) for side, ids in zip(self.bytes, window)]
-        notes, pairs, a, b = [], [], 0, 0
-        for end, next_a in ends[0].items():
-            if next_b := ends[1].get(end):
-                group = window[0][a:next_a], window[1][b:next_b]
-                notes.append("|".join(",".join(map(str, ids)) for ids in group))
-                pairs += [i * len(self.bytes[1]) + j for i in group[0] for j in group[1]]
-                a, b = next_a, next_b
+        (first, second), (sizes_a, sizes_b), digits, width = window, self.sizes, self.digits.__getitem__, len(self.sizes[1])
+        notes, pairs = [], []
+        a = b = stop_b = ahead = 0  # The second side is so many bytes ahead of the first.
+        for stop_a, token in enumerate(first, 1):
+            ahead -= sizes_a[token]
+            while ahead < 0:
+                ahead += sizes_b[second[stop_b]]
+                stop_b += 1
+            if not ahead:
+                group = first[a:stop_a], second[b:stop_b]
+                notes.append(",".join(map(digits, group[0])) + "|" + ",".join(map(digits, group[1])))
+                pairs += [i * width + j for i in group[0] for j in group[1]]
+                a, b = stop_a, stop_b
         self.notes.append(";".join(notes))
-        self.pairs.append(np.array(pairs, np.int64))
+        self.pairs.append(pairs)
         self.counts.append((len(notes), len(pairs)))
         return len(self.notes) - 1
 
     def encode(self, texts: list[str]) -> list[tuple[list[int], list[int]] | None]:
         """Both tokenizers' ids of texts with a leading space; None where either's bytes are not the text."""
-        first = [found.ids for found in self.first.encode_batch_fast(texts, add_special_tokens=False)]
+        first = map(self.first.encode_ordinary, texts)
         second = self.second.encode([t[1:] for t in texts], num_threads=1)
         return [
             both if all(b"".join(map(known.__getitem__, ids)) == text.encode() for known, ids in zip(self.bytes, both)) else None
@@ -121,7 +128,7 @@ class Aligner:
             self.forget()
         flat = [np.concatenate([np.array(both[side], np.int64) for both in encoded]) for side in (0, 1)]
         starts, marked = [], []
-        for ids, sizes, spaced in zip(flat, self.sizes, self.spaced):
+        for ids, sizes, spaced in zip(flat, self.lengths, self.spaced):
             ends = np.cumsum(sizes[ids])
             starts.append(ends - sizes[ids])
             marked.append(np.flatnonzero(spaced[ids]))
@@ -144,8 +151,8 @@ class Aligner:
         found: list[list[tuple]] = [[] for _ in texts]
         for (i, both), numbers in zip(parts, self.windows([both for _, both in parts]) if parts else []):
             some, times = np.unique(numbers, return_counts=True)
-            counts = np.array([self.counts[n] for n in some])
-            pairs = np.concatenate([self.pairs[n] for n in some])
+            counts = np.array(list(map(self.counts.__getitem__, some)))
+            pairs = np.fromiter(chain.from_iterable(map(self.pairs.__getitem__, some)), np.int64)
             found[i].append((len(both[0]), len(both[1]), *(counts * times[:, None]).sum(axis=0).tolist(),
                              ";".join(map(self.notes.__getitem__, numbers)), pairs, np.repeat(times, counts[:, 1])))
         out = []
@@ -163,8 +170,8 @@ class Aligner:
 def align_documents(docs: DataFrame, tokenizer_file: str, piece_file: str) -> DataFrame:
     """``doc_id``, ``n_a``, ``n_b``, ``n_groups``, ``n_links``, ``groups``, ``pairs`` and ``times`` for every row of ``docs``.
 
-    The first tokenizer is a byte-level ``tokenizer.json`` and encodes each text
-    after a space, the second a SentencePiece model that adds one itself.
+    The first tokenizer is a byte-level ``tokenizer.json`` whose ids are in the
+    order of its merges, and encodes each text after a space; the second is a SentencePiece model that adds one itself.
     ``groups`` reads like ``a1,a2|b1;a3|b2,b3``: ids of both sides, group by
     group.  ``pairs`` packs the distinct linked ids as unsigned numbers, the first
     id times the size of the second vocabulary plus the second id, and ``times``
@@ -174,6 +181,7 @@ def align_documents(docs: DataFrame, tokenizer_file: str, piece_file: str) -> Da
     """
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        gc.disable()  # The aligner remembers very many tuples and no cycles.
         aligner = Aligner(tokenizer_file, piece_file)
         names = ["n_a", "n_b", "n_groups", "n_links", "groups", "pairs", "times"]
         for frame in frames:
