@@ -83,20 +83,16 @@ class Aligner:
         self.sizes = tuple([len(b) for b in side] for side in self.bytes)
         self.lengths = tuple(np.array(side) for side in self.sizes)
         self.spaced = tuple(np.array([b[:1] == b" " for b in side]) for side in self.bytes)
-        self.digits = [str(i) for i in range(max(map(len, self.bytes)))]
         self.key_type = np.min_scalar_type(len(self.bytes[0]) * len(self.bytes[1]) - 1)
-        self.forget()
-
-    def forget(self) -> None:
+        # An id as it is written within a group, at the end of its first side, and at its end.
+        self.ids = max(map(len, self.bytes))
+        self.written = [f"{i}{mark}" for mark in ",|;" for i in range(self.ids)]
         self.known = Known(self.learn)
-        self.notes: list[str] = []
-        self.pairs: list[list[int]] = []
-        self.counts: list[tuple[int, int]] = []
-
-    def learn(self, window: tuple[tuple[int, ...], tuple[int, ...]]) -> int:
-        """The number of a new window, whose groups end where both sides have a token's end."""
-        (first, second), (sizes_a, sizes_b), digits, width = window, self.sizes, self.digits.__getitem__, len(self.sizes[1])
-        notes, pairs = [], []
+
+    def learn(self, window: tuple[tuple[int, ...], tuple[int, ...]]) -> list[int]:
+        """How many tokens each group of a window has on either side: a group ends where both sides have a token's end."""
+        (first, second), (sizes_a, sizes_b) = window, self.sizes
+        groups = []
         a = b = stop_b = ahead = 0  # The second side is so many bytes ahead of the first.
         for stop_a, token in enumerate(first, 1):
             ahead -= sizes_a[token]
@@ -104,66 +100,68 @@ class Aligner:
                 ahead += sizes_b[second[stop_b]]
                 stop_b += 1
             if not ahead:
-                group = first[a:stop_a], second[b:stop_b]
-                notes.append(",".join(map(digits, group[0])) + "|" + ",".join(map(digits, group[1])))
-                pairs += [i * width + j for i in group[0] for j in group[1]]
+                groups += stop_a - a, stop_b - b
                 a, b = stop_a, stop_b
-        self.notes.append(";".join(notes))
-        self.pairs.append(pairs)
-        self.counts.append((len(notes), len(pairs)))
-        return len(self.notes) - 1
-
-    def encode(self, texts: list[str]) -> list[tuple[list[int], list[int]] | None]:
-        """Both tokenizers' ids of texts with a leading space; None where either's bytes are not the text."""
-        first = map(self.first.encode_ordinary, texts)
-        second = self.second.encode([t[1:] for t in texts], num_threads=1)
-        return [
-            both if all(b"".join(map(known.__getitem__, ids)) == text.encode() for known, ids in zip(self.bytes, both)) else None
-            for text, both in zip(texts, zip(first, second))
-        ]
-
-    def windows(self, encoded: list[tuple[list[int], list[int]]]) -> list[list[int]]:
-        """The numbers of the windows of each text, in order."""
+        return groups
+
+    def encode(self, text: str) -> tuple[list[int], list[int]] | None:
+        """Both tokenizers' ids of a text after a space; None where either's bytes are not the text."""
+        parts = list(stretches(text))
+        both = (
+            list(chain.from_iterable(map(self.first.encode_ordinary, parts))),
+            list(chain.from_iterable(self.second.encode([part[1:] for part in parts], num_threads=1))),
+        )
+        want = b" " + text.encode()
+        return both if all(b"".join(map(known.__getitem__, ids)) == want for known, ids in zip(self.bytes, both)) else None
+
+    def groups(self, first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How many tokens each group has on either side, for the ids of texts one after the other."""
         if len(self.known) > HELD_WINDOWS:
-            self.forget()
-        flat = [np.concatenate([np.array(both[side], np.int64) for both in encoded]) for side in (0, 1)]
+            self.known.clear()
         starts, marked = [], []
-        for ids, sizes, spaced in zip(flat, self.lengths, self.spaced):
-            ends = np.cumsum(sizes[ids])
-            starts.append(ends - sizes[ids])
+        for ids, lengths, spaced in zip((first, second), self.lengths, self.spaced):
+            starts.append(np.cumsum(lengths[ids]) - lengths[ids])
             marked.append(np.flatnonzero(spaced[ids]))
-        # Texts start with a space, so every text's start is among the anchors.
-        anchors, a, b = np.intersect1d(*(s[m] for s, m in zip(starts, marked)), assume_unique=True, return_indices=True)
-        cuts = [np.append(m[at], len(ids)).tolist() for m, at, ids in zip(marked, (a, b), flat)]
-        left, right = (tuple(ids.tolist()) for ids in flat)
-        keys = [(left[i:j], right[k:l]) for i, j, k, l in zip(cuts[0], cuts[0][1:], cuts[1], cuts[1][1:])]
-        numbers = list(map(self.known.__getitem__, keys))
-        begins = np.cumsum([0, *(len(first) for first, _ in encoded)])
-        bounds = np.searchsorted(np.array(cuts[0]), begins).tolist()
-        return [numbers[i:j] for i, j in zip(bounds, bounds[1:])]
+        # Every text starts with a space, so its start is among the anchors.
+        _, a, b = np.intersect1d(*(s[m] for s, m in zip(starts, marked)), assume_unique=True, return_indices=True)
+        a, b = np.append(marked[0][a], len(first)).tolist(), np.append(marked[1][b], len(second)).tolist()
+        left, right = tuple(first.tolist()), tuple(second.tolist())
+        windows = [(left[i:j], right[k:l]) for i, j, k, l in zip(a, a[1:], b, b[1:])]
+        sizes = np.fromiter(chain.from_iterable(map(self.known.__getitem__, windows)), np.int64)
+        return sizes[::2], sizes[1::2]
 
     def align(self, texts: list[str | None]) -> list[tuple[int, int, int, int, str, bytes, bytes]]:
         """Per text the tokens of both sides, groups, links, the groups written out, and the linked pairs with their number."""
-        parts = [(i, part) for i, text in enumerate(texts) if text for part in stretches(text)]
-        encoded = self.encode([part for _, part in parts]) if parts else []
-        wrong = {i for (i, _), both in zip(parts, encoded) if both is None}
-        parts = [(i, both) for (i, _), both in zip(parts, encoded) if i not in wrong]
-        found: list[list[tuple]] = [[] for _ in texts]
-        for (i, both), numbers in zip(parts, self.windows([both for _, both in parts]) if parts else []):
-            some, times = np.unique(numbers, return_counts=True)
-            counts = np.array(list(map(self.counts.__getitem__, some)))
-            pairs = np.fromiter(chain.from_iterable(map(self.pairs.__getitem__, some)), np.int64)
-            found[i].append((len(both[0]), len(both[1]), *(counts * times[:, None]).sum(axis=0).tolist(),
-                             ";".join(map(self.notes.__getitem__, numbers)), pairs, np.repeat(times, counts[:, 1])))
+        encoded = [(self.encode(text) if text else None) or ([], []) for text in texts]
+        first, second = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in zip(*encoded))
+        size_a, size_b = self.groups(first, second)
+        end_a, end_b = np.cumsum(size_a), np.cumsum(size_b)
+        group_a, group_b = (np.repeat(np.arange(len(size)), size) for size in (size_a, size_b))
+
+        # The ids in the order in which they are written: both sides of one group after the other.
+        written = np.empty(len(first) + len(second), np.int64)
+        last_a, last_b = (np.isin(np.arange(len(ids)), end - 1) for ids, end in ((first, end_a), (second, end_b)))
+        written[np.arange(len(first)) + (end_b - size_b)[group_a]] = first + last_a * self.ids
+        written[np.arange(len(second)) + end_a[group_b]] = second + 2 * last_b * self.ids
+
+        # Every token of a group's first side with every one of its second side.
+        partners = size_b[group_a]
+        links = np.cumsum(partners)
+        partner = np.arange(partners.sum()) + np.repeat((end_b - size_b)[group_a] - links + partners, partners)
+        pairs = np.repeat(first, partners) * len(self.bytes[1]) + second[partner]
+
         out = []
-        for rows in found:
-            if not rows:
+        a = b = group = link = 0
+        for ids_a, ids_b in encoded:
+            if not ids_a:
                 out.append((0, 0, 0, 0, "", b"", b""))
                 continue
-            columns = list(zip(*rows))
-            pairs, place = np.unique(np.concatenate(columns[5]), return_inverse=True)
-            times = np.bincount(place, np.concatenate(columns[6])).astype(np.uint32)
-            out.append((*map(sum, columns[:4]), ";".join(columns[4]), pairs.astype(self.key_type).tobytes(), times.tobytes()))
+            next_a, next_b = a + len(ids_a), b + len(ids_b)
+            next_group, next_link = int(group_a[next_a - 1]) + 1, int(links[next_a - 1])
+            note = "".join(map(self.written.__getitem__, written[a + b : next_a + next_b].tolist()))[:-1]
+            some, times = np.unique(pairs[link:next_link], return_counts=True)
+            out.append((len(ids_a), len(ids_b), next_group - group, next_link - link, note, some.astype(self.key_type).tobytes(), times.astype(np.uint32).tobytes()))
+            a, b, group, link = next_a, next_b, next_group, next_link
         return out
 
 
