@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -59,6 +60,11 @@ def feed_value_domains(repaired: DataFrame) -> DataFrame:
     return quality.value_domains(repaired, DOMAIN_COLUMNS)
 
 
+def check_star_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Duplicate and NULL primary keys of stored star tables, given by name, the fact's included."""
+    return quality.check_primary_keys({name: (df, ATM_MODEL.table(name).key) for name, df in tables.items()})
+
+
 def check_primary_keys(
     wh_location: DataFrame, wh_atm: DataFrame, wh_card_type: DataFrame
 ) -> DataFrame:

@@ -242,6 +242,11 @@ def check_primary_keys(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def check_star_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Duplicate and NULL primary keys of the star built from the feed, ``trans_id`` included; none are expected."""
+    return checks.check_star_keys(atm_star(spark, root).tables())
+
+
 def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
     """Orphan and NULL machine-to-location keys of the loaded tables."""
     return checks.check_foreign_keys(

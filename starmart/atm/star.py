@@ -24,13 +24,13 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import timestamp_from_parts
 from starmart.operators.aggregates import grouping_id_of
 from starmart.operators.joins import lookup_key
-from starmart.operators.keys import Keyed, number_in_buckets, number_rows
+from starmart.operators.keys import MIN_ROWS_PER_PART, Keyed, number_in_buckets, number_rows
 from starmart.operators.quality import repair_shifted_columns
 from starmart.plans.star import conform, half_up_decimal
 from starmart.session import cut_lineage, store
@@ -231,16 +231,20 @@ def number_fact(
     """Add ``trans_id`` 1..N by date, machine, location and card keys, then the other columns.
 
     With the exact rows per ``date_id`` the fact is numbered in date buckets
-    with no sampling pass; a date too large for one task, or unknown counts,
-    fall back to range partitioning.  ``tiebreak`` columns (such as a source
-    row position) order identical rows; identical rows are interchangeable,
-    so any tie-break gives a valid numbering.
+    with no sampling pass.  A date too large for one task is split by the exact
+    counts of the columns that follow.  Only unknown counts fall back to range
+    partitioning, and so do too many identical rows without a ``tiebreak``.
+    These columns, a source file and the row's number in it, order identical rows;
+    identical rows are interchangeable, so any tie-break gives a valid numbering.
     """
     order = FACT_KEY_ORDER + list(tiebreak or [])
+    levels: list[Column | str] = order[1:]
+    if tiebreak:
+        levels[-1] = F.floor(F.col(order[-1]) / MIN_ROWS_PER_PART)
     keyed = None
     if date_counts is not None and date_rows is not None:
         keyed = number_in_buckets(
-            rows, "trans_id", "date_id", date_counts, date_rows + 1, order, key_type="long"
+            rows, "trans_id", "date_id", date_counts, date_rows + 1, order, key_type="long", levels=levels
         )
     if keyed is None:
         total = date_counts.agg(F.sum("__n")).first()[0] if date_counts is not None else None

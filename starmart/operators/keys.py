@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -119,6 +120,34 @@ def surrogate_key(
     return number_rows(df, name, order_by, key_type, start, num_partitions, known_rows).df
 
 
+def split_buckets(
+    df: DataFrame, counts: DataFrame, levels: Sequence[Column], limit: int
+) -> tuple[DataFrame, int]:
+    """Buckets of at most ``limit`` rows where the ``levels`` allow it, each with its exact row count ``__n``.
+
+    ``counts`` has the rows per value of the first level.  A bucket with too many
+    is replaced by one for each value of the next level, counted over its rows
+    alone, and so on.  Buckets have the values they stand for in ``__k0``, ``__k1``
+    and so on, and in ``__depth`` how many of these after the first; the deepest
+    such number is returned too.
+    """
+    done: list[DataFrame] = []
+    for depth in range(len(levels)):
+        keys = [f"__k{i}" for i in range(depth + 1)]
+        large = counts.where(F.col("__n") > limit).select(*keys)
+        if depth == len(levels) - 1 or large.isEmpty():
+            done.append(counts.withColumn("__depth", F.lit(depth)))
+            break
+        done.append(counts.where(F.col("__n") <= limit).withColumn("__depth", F.lit(depth)))
+        valued = df.select(*(level.alias(f"__v{i}") for i, level in enumerate(levels[: depth + 2])))
+        same = reduce(lambda a, b: a & b, (F.col(f"__v{i}").eqNullSafe(F.col(k)) for i, k in enumerate(keys)))
+        inside = valued.join(sized_broadcast(large), same, "left_semi")
+        counts = cut_lineage(
+            inside.groupBy(*(F.col(f"__v{i}").alias(f"__k{i}") for i in range(depth + 2))).agg(F.count(F.lit(1)).alias("__n"))
+        )
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), done), len(done) - 1
+
+
 def number_in_buckets(
     df: DataFrame,
     name: str,
@@ -129,6 +158,7 @@ def number_in_buckets(
     key_type: str = "long",
     start: int = 1,
     rows_per_task: int | None = None,
+    levels: Sequence[Column | str] = (),
 ) -> Keyed | None:
     """Number rows whose order starts with ``bucket``, using known rows per bucket value.
 
@@ -139,9 +169,12 @@ def number_in_buckets(
     parts for every shuffle partition, at most ``ROWS_PER_PARTITION`` rows
     each), each part's first
     key follows from the counts, and rows are numbered within their part by
-    a window: one shuffle and no sampling pass.  Returns ``None`` when one
-    bucket value alone exceeds twice ``rows_per_task``; :func:`number_rows`
-    then handles that skew by sampling.
+    a window: one shuffle and no sampling pass.
+
+    A bucket with more rows than that is split by ``levels``: what the order goes
+    on with after ``bucket``, as columns or expressions that never fall along it.
+    Returns ``None`` when rows equal on all of them exceed twice
+    ``rows_per_task``; :func:`number_rows` then handles that skew by sampling.
     """
     order = _order(order_by)
     limit = rows_per_task
@@ -150,12 +183,15 @@ def number_in_buckets(
         total_rows = int(bucket_counts.agg(F.sum("__n")).first()[0] or 0)
         slots = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         limit = min(ROWS_PER_PARTITION, max(MIN_ROWS_PER_PART, -(-total_rows // max(1, slots))))
+    values = [F.col(c) if isinstance(c, str) else c for c in (bucket, *levels)]
+    buckets, depth = split_buckets(df, bucket_counts.select(F.col(bucket).alias("__k0"), "__n"), values, limit)
+    keys = [f"__k{i}" for i in range(depth + 1)]
     before = F.sum("__n").over(
-        Window.orderBy(F.col(bucket).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+        Window.orderBy(*(F.col(k).asc_nulls_first() for k in keys)).rowsBetween(Window.unboundedPreceding, -1)
+    )
+    placed = buckets.select(*keys, "__depth", "__n", F.coalesce(before, F.lit(0)).alias("__before")).withColumn(
+        "__part", F.floor(F.col("__before") / F.lit(limit)).cast("long")
     )
-    placed = bucket_counts.select(
-        F.col(bucket).alias("__b"), "__n", F.coalesce(before, F.lit(0)).alias("__before")
-    ).withColumn("__part", F.floor(F.col("__before") / F.lit(limit)).cast("long"))
     parts = placed.groupBy("__part").agg(
         F.min("__before").alias("__part_start"), F.sum("__n").alias("__part_rows")
     )
@@ -164,8 +200,15 @@ def number_in_buckets(
     largest, total = int(stats[0] or 0), int(stats[1] or 0)
     if largest > 2 * limit:
         return None
-    lookup = sized_broadcast(pinned.select("__b", "__part", "__part_start"), known_rows=bucket_rows)
-    tagged = df.join(lookup, df[bucket].eqNullSafe(F.col("__b")), "left")
+    tagged = df
+    for d in range(depth + 1):
+        lookup = pinned.where(F.col("__depth") == d).select(
+            *(F.col(k).alias(f"__b{d}_{k}") for k in keys[: d + 1]), F.struct("__part", "__part_start").alias(f"__at{d}")
+        )
+        same = reduce(lambda a, b: a & b, (v.eqNullSafe(F.col(f"__b{d}_{k}")) for v, k in zip(values, keys[: d + 1])))
+        tagged = tagged.join(sized_broadcast(lookup, known_rows=None if d else bucket_rows), same, "left")
+    place = F.coalesce(*(F.col(f"__at{d}") for d in range(depth + 1)))
+    tagged = tagged.select(*df.columns, place["__part"].alias("__part"), place["__part_start"].alias("__part_start"))
     rn = F.row_number().over(Window.partitionBy("__part").orderBy(*order))
     key = (F.lit(int(start) - 1).cast("long") + F.col("__part_start") + rn).cast(key_type)
     return Keyed(tagged.select(key.alias(name), *df.columns), total)

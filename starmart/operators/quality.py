@@ -12,7 +12,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType
+from pyspark.sql.types import DoubleType, IntegerType, IntegralType, LongType, StringType
 
 from starmart.functions import replace_if_contains, strict_double, strict_int
 from starmart.operators.joins import sized_broadcast
@@ -83,9 +83,15 @@ def value_domains(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def check_primary_keys(tables: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
-    """Key values that are NULL or shared by several rows, once per table and value."""
+    """Key values that are NULL or shared by several rows, once per table and value.
+
+    Keys keep their type.  Where the tables' keys have different ones, integers
+    take the widest, and anything else is reported as text.
+    """
+    types = {df.schema[key].dataType for df, key in tables.values()}
+    mixed = len(types) > 1 and not all(isinstance(t, IntegralType) for t in types)
     found = [
-        df.groupBy(F.col(key).cast("int").alias("key_value"))
+        df.groupBy((F.col(key).cast("string") if mixed else F.col(key)).alias("key_value"))
         .agg(F.count(F.lit(1)).alias("row_count"))
         .where(F.col("key_value").isNull() | (F.col("row_count") > 1))
         .select(F.lit(name).alias("table_name"), "key_value", "row_count")

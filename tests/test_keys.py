@@ -58,3 +58,16 @@ def test_bucketed_numbering_declines_a_hot_bucket(spark):
     df = spark.createDataFrame([(1, i) for i in range(100)], "b int, c int")
     counts = df.groupBy("b").agg(F.count(F.lit(1)).alias("__n"))
     assert number_in_buckets(df, "k", "b", counts, 1, ["b", "c"], rows_per_task=10) is None
+
+
+@pytest.mark.parametrize("limit", [10, 40])
+def test_an_oversized_bucket_is_split_by_exact_counts(spark, limit):
+    rows = [(1 if i % 10 else i % 70, None if i % 3 else i % 4, "same" if i % 2 else f"t{i % 9}", i) for i in range(600)]
+    df = spark.createDataFrame(rows, "b int, c int, d string, place long").repartition(5)
+    counts = df.groupBy("b").agg(F.count(F.lit(1)).alias("__n"))
+    order = ["b", "c", "d", "place"]
+    levels = ["c", "d", F.floor(F.col("place") / 20)]
+    keyed = number_in_buckets(df, "k", "b", counts, 8, order, rows_per_task=limit, levels=levels)
+    got = sorted(tuple(r) for r in keyed.df.select("k", *order).collect())
+    assert keyed.rows == 600 and got == _expected(df, order)
+    assert "rangepartitioning" not in keyed.df._jdf.queryExecution().toString()

@@ -58,3 +58,12 @@ def test_components_match_brute_force(spark):
             parent[max(a, b)] = min(a, b)
     expected = {v: min(u for u in parent if find(u) == find(v)) for v in parent}
     assert got == expected
+
+
+def test_keys_of_any_type_are_checked(spark):
+    wide = spark.createDataFrame([(3_000_000_000,), (3_000_000_000,), (None,), (4,)], "trans_id long")
+    small = spark.createDataFrame([(7,), (7,)], "id int")
+    text = spark.createDataFrame([("x",), ("x",), ("y",)], "name string")
+    found = lambda **tables: {tuple(r) for r in check_primary_keys({n: (df, df.columns[0]) for n, df in tables.items()}).collect()}
+    assert found(wide=wide, small=small) == {("wide", 3_000_000_000, 2), ("wide", None, 1), ("small", 7, 2)}
+    assert found(wide=wide, text=text) == {("wide", "3000000000", 2), ("wide", None, 1), ("text", "x", 2)}
