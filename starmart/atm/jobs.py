@@ -11,7 +11,7 @@ from collections import OrderedDict
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.atm import analytics, cash, checks, landing, models, publish, refresh, reports, upserts
+from starmart.atm import analytics, cash, checks, landing, models, publish, refresh, reports, upserts, weather
 from starmart.atm.schema import DIM_DATE, FACT_ATM_TRANS
 from starmart.atm.star import AtmStar, build_star, materialize, repair_feed
 from starmart.atm.tables import SOURCE_POSITION, read_feed, read_lines, read_table, table_path, table_version
@@ -376,6 +376,25 @@ def cash_out_risk_by_atm(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def refill_cycle_review(spark: SparkSession, root: str) -> DataFrame:
+    """Cash withdrawn between refills, and when the machine ran empty."""
+    return cash.refill_cycle_review(
+        _feed(spark, root), read_table(spark, root, "atm_refills"), read_table(spark, root, "atm_cassettes")
+    )
+
+
+def refill_frequency_by_atm(spark: SparkSession, root: str) -> DataFrame:
+    """Refills each machine had in 2017 against those it needed."""
+    return cash.refill_frequency_by_atm(
+        _feed(spark, root), read_table(spark, root, "atm_refills"), read_table(spark, root, "atm_cassettes")
+    )
+
+
+def restore_lost_weather(spark: SparkSession, root: str) -> DataFrame:
+    """The feed with lost weather restored from messages, earlier readings and usual wordings."""
+    return weather.restore_lost_weather(_feed(spark, root))
+
+
 def _merged_locations(spark: SparkSession, root: str) -> DataFrame:
     return upserts.upsert_location_dimension(read_table(spark, root, "wh_location"), _feed(spark, root))
 

@@ -30,6 +30,17 @@ def hour_ts(year: str = "year", month: str = "month", day: str = "day", hour: st
     )
 
 
+def typed_token(index: int, kind: str) -> str:
+    """The token of a shifted ``message_text`` at a 0-based position as int, double or string, NULL if invalid."""
+    token = f"string_split(message_text, '|')[{index + 1}]"
+    if kind == "int":
+        return f"CASE WHEN regexp_full_match({token}, '[+-]?[0-9]+') THEN TRY_CAST({token} AS INTEGER) END"
+    if kind == "double":
+        number = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+        return f"CASE WHEN regexp_full_match({token}, '{number}') THEN TRY_CAST({token} AS DOUBLE) END"
+    return f"NULLIF({token}, '')"
+
+
 def pct(part: str, whole: str) -> str:
     """Exact percentage rounded half up to two decimals, in integer arithmetic."""
     return f"CAST((20000 * {part} + {whole}) // (2 * {whole}) AS DOUBLE) / 100"

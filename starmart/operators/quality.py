@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, IntegralType, LongType, StringType
 
-from starmart.functions import replace_if_contains, strict_double, strict_int
+from starmart.functions import replace_if_contains, strict_double, strict_int, token_at
 from starmart.operators.joins import sized_broadcast
 
 
@@ -44,15 +44,14 @@ def repair_shifted_columns(
     rows and columns are untouched.  The repair is idempotent once no carrier
     holds ``sep``.
     """
-    tokens = F.split(F.col(carrier), re.escape(sep), -1)
     types = {f.name: f.dataType for f in df.schema.fields}
     replaced: dict[str, Column] = {
         name: replace_if_contains(
-            carrier, sep, _typed_token(F.get(tokens, F.lit(pos)), types[name]), name
+            carrier, sep, _typed_token(token_at(carrier, sep, pos), types[name]), name
         ).cast(types[name])
         for name, pos in positions.items()
     }
-    replaced[carrier] = replace_if_contains(carrier, sep, F.get(tokens, F.lit(keep_token)), carrier)
+    replaced[carrier] = replace_if_contains(carrier, sep, token_at(carrier, sep, keep_token), carrier)
     return df.select(*[replaced[c].alias(c) if c in replaced else F.col(c) for c in df.columns])
 
 

@@ -3,9 +3,9 @@
 import pytest
 
 from oracle import assert_same, data_root, duck
-from starmart.atm import analytics, cash, checks, jobs, landing, publish, refresh, reports, star, upserts
+from starmart.atm import analytics, cash, checks, jobs, landing, publish, refresh, reports, star, upserts, weather
 
-MODULES = [star, reports, analytics, checks, landing, publish, upserts, refresh, cash]
+MODULES = [star, reports, analytics, checks, landing, publish, upserts, refresh, cash, weather]
 CASES = sorted(
     {
         (attr[: -len("_SQL")].lower(), module.__name__, attr)
