@@ -453,7 +453,7 @@ FROM m a LEFT JOIN m b ON a.atm_id = b.atm_id
 """
 
 
-def _machine_hours(feed: DataFrame) -> DataFrame:
+def machine_hours(feed: DataFrame) -> DataFrame:
     """Rows with a machine and a valid transaction hour, the hour as ``ts``."""
     return feed.withColumn("ts", timestamp_from_parts("year", "month", "day", "hour")).where(
         F.col("atm_id").isNotNull() & F.col("ts").isNotNull()
@@ -468,7 +468,7 @@ def atm_outage_runs(feed: DataFrame) -> DataFrame:
     neither break nor extend a run.  The window runs over per-hour aggregates,
     at most one row per machine and hour.
     """
-    hours = _machine_hours(feed).groupBy("atm_id", "ts").agg(
+    hours = machine_hours(feed).groupBy("atm_id", "ts").agg(
         F.count(F.lit(1)).alias("__n"), F.min(matches(is_inactive())).alias("__down")
     )
     w = Window.partitionBy("atm_id").orderBy("ts")
@@ -489,7 +489,7 @@ def atm_outage_runs(feed: DataFrame) -> DataFrame:
 
 def atm_idle_gaps(feed: DataFrame) -> DataFrame:
     """Each machine's longest stretch between consecutive hours with transactions."""
-    hours = _machine_hours(feed).select("atm_id", "ts").distinct()
+    hours = machine_hours(feed).select("atm_id", "ts").distinct()
     w = Window.partitionBy("atm_id").orderBy("ts")
     gaps = hours.select(
         "atm_id",
@@ -510,7 +510,7 @@ def scd2_atm_location_history(feed: DataFrame) -> DataFrame:
     collapsed first, which keeps every change, so the windows run over at
     most one row per machine, hour and address.
     """
-    rows = _machine_hours(feed).groupBy("atm_id", "ts", *ADDRESS).agg(
+    rows = machine_hours(feed).groupBy("atm_id", "ts", *ADDRESS).agg(
         F.min("atm_manufacturer").alias("atm_manufacturer")
     )
     order = [F.col("ts").asc()] + [F.col(c).asc_nulls_first() for c in ADDRESS]

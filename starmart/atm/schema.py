@@ -93,6 +93,7 @@ FACT_MEASURES = [
     "weather_description",
 ]
 
+ACTIVE = "Active"
 INACTIVE = "Inactive"
 WITHDRAWAL = "Withdrawal"
 
