@@ -197,14 +197,6 @@ def earliest_documents(ends: np.ndarray, ranks: np.ndarray, at: np.ndarray, docu
     return earliest
 
 
-def blocks(data: bytes, starts: np.ndarray, length: int, common: np.ndarray | None = None) -> np.ndarray:
-    """The block of each segment of ``data``, by what chose its bucket."""
-    spans = np.column_stack([starts, starts + length - SEED + 1]).ravel()
-    least = np.minimum.reduceat(demoted(seed_hashes(data + bytes(SEED)), common), spans)[::2]
-    least = spread(least, byte_words(data, "<u8"), starts, length)
-    return ((least * MIX) >> np.uint64(32)) % np.uint64(BLOCKS)
-
-
 def repeated_ranges(
     data: bytes, sizes: np.ndarray, documents: np.ndarray, length: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -249,20 +241,20 @@ def first_documents(parts: list[bytes], documents: np.ndarray) -> np.ndarray:
     return np.array([seen.setdefault(p, d) for p, d in zip(parts, documents.tolist())], np.int64)
 
 
-def pack(texts: list[bytes], documents: np.ndarray, twins: np.ndarray, starts: np.ndarray) -> bytes:
-    """Segments with their document ids, twins and positions, compressed; small differences compress best."""
-    columns = [np.diff(documents, prepend=0), twins, starts, np.array([len(t) for t in texts])]
+def pack(texts: list[bytes], documents: np.ndarray, twins: np.ndarray, starts: np.ndarray, blocks: np.ndarray) -> bytes:
+    """Segments with their document ids, twins, positions and blocks, compressed; small differences compress best."""
+    columns = [np.diff(documents, prepend=0), twins, starts, np.array([len(t) for t in texts]), blocks]
     planes = b"".join(c.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes() for c in columns)
     return zstandard.ZstdCompressor(level=3).compress(struct.pack("<q", len(texts)) + planes + b"".join(texts))
 
 
-def unpack(payload: bytes) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Segment bytes, document ids, twins, positions and lengths from :func:`pack`."""
+def unpack(payload: bytes) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Segment bytes, document ids, twins, positions, lengths and blocks from :func:`pack`."""
     raw = zstandard.ZstdDecompressor().decompress(payload)
     n = struct.unpack_from("<q", raw)[0]
-    planes = np.frombuffer(raw, np.uint8, 32 * n, 8).reshape(4, 8, n)
-    documents, twins, starts, sizes = (np.ascontiguousarray(p.T).view("<i8").ravel() for p in planes)
-    return raw[8 + 32 * n :], np.cumsum(documents), twins, starts, sizes
+    planes = np.frombuffer(raw, np.uint8, 40 * n, 8).reshape(5, 8, n)
+    documents, twins, starts, sizes, blocks = (np.ascontiguousarray(p.T).view("<i8").ravel() for p in planes)
+    return raw[8 + 40 * n :], np.cumsum(documents), twins, starts, sizes, blocks
 
 
 RANGES = "bucket int, payload binary, id long, twin long, start long, end long"
@@ -327,18 +319,18 @@ def deal_segments(
         target = (bucket[left] % np.uint64(buckets)).astype(np.int64)
         left = left[np.argsort(target, kind="stable")]
         target = np.sort(target)
+        # What chose the bucket also chooses the block, so equal beginnings share both.
+        block = ((bucket * MIX) >> np.uint64(32)) % np.uint64(BLOCKS)
         cuts = np.flatnonzero(np.append(True, target[1:] != target[:-1]))
         rows = [
-            (int(target[a]), pack([parts[i] for i in some], documents[some], twins[some], (start - offset)[some]))
+            (int(target[a]), pack([parts[i] for i in some], documents[some], twins[some], (start - offset)[some], block[some]))
             for a, some in zip(cuts, np.split(left, cuts[1:]))
         ]
         out = pd.DataFrame(rows, columns=["bucket", "payload"])
         yield out.assign(id=0, twin=0, start=0, end=0)
 
 
-def sort_buckets(
-    frames: Iterator[pd.DataFrame], length: int, common: np.ndarray | None
-) -> Iterator[pd.DataFrame]:
+def sort_buckets(frames: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
     """Ranges that repeat an earlier document, from rows sorted by bucket; one bucket in memory at a time."""
     held: list[bytes] = []
     current = None
@@ -346,10 +338,10 @@ def sort_buckets(
     def settle() -> Iterator[pd.DataFrame]:
         texts, *columns = zip(*map(unpack, held))
         held.clear()
-        documents, twins, starts, sizes = map(np.concatenate, columns)
+        documents, twins, starts, sizes, block = map(np.concatenate, columns)
         text, ends, order = b"".join(texts), np.cumsum(sizes), np.argsort(documents, kind="stable")
         del texts
-        block = blocks(text, ends - sizes, length, common)[order]
+        block = block[order]
         begins, ends = (ends - sizes)[order], ends[order]
         documents, twins, starts = documents[order], twins[order], starts[order]
         for number in range(BLOCKS):
@@ -424,7 +416,7 @@ def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     found = (
         dealt.repartition(int(buckets), "bucket")
         .sortWithinPartitions("bucket")
-        .mapInPandas(lambda frames: sort_buckets(frames, length, common), "id long, twin long, start long, end long")
+        .mapInPandas(lambda frames: sort_buckets(frames, length), "id long, twin long, start long, end long")
     )
     return found.groupBy("id", "twin").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
 

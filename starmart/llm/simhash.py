@@ -28,6 +28,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.graph import component_stars
+from starmart.operators.joins import sized_broadcast
+from starmart.operators.keys import number_rows
 from starmart.session import store
 
 SHINGLE_WORDS = 4
@@ -200,6 +202,15 @@ def document_components(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each component, the one with the smallest ``doc_id``."""
-    others = near_duplicates(docs).where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one row of each component, the one with the smallest ``doc_id``.
+
+    Where ids repeat or are missing, rows are numbered in their order first, so that
+    exactly one of a component's rows stays even then.
+    """
+    if docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
+        others = near_duplicates(docs).where(F.col("doc_id") != F.col("component_id")).select("doc_id")
+        # The ids are few beside the texts, which then needn't move.
+        return docs.join(sized_broadcast(store(others, "near-copies")), "doc_id", "left_anti").select(docs.columns)
+    named = docs.withColumnRenamed("doc_id", "__doc_id")
+    numbered = store(number_rows(named, "doc_id", [F.col("__doc_id").asc_nulls_last()], "long").df, "numbered-rows")
+    return keep_one_of_each(numbered).drop("doc_id").withColumnRenamed("__doc_id", "doc_id").select(docs.columns)

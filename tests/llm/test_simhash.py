@@ -67,3 +67,12 @@ def test_repeated_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(5, "a b"), (5, "a b"), (None, "a b"), (9, None)], "doc_id long, text string")
     assert sorted((r.component_id for r in simhash.near_duplicates(docs).collect())) == [5, 5, 5, 9]
     assert simhash.near_duplicates(docs.limit(0)).collect() == []
+
+
+def test_one_row_stays_even_of_repeated_and_unnamed_rows(spark):
+    rows = [(5, "a b", 1), (5, "a b", 1), (None, "a b", 1), (9, None, 1), (None, None, 1), (5, "something else entirely", 1), (None, "no id at all", 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, fingerprint int")
+    kept = simhash.keep_one_of_each(docs)
+    assert kept.columns == docs.columns
+    assert {tuple(r) for r in kept.collect()} == {rows[0], rows[3], rows[5], rows[6]} and kept.count() == 4
+    assert simhash.keep_one_of_each(docs.limit(0)).collect() == []
