@@ -51,6 +51,17 @@ def test_nights_loaded_one_by_one_or_together_give_the_same_warehouse(spark):
     assert {r.trans_id for r in facts if r.weather_loc_id == 2} <= {3, 4, 5}
 
 
+def test_a_file_that_lands_after_a_load_on_the_same_date_arrives_once(spark):
+    target = _empty_warehouse(spark)
+    early = _lines(spark, (6, [CLEAN, ""]))
+    late = spark.createDataFrame([("later", 1, OTHER, dt.datetime(2017, 3, 6, 5))], early.schema)
+    refresh.refresh_warehouse(early, target)
+    for _ in range(2):
+        log = refresh.refresh_warehouse(early.union(late), target)
+        assert list(map(tuple, log.collect())) == [(dt.date(2017, 3, 6), 1, 2, 2, 2, 2)]
+        assert refresh.loaded_table(spark, target, "fact_atm_trans").count() == 2
+
+
 def test_a_stopped_load_is_not_read_and_is_written_over(spark):
     target = _empty_warehouse(spark)
     lines = _lines(spark, (6, [CLEAN, OTHER]))
