@@ -2,10 +2,11 @@
 
 This is multiple-instance learning: a label says that a document is toxic,
 not which of its sentences is.  Each sentence gets a probability from a
-logistic model over its words and word beginnings; a document is as toxic as
-its worst sentence, so its score does not grow with its length.  Gradients of
-the document's likelihood flow back to that sentence, and the trained model can
-point at the offending ones.
+logistic model over its words and word beginnings, and a noisy-or combines them: a
+document is clean if none of its sentences is toxic.  A sentence counts only by how
+far it exceeds one that says nothing either way, so a score does not grow with a
+text's length.  Gradients of the document's likelihood flow back to its sentences,
+and the trained model can point at the offending ones.
 
 Training reads a bounded sample of labelled documents.  Word statistics are
 counted by Spark, only words that tell the labels apart are kept, and the fit
@@ -23,6 +24,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.session import store
+
 # Labelled documents used to fit the model, at most; the lowest hashes of their ids are taken.
 MAX_TRAINING_DOCUMENTS = 20_000
 
@@ -32,6 +35,9 @@ MAX_FEATURES = 20_000
 MIN_DOCUMENTS = 3
 MIN_CHI_SQUARE = 10.8
 
+# Sentences less likely toxic than this count as neutral, so faint hints don't add up over a long text.
+SUSPICIOUS = 0.1
+
 # Documents with at least this score count as toxic.
 THRESHOLD = 0.7
 
@@ -97,29 +103,35 @@ def telling_features(training: DataFrame) -> dict[str, float]:
     }
 
 
-def fit_worst_sentence(
+def softplus(z: np.ndarray | float) -> np.ndarray | float:
+    """``-log(1 - p)`` for the probability ``p`` with log-odds ``z``."""
+    return np.logaddexp(0, z)
+
+
+def fit_noisy_or(
     sentence: np.ndarray, feature: np.ndarray, document: np.ndarray, labels: np.ndarray,
     prior: np.ndarray, steps: int = 300, penalty: float = 1e-4,
 ) -> tuple[float, np.ndarray]:
     """Bias and feature weights that maximise the likelihood of document labels, by Adam.
 
     Sentence ``sentence[i]`` holds ``feature[i]``; ``document`` has the
-    document of each sentence, ascending, and ``labels`` the label of each document.
+    document of each sentence and ``labels`` the label of each document.
     Weights start at ``prior`` and are held near it: within one toxic
     document a frequent insult would otherwise explain the rarer ones away.
     """
     theta = np.append(prior, -6.0)
     mean, square = np.zeros_like(theta), np.zeros_like(theta)
-    first = np.flatnonzero(np.diff(document, prepend=-1))
-    labels, sizes = labels[document[first]], np.diff(first, append=len(document))
     for step in range(1, steps + 1):
-        z = theta[-1] + np.bincount(sentence, theta[feature], len(document))
-        worst = np.flatnonzero(z == np.repeat(np.maximum.reduceat(z, first), sizes))
-        worst = worst[np.diff(document[worst], prepend=-1) > 0]
-        slope = np.zeros(len(z))
-        slope[worst] = (1 / (1 + np.exp(-np.clip(z[worst], -30, 30))) - labels) / len(labels)
-        by_feature = np.bincount(feature, slope[sentence], len(prior))
-        gradient = np.append(by_feature + penalty * (theta[:-1] - prior), slope.sum())
+        bias = theta[-1]
+        z = bias + np.bincount(sentence, theta[feature], len(document))
+        above = z > bias
+        excess = np.where(above, softplus(z) - softplus(bias), 0)
+        evidence = softplus(bias) + np.bincount(document, excess, len(labels))
+        slope = (1 - labels / -np.expm1(-evidence)) / len(labels)
+        by_sentence = np.where(above, slope[document] / (1 + np.exp(-z)), 0)
+        neutral = slope @ (1 - np.bincount(document, above, len(labels))) / (1 + np.exp(-bias))
+        by_feature = np.bincount(feature, by_sentence[sentence], len(prior))
+        gradient = np.append(by_feature + penalty * (theta[:-1] - prior), by_sentence.sum() + neutral)
         mean = 0.9 * mean + 0.1 * gradient
         square = 0.99 * square + 0.01 * gradient**2
         theta -= 0.1 * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
@@ -162,7 +174,7 @@ def train(labelled: DataFrame, max_documents: int = MAX_TRAINING_DOCUMENTS) -> S
             sentence += [at + s] * len(found)
             feature += list(found)
         at += n
-    bias, weights = fit_worst_sentence(
+    bias, weights = fit_noisy_or(
         *(np.array(x, np.int64) for x in (sentence, feature, document)),
         bags["toxic"].to_numpy(),
         np.array(list(prior.values())),
@@ -170,20 +182,20 @@ def train(labelled: DataFrame, max_documents: int = MAX_TRAINING_DOCUMENTS) -> S
     return SentenceModel(bias, {name: float(w) for name, w in zip(prior, weights)})
 
 
-def sentence_probability(found: set[str], model: SentenceModel) -> float:
-    z = model.bias + sum(model.weights[f] for f in found)
-    return float(1 / (1 + np.exp(-np.clip(z, -30, 30))))
-
-
 def judge(text: str, model: SentenceModel) -> tuple[float, list[str]]:
     """The score of a text and its offending sentences, those likelier toxic than not."""
-    parts = sentences(text)
-    quiet = sentence_probability(set(), model)
-    if not features(text) & model.weights.keys():
-        return quiet if parts else 0.0, []
-    found = [features(part) & model.weights.keys() for part in parts]
-    likely = [sentence_probability(f, model) if f else quiet for f in found]
-    return max(likely, default=0.0), [part for part, p in zip(parts, likely) if p > 0.5]
+    if not text.strip():
+        return 0.0, []
+    evidence, offending = softplus(model.bias), []
+    if features(text) & model.weights.keys():
+        for part in sentences(text):
+            weight = sum(model.weights[f] for f in features(part) & model.weights.keys())
+            odds = model.bias + weight
+            if weight > 0 and odds >= np.log(SUSPICIOUS / (1 - SUSPICIOUS)):
+                evidence += softplus(odds) - softplus(model.bias)
+            if odds > 0:
+                offending.append(part)
+    return float(-np.expm1(-evidence)), offending
 
 
 def score_documents(docs: DataFrame, model: SentenceModel | None) -> DataFrame:
@@ -212,9 +224,14 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 
 def train_on_labels(docs: DataFrame, labels: DataFrame) -> SentenceModel | None:
-    """A model from the documents that ``labels`` marks and that are not held out."""
-    marked = labels.where(~held_out()).select("doc_id", "toxic")
-    return train(docs.select("doc_id", "text").join(marked, "doc_id"))
+    """A model from the documents that ``labels`` marks and that are not held out.
+
+    The training documents are chosen by their labels alone.  Their ids are few enough
+    to send to every task, so only the texts that are learned from are moved or stored.
+    """
+    marked = labels.where(~held_out() & F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
+    chosen = marked.orderBy(F.xxhash64("doc_id"), "toxic").limit(MAX_TRAINING_DOCUMENTS)
+    return train(store(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "training-texts"))
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
