@@ -114,8 +114,8 @@ def fit_noisy_or(
 ) -> tuple[float, np.ndarray]:
     """Bias and feature weights that maximise the likelihood of document labels, by Adam.
 
-    Sentence ``sentence[i]`` holds ``feature[i]``; ``document`` has the
-    document of each sentence and ``labels`` the label of each document.
+    Sentence ``sentence[i]`` holds ``feature[i]``; sentences without any are left
+    out.  ``document`` has the document of each sentence and ``labels`` the label of each document.
     Weights start at ``prior`` and are held near it: within one toxic
     document a frequent insult would otherwise explain the rarer ones away.
     """
@@ -157,25 +157,21 @@ def train(labelled: DataFrame, max_documents: int = MAX_TRAINING_DOCUMENTS) -> S
     index = {name: i for i, name in enumerate(prior)}
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Sentences without telling features are neutral: they have no part in the likelihood.
         for frame in frames:
-            held = [
-                [sorted(index[f] for f in features(s) & index.keys()) for s in sentences(t)]
-                for t in frame["text"]
-            ]
-            yield pd.DataFrame(
-                {"toxic": frame["toxic"], "n": list(map(len, held)), "held": [[x for x in h if x] for h in held]}
-            )
-
-    bags = sample.mapInPandas(run, "toxic int, n int, held array<array<int>>").toPandas()
-    document, sentence, feature, at = [], [], [], 0
-    for d, (n, held) in enumerate(zip(bags["n"], bags["held"])):
-        document += [d] * n
-        for s, found in enumerate(held):
-            sentence += [at + s] * len(found)
-            feature += list(found)
-        at += n
+            rows = []
+            for text, toxic in zip(frame["text"], frame["toxic"]):
+                held = [f for f in ([index[f] for f in features(s) & index.keys()] for s in sentences(text)) if f]
+                packed = ([len(f) for f in held], [x for f in held for x in f])
+                rows.append((toxic, *(np.array(p, np.int32).tobytes() for p in packed)))
+            yield pd.DataFrame(rows, columns=["toxic", "sizes", "held"])
+
+    bags = sample.mapInPandas(run, "toxic int, sizes binary, held binary").toPandas()
+    sizes = np.frombuffer(b"".join(bags["sizes"]), np.int32)
     bias, weights = fit_noisy_or(
-        *(np.array(x, np.int64) for x in (sentence, feature, document)),
+        np.repeat(np.arange(len(sizes), dtype=np.int32), sizes),
+        np.frombuffer(b"".join(bags["held"]), np.int32),
+        np.repeat(np.arange(len(bags)), bags["sizes"].str.len() // 4),
         bags["toxic"].to_numpy(),
         np.array(list(prior.values())),
     )
