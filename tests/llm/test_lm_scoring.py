@@ -8,7 +8,10 @@ from starmart.llm import lm_scoring as lm
 
 
 def plain_losses(text, corpus, vocabulary):
-    """The same model with dictionaries of words and word pairs."""
+    """The same model with dictionaries of words and word pairs, counted on all texts but one equal to ``text``."""
+    corpus = list(corpus)
+    if text in corpus:
+        corpus.remove(text)
     tokens = [["<s>", *t.lower().split()] for t in corpus if t and t.split()]
     words = Counter(w for t in tokens for w in t[1:])
     pairs = Counter(p for t in tokens for p in zip(t, t[1:]))
@@ -42,14 +45,17 @@ def test_equals_plain_models_and_prefers_the_target(spark):
 def test_empty_table_and_no_target(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     none = docs.select("doc_id").limit(0)
-    assert lm.cross_entropy_difference(docs, none).first().score > 0
+    alone = lm.cross_entropy_difference(docs, none).first()  # No other text, so both words are equally likely.
+    assert (alone.target_loss, alone.background_loss, alone.score) == (1, 1, 0)
+    more = docs.union(docs)
+    assert min(r.score for r in lm.cross_entropy_difference(more, none).collect()) > 0
     assert lm.cross_entropy_difference(docs.limit(0), none).collect() == []
 
 
-@pytest.mark.parametrize("broadcast", [2_000_000, 0])
-def test_many_distinct_words_share_no_counts(spark, monkeypatch, broadcast):
+@pytest.mark.parametrize("bucket_tokens", [1 << 20, 1 << 12])
+def test_many_distinct_words_share_no_counts(spark, monkeypatch, bucket_tokens):
     """Every word and pair of the corpus occurs once, so all documents cost the same."""
-    monkeypatch.setattr(lm, "BROADCAST_WORDS", broadcast)
+    monkeypatch.setattr(lm, "BUCKET_TOKENS", bucket_tokens)
     texts = [" ".join(f"w{i}x{j}" for j in range(1000)) for i in range(600)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = [r.background_loss for r in lm.cross_entropy_difference(docs, docs.select("doc_id").limit(0)).collect()]
@@ -63,3 +69,21 @@ def test_repeated_rows_and_one_id_with_two_texts(spark):
     texts = [t for _, t in rows]
     want = sorted((str(i), len(t.split()), round(plain_losses(t, texts, 5), 9)) for i, t in rows)
     assert sorted((str(r.doc_id), r.n_tokens, round(r.background_loss, 9)) for r in got) == want
+
+
+def test_many_packets_and_buckets_give_the_same_losses(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    texts = [" ".join(f"w{i}" for i in rng.zipf(1.5, rng.integers(0, 80)) % 500) for _ in range(200)]
+    docs = spark.createDataFrame([(str(i), t) for i, t in enumerate(texts)], "doc_id string, text string").coalesce(2)
+    target = docs.where("doc_id like '%3'").select("doc_id")
+    want = {r.doc_id: r for r in lm.cross_entropy_difference(docs, target).collect()}
+    packets = lm.pack_texts(docs.selectExpr("doc_id", "text", "false as target"))
+    monkeypatch.setattr(lm, "BUCKET_TOKENS", 100)
+    bucketed = {r.doc_id: r for r in lm.cross_entropy_difference(docs, target).collect()}
+    assert packets.count() == 2 and len(want) == 200 and bucketed == want
+    vocabulary = len({w for t in texts for w in t.split()})
+    for i in (3, 4, 13):
+        chosen = [t for j, t in enumerate(texts) if str(j).endswith("3")]
+        others = chosen if i % 10 == 3 else [t for t in chosen if t != texts[i]]
+        assert want[str(i)].target_loss == pytest.approx(plain_losses(texts[i], others, vocabulary))
+        assert want[str(i)].background_loss == pytest.approx(plain_losses(texts[i], texts, vocabulary))
