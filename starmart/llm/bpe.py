@@ -6,8 +6,9 @@ pieces (a word with its leading space, a number, punctuation, white space).
 A piece is held as a contiguous array of parts, one per byte at first, beside
 an array with the merge rank of every adjacent pair.  The smallest rank is
 merged, the boundary between its two parts deleted, and the two neighbouring
-ranks refreshed, until no pair has a rank.  Pieces are short, so scanning the
-array beats keeping a heap.  Frequent pieces come from a bounded cache.
+ranks refreshed, until no pair has a rank.  Most pieces are short, so scanning the
+array beats keeping a heap; only very long ones have one.  Frequent pieces come from
+a bounded cache.
 
 Encoding is a map over documents: no shuffle, and no text leaves its task.
 """
@@ -15,6 +16,7 @@ Encoding is a map over documents: no shuffle, and no text leaves its task.
 from __future__ import annotations
 
 import gc
+import heapq
 import json
 import os
 from collections.abc import Iterator
@@ -38,6 +40,10 @@ ID_BITS = 24
 ID_MASK = (1 << ID_BITS) - 1
 NO_MERGE = 1 << 62
 
+# Scanning takes time that grows with the square of a piece's length.  From so many letters on, a heap finds
+# the next merge.
+LONG_PIECE = 500
+
 # Pieces in the younger half of a Python worker's cache.  When it is full it becomes the older half,
 # and whatever is not used again goes.
 CACHED_PIECES = 150_000
@@ -114,9 +120,35 @@ class Encoder:
                 found[i] = merge_of(parts[i] << ID_BITS | parts[i + 1], NO_MERGE)
         return parts
 
+    def merge_long(self, piece: bytes) -> list[int]:
+        """The ids that :meth:`merge` gives, with the possible merges in a heap."""
+        merge_of = self.vocabulary.merges.get
+        parts: list[int | None] = [self.vocabulary.byte_ids[b] for b in piece]
+        after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
+        found = [merge_of(a << ID_BITS | b, NO_MERGE) for a, b in zip(parts, parts[1:])] + [NO_MERGE]
+        heap = [(merge, i) for i, merge in enumerate(found) if merge != NO_MERGE]
+        heapq.heapify(heap)
+        while heap:
+            merge, i = heapq.heappop(heap)
+            if found[i] != merge:
+                continue  # One of the two parts has changed since.
+            gone = after[i]
+            parts[i], parts[gone], found[gone] = merge & ID_MASK, None, NO_MERGE
+            after[i] = after[gone]
+            if after[i] < len(parts):
+                before[after[i]] = i
+            for left in (before[i], i):
+                if left >= 0:
+                    right = after[left]
+                    found[left] = merge_of(parts[left] << ID_BITS | parts[right], NO_MERGE) if right < len(parts) else NO_MERGE
+                    if found[left] != NO_MERGE:
+                        heapq.heappush(heap, (found[left], left))
+        return [part for part in parts if part is not None]
+
     def unseen(self, piece: str) -> tuple[int, ...]:
         """Token ids of a piece that the younger cache lacks."""
-        ids = self.older.get(piece) or tuple(self.merge(piece.encode()))
+        merge = self.merge if len(piece) < LONG_PIECE else self.merge_long
+        ids = self.older.get(piece) or tuple(merge(piece.encode()))
         if len(self.cache) >= self.cached_pieces:
             self.older, self.cache = self.cache, {}
         if len(piece) < 64:

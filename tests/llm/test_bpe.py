@@ -1,5 +1,7 @@
 import hashlib
 import os
+import random
+import time
 
 import pytest
 from hypothesis import given, settings
@@ -42,6 +44,21 @@ def test_same_ids_and_text_as_the_public_tokenizer(encoder, library):
     same()
 
 
+def test_long_words_have_the_same_ids(encoder, library):
+    rnd = random.Random(5)
+    words = ["a" * 5001, "".join(rnd.choices("aehinorst", k=20_000)), "é東" * 700, "".join(rnd.choices("!?.-=", k=3000))]
+    for word in words:
+        assert encoder.encode(word) == library.encode(word, add_special_tokens=False).ids
+        assert encoder.merge_long(word[:400].encode()) == encoder.merge(word[:400].encode())
+
+
+def test_a_million_letters_take_seconds(encoder):
+    word = "".join(random.Random(6).choices("abcdefghijklmnopqrstuvwxyz", k=1_000_000))
+    started = time.monotonic()
+    ids = encoder.encode(word)
+    assert time.monotonic() - started < 60 and bpe.decode(ids, encoder.vocabulary) == word
+
+
 def test_half_a_character_decodes_to_replacement(encoder, library):
     ids = encoder.encode("🙂")[:1]
     assert bpe.decode(ids, encoder.vocabulary) == library.decode(ids, skip_special_tokens=False)
