@@ -11,7 +11,7 @@ from collections import OrderedDict
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.atm import analytics, cash, checks, landing, models, outages, publish, refresh, reports, upserts, weather
+from starmart.atm import analytics, cash, checks, early_warnings, landing, models, outages, publish, refresh, reports, upserts, weather
 from starmart.atm.schema import DIM_DATE, FACT_ATM_TRANS
 from starmart.atm.star import AtmStar, build_star, materialize, repair_feed
 from starmart.atm.tables import SOURCE_POSITION, read_feed, read_lines, read_table, table_path, table_version
@@ -453,6 +453,11 @@ def nearest_working_atm_in_outage(spark: SparkSession, root: str) -> DataFrame:
     return outages.nearest_working_atm_in_outage(_feed(spark, root))
 
 
+def fault_sequences_before_outages(spark: SparkSession, root: str) -> DataFrame:
+    """Fault codes that came one after the other in the week before outages."""
+    return early_warnings.fault_sequences_before_outages(_feed(spark, root))
+
+
 def atm_idle_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Each machine's longest stretch between consecutive hours with transactions."""
     return analytics.atm_idle_gaps(_feed(spark, root))

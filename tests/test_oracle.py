@@ -3,9 +3,9 @@
 import pytest
 
 from oracle import assert_same, data_root, duck
-from starmart.atm import analytics, cash, checks, jobs, landing, outages, publish, refresh, reports, star, upserts, weather
+from starmart.atm import analytics, cash, checks, early_warnings, jobs, landing, outages, publish, refresh, reports, star, upserts, weather
 
-MODULES = [star, reports, analytics, checks, landing, outages, publish, upserts, refresh, cash, weather, outages]
+MODULES = [star, reports, analytics, checks, landing, outages, publish, upserts, refresh, cash, weather, early_warnings]
 CASES = sorted(
     {
         (attr[: -len("_SQL")].lower(), module.__name__, attr)
