@@ -193,17 +193,21 @@ def encode_documents(
     rows = docs.select(F.col(id_col), F.col(text_col).cast("string").alias("__text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gc.collect()  # What earlier tasks left in this worker.
         gc.disable()  # The cache holds very many tuples and no cycles.
-        encoder = Encoder(shared.value)
-        for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
-                ids = [
-                    np.array(encoder.encode(text or ""), np.int32) for text in part.column(1).to_pylist()
-                ]
-                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-                tokens = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
-                yield pa.RecordBatch.from_arrays([part.column(0), tokens], names=[id_col, "token_ids"])
+        try:
+            encoder = Encoder(shared.value)
+            for batch in batches:
+                for start in range(0, batch.num_rows, 500):
+                    part = batch.slice(start, 500)
+                    ids = [
+                        np.array(encoder.encode(text or ""), np.int32) for text in part.column(1).to_pylist()
+                    ]
+                    ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                    tokens = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
+                    yield pa.RecordBatch.from_arrays([part.column(0), tokens], names=[id_col, "token_ids"])
+        finally:
+            gc.enable()
 
     return rows.mapInArrow(run, f"`{id_col}` {rows.schema[0].dataType.simpleString()}, token_ids array<int>")
 
