@@ -179,15 +179,19 @@ def align_documents(docs: DataFrame, tokenizer_file: str, piece_file: str) -> Da
     """
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        gc.collect()  # What earlier tasks left in this worker.
         gc.disable()  # The aligner remembers very many tuples and no cycles.
-        aligner = Aligner(tokenizer_file, piece_file)
-        names = ["n_a", "n_b", "n_groups", "n_links", "groups", "pairs", "times"]
-        for frame in frames:
-            sizes = frame["text"].str.len().fillna(0).cumsum() // STRETCH_CHARS
-            for _, part in frame.groupby(sizes, sort=False):
-                found = pd.DataFrame(aligner.align(part["text"].tolist()), columns=names)
-                found.insert(0, "doc_id", part["doc_id"].array)
-                yield found
+        try:
+            aligner = Aligner(tokenizer_file, piece_file)
+            names = ["n_a", "n_b", "n_groups", "n_links", "groups", "pairs", "times"]
+            for frame in frames:
+                sizes = frame["text"].str.len().fillna(0).cumsum() // STRETCH_CHARS
+                for _, part in frame.groupby(sizes, sort=False):
+                    found = pd.DataFrame(aligner.align(part["text"].tolist()), columns=names)
+                    found.insert(0, "doc_id", part["doc_id"].array)
+                    yield found
+        finally:
+            gc.enable()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInPandas(
