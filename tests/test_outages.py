@@ -49,3 +49,20 @@ def test_equals_all_machines_compared(spark):
     for key, distance in want.items():
         assert (found[key] is None) == (distance is None)
         assert distance is None or math.isclose(found[key], distance, rel_tol=1e-6, abs_tol=1e-6)
+
+
+def test_goes_on_past_many_idle_places(spark):
+    at = lambda atm, hour, status, lat: {"atm_id": atm, "hour": hour, "atm_status": status, "atm_lat": lat}
+    street = [at(f"s{i}", 1, "Active", 55 + i * 0.005) for i in range(100)]
+    # The machine moved during its outage: few places near the first address, very many near the second.
+    outage = [at("moved", 5, "Inactive", 57.0), at("moved", 6, "Inactive", 55.3)]
+    working = [at("far", 5, "Active", 57.15), at("s30", 6, "Active", 55.15), at("s85", 5, "Active", 55.425)]
+    (found,) = nearest_working_atm_in_outage(feed(spark, *street, *outage, *working)).collect()
+    assert math.isclose(found.nearest_working_km, km((55.3, 8.0), (55.425, 8.0)), rel_tol=1e-6)
+
+
+def test_outages_are_not_sent_to_every_task(spark, capsys):
+    rows = [{"atm_id": "1", "atm_status": "Inactive"}, {"atm_id": "2"}]
+    nearest_working_atm_in_outage(feed(spark, *rows)).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
