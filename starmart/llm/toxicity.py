@@ -35,6 +35,9 @@ MAX_FEATURES = 20_000
 MIN_DOCUMENTS = 3
 MIN_CHI_SQUARE = 10.8
 
+# Texts whose features a task lists at once: a text has hundreds, each an object of its own.
+COUNTED_TEXTS = 200
+
 # Sentences less likely toxic than this count as neutral, so faint hints don't add up over a long text.
 SUSPICIOUS = 0.1
 
@@ -67,6 +70,20 @@ def features(text: str) -> set[str]:
     return words | {w[:STEM] + "~" for w in words if len(w) >= STEM}
 
 
+def feature_rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """A row with ``feature`` and ``toxic`` for each feature of each ``text``, ``COUNTED_TEXTS`` at a time."""
+    for frame in frames:
+        for start in range(0, len(frame), COUNTED_TEXTS):
+            part = frame.iloc[start : start + COUNTED_TEXTS]
+            found = [features(t) for t in part["text"]]
+            yield pd.DataFrame(
+                {
+                    "feature": [f for each in found for f in each],
+                    "toxic": np.repeat(part["toxic"].to_numpy(), list(map(len, found))),
+                }
+            )
+
+
 def telling_features(training: DataFrame) -> dict[str, float]:
     """Features of ``text`` whose share of documents differs between ``toxic`` 0 and 1.
 
@@ -74,22 +91,12 @@ def telling_features(training: DataFrame) -> dict[str, float]:
     speak together.  At most ``MAX_FEATURES`` come back, the most telling first.
     """
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            found = [features(t) for t in frame["text"]]
-            yield pd.DataFrame(
-                {
-                    "feature": [f for each in found for f in each],
-                    "toxic": np.repeat(frame["toxic"].to_numpy(), list(map(len, found))),
-                }
-            )
-
     totals = training.agg(F.count(F.lit(1)), F.sum("toxic")).first()
     n, positive = float(totals[0]), float(totals[1] or 0)
     if not 0 < positive < n:
         return {}
     a, held = F.sum("toxic").cast("double"), F.count(F.lit(1)).cast("double")
-    counts = training.mapInPandas(run, "feature string, toxic int").groupBy("feature").agg(
+    counts = training.mapInPandas(feature_rows, "feature string, toxic int").groupBy("feature").agg(
         a.alias("a"), held.alias("held")
     )
     gap = F.col("a") * n - F.col("held") * positive

@@ -1,6 +1,7 @@
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,3 +62,11 @@ def test_held_out_accuracy(spark, scale):
     scored = toxicity.toxicity_scores(spark, root).join(spark.read.parquet(f"{root}/labels.parquet"), "doc_id")
     hit = F.sum((F.col("predicted") == F.col("toxic")).cast("int")) / F.count(F.lit(1))
     assert scored.where("held_out").agg(hit).first()[0] >= 0.95
+
+
+def test_lists_features_of_few_texts_at_once():
+    texts = pd.DataFrame({"text": [f"word{i} and more" for i in range(1000)], "toxic": [i % 2 for i in range(1000)]})
+    parts = list(toxicity.feature_rows(iter([texts])))
+    assert max(map(len, parts)) <= 5 * toxicity.COUNTED_TEXTS
+    whole = pd.concat(parts)
+    assert len(whole) == 5000 and whole.loc[whole["feature"] == "more", "toxic"].tolist() == texts["toxic"].tolist()
