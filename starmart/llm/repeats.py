@@ -42,6 +42,9 @@ COUNTED = 64
 BATCH_BYTES = 3 << 20
 BUCKET_BYTES = 8 << 20
 
+# Bytes of a batch that are cut into segments at once: each takes dozens of bytes meanwhile.
+STRETCH_BYTES = 1 << 18
+
 # Blocks that a bucket is sorted in, one at a time, to bound memory.
 BLOCKS = 8
 
@@ -104,16 +107,25 @@ def segments(
     suffixes of one text.
     """
     joined = b"".join(texts)
-    sizes = np.array([len(t) for t in texts], np.int64)
-    starts = np.cumsum(sizes) - sizes
-    least = sliding_min(demoted(seed_hashes(joined), common), length - SEED + 1)
-    counts = np.maximum(sizes - length + 1, 0)
-    owner = np.repeat(np.arange(len(texts)), counts)
-    at = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts) + starts[owner]
-    bucket = spread(least[at], byte_words(joined, "<u8"), at, length)
+    stops = np.cumsum([len(t) for t in texts])
+    found = []
+    for start in range(0, len(joined) - length + 1, STRETCH_BYTES):
+        part = joined[start : start + STRETCH_BYTES + length - 1]
+        least = sliding_min(demoted(seed_hashes(part), common), length - SEED + 1)
+        at = np.arange(start, start + len(least))
+        owner = np.searchsorted(stops, at, "right")
+        whole = np.flatnonzero(at + length <= stops[owner])
+        bucket = spread(least[whole], byte_words(part, "<u8"), whole, length)
+        at, owner = at[whole], owner[whole]
+        first = np.flatnonzero(np.append(True, (bucket[1:] != bucket[:-1]) | (owner[1:] != owner[:-1]))[: len(at)])
+        found.append((owner[first], at[first], bucket[first]))
+    owner, at, bucket = map(np.concatenate, zip(*found))
+    # A segment may go on from one stretch to the next.
     first = np.flatnonzero(np.append(True, (bucket[1:] != bucket[:-1]) | (owner[1:] != owner[:-1])))
-    last = np.append(first[1:], len(at)) - 1
-    return joined, owner[first], at[first], at[last] + length, bucket[first]
+    owner, at, bucket = owner[first], at[first], bucket[first]
+    goes_on = np.append(owner[1:] == owner[:-1], False)
+    end = np.where(goes_on, np.append(at[1:], 0) + length - 1, stops[owner])
+    return joined, owner, at, end, bucket
 
 
 def dense_ranks(keys: np.ndarray) -> np.ndarray:
@@ -436,23 +448,28 @@ def cut(data: bytes, ranges: list[tuple[int, int]]) -> tuple[bytes, int]:
     return b"".join(kept), runs
 
 
-def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """``docs`` with a struct ``__cut`` of ``kept`` (bytes of the text left) and ``runs`` removed."""
+def without_repeats(docs: DataFrame, length: int = LENGTH, kind: str = "binary") -> DataFrame:
+    """``docs`` with a struct ``__cut``: ``kept`` is the text left, ``size`` its bytes, and ``runs`` how many were removed.
+
+    ``kept`` is of the type ``kind``; as a string it lacks characters that were cut in half.
+    """
     keyed = with_keys(docs)
     ranges = find_repeats(keyed, length).select(
         F.col("id").alias("__id"), F.col("twin").alias("__twin"), F.col("ranges").alias("__ranges")
     )
     joined = keyed.join(ranges, ["__id", "__twin"], "left")
 
-    @F.pandas_udf("kept binary, runs long")
+    @F.pandas_udf(f"kept {kind}, size long, runs long")
     def cut_texts(texts: pd.Series, removed: pd.Series) -> pd.DataFrame:
-        rows = [
-            cut(t.encode("utf-8", "replace"), [] if r is None else [(x["start"], x["end"]) for x in r])
-            for t, r in zip(texts, removed)
-        ]
-        return pd.DataFrame(rows, columns=["kept", "runs"])
-
-    cut_column = cut_texts(F.coalesce("text", F.lit("")), F.col("__ranges"))
+        rows = []
+        for text, found in zip(texts, removed):
+            kept, runs = cut(text.encode("utf-8", "replace"), [] if found is None else [(x["start"], x["end"]) for x in found])
+            rows.append((kept.decode("utf-8", "ignore") if kind == "string" else kept, len(kept), runs))
+        return pd.DataFrame(rows, columns=["kept", "size", "runs"])
+
+    # Spark would copy a deterministic function into every filter and column that uses its result, and each
+    # copy has a Python worker of its own in every task.
+    cut_column = cut_texts.asNondeterministic()(F.coalesce("text", F.lit("")), F.col("__ranges"))
     return joined.select(*docs.columns, cut_column.alias("__cut"))
 
 
@@ -465,7 +482,7 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     return without_repeats(docs.select("doc_id", "text"), length).select(
         "doc_id",
         size.alias("n_bytes"),
-        (size - F.octet_length("__cut.kept")).alias("n_removed"),
+        (size - F.col("__cut.size")).alias("n_removed"),
         F.col("__cut.runs").alias("n_spans"),
         F.sha2("__cut.kept", 256).alias("kept_sha256"),
     )
@@ -481,13 +498,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     Documents of which nothing is left are dropped, those that were empty before stay.
     """
-    left = without_repeats(docs, length)
-
-    @F.pandas_udf("string")
-    def whole_characters(kept: pd.Series) -> pd.Series:
-        return kept.map(lambda b: b.decode("utf-8", "ignore"))
-
-    text = F.when(F.col("__cut.runs") > 0, whole_characters("__cut.kept")).otherwise(F.col("text"))
-    return left.where((F.octet_length("__cut.kept") > 0) | (F.col("__cut.runs") == 0)).select(
+    left = without_repeats(docs, length, "string")
+    text = F.when(F.col("__cut.runs") > 0, F.col("__cut.kept")).otherwise(F.col("text"))
+    return left.where((F.col("__cut.size") > 0) | (F.col("__cut.runs") == 0)).select(
         *(text.alias(c) if c == "text" else F.col(c) for c in docs.columns)
     )

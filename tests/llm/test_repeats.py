@@ -115,3 +115,24 @@ def test_a_common_string_fills_no_bucket(spark):
         return np.bincount(np.unique(bucket, return_inverse=True)[1], end - start - 49).max()
 
     assert largest(None) > 10_000 and largest(common) <= 20 * 43
+
+
+def test_texts_are_cut_in_one_pass(spark):
+    """Each pass over the texts has a Python worker of its own in every task."""
+    docs = spark.createDataFrame([(1, "a" * 80), (2, "a" * 80 + "b")], "doc_id long, text string")
+    for left in (repeats.remove_repeats(docs), repeats.repeated_passages(docs)):
+        plan = left._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("cut_texts(") == 1 and plan.count("ArrowEvalPython") == 1
+
+
+def test_segments_are_the_same_however_few_bytes_are_cut_at_once(monkeypatch):
+    rng = np.random.default_rng(5)
+    texts = ["".join(rng.choice(list("abc"), n)).encode() for n in (50, 700, 51, 0, 49, 300)]
+    whole = repeats.segments(texts, 50)
+    monkeypatch.setattr(repeats, "STRETCH_BYTES", 64)
+    assert all(np.array_equal(a, b) for a, b in zip(whole[1:], repeats.segments(texts, 50)[1:]))
+    joined, owner, start, end, _ = whole
+    seen = {(n, p) for n, a, b in zip(owner.tolist(), start.tolist(), end.tolist()) for p in range(a, b - 49)}
+    stops = np.cumsum([len(t) for t in texts])
+    assert joined == b"".join(texts)
+    assert seen == {(n, p) for n, t in enumerate(texts) for p in range(stops[n] - len(t), stops[n] - 49)}
