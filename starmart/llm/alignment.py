@@ -17,6 +17,7 @@ from __future__ import annotations
 import gc
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterator
 from itertools import chain
 
@@ -80,8 +81,9 @@ class Aligner:
         self.first = tiktoken.Encoding("first", pat_str=PIECE, mergeable_ranks=ranks, special_tokens={})
         self.second = SentencePieceProcessor(model_file=piece_file)
         self.bytes = vocabulary.token_bytes, piece_bytes(self.second)
-        self.sizes = tuple([len(b) for b in side] for side in self.bytes)
-        self.lengths = tuple(np.array(side) for side in self.sizes)
+        self.lengths = tuple(np.array([len(b) for b in side]) for side in self.bytes)
+        # Within a window, ids of the second side come after all those of the first.
+        self.both_sizes = np.concatenate(self.lengths).tolist()
         self.spaced = tuple(np.array([b[:1] == b" " for b in side]) for side in self.bytes)
         self.key_type = np.min_scalar_type(len(self.bytes[0]) * len(self.bytes[1]) - 1)
         # An id as it is written within a group, at the end of its first side, and at its end.
@@ -89,20 +91,25 @@ class Aligner:
         self.written = [f"{i}{mark}" for mark in ",|;" for i in range(self.ids)]
         self.known = Known(self.learn)
 
-    def learn(self, window: tuple[tuple[int, ...], tuple[int, ...]]) -> list[int]:
+    def learn(self, window: bytes) -> bytes:
         """How many tokens each group of a window has on either side: a group ends where both sides have a token's end."""
-        (first, second), (sizes_a, sizes_b) = window, self.sizes
+        ids = array("I", window)
+        n = sum(map(len(self.bytes[0]).__gt__, ids))
+        if n == 1 or len(ids) == n + 1:
+            return array("I", (n, len(ids) - n)).tobytes()  # One token fills the window.
+        sizes = [self.both_sizes[i] for i in ids]
         groups = []
-        a = b = stop_b = ahead = 0  # The second side is so many bytes ahead of the first.
-        for stop_a, token in enumerate(first, 1):
-            ahead -= sizes_a[token]
+        a = ahead = 0  # The second side is so many bytes ahead of the first.
+        b = stop_b = n
+        for stop_a, size in enumerate(sizes[:n], 1):
+            ahead -= size
             while ahead < 0:
-                ahead += sizes_b[second[stop_b]]
+                ahead += sizes[stop_b]
                 stop_b += 1
             if not ahead:
                 groups += stop_a - a, stop_b - b
                 a, b = stop_a, stop_b
-        return groups
+        return array("I", groups).tobytes()
 
     def encode(self, text: str) -> tuple[list[int], list[int]] | None:
         """Both tokenizers' ids of a text after a space; None where either's bytes are not the text."""
@@ -124,10 +131,14 @@ class Aligner:
             marked.append(np.flatnonzero(spaced[ids]))
         # Every text starts with a space, so its start is among the anchors.
         _, a, b = np.intersect1d(*(s[m] for s, m in zip(starts, marked)), assume_unique=True, return_indices=True)
-        a, b = np.append(marked[0][a], len(first)).tolist(), np.append(marked[1][b], len(second)).tolist()
-        left, right = tuple(first.tolist()), tuple(second.tolist())
-        windows = [(left[i:j], right[k:l]) for i, j, k, l in zip(a, a[1:], b, b[1:])]
-        sizes = np.fromiter(chain.from_iterable(map(self.known.__getitem__, windows)), np.int64)
+        a, b = np.append(marked[0][a], len(first)), np.append(marked[1][b], len(second))
+        # A window is a string of bytes, the ids of both sides one after the other, which is quick to look up.
+        ids = np.empty(len(first) + len(second), np.uint32)
+        ids[np.arange(len(first)) + np.repeat(b[:-1], np.diff(a))] = first
+        ids[np.arange(len(second)) + np.repeat(a[1:], np.diff(b))] = second + len(self.bytes[0])
+        packed, edges = ids.tobytes(), ((a + b) * ids.itemsize).tolist()
+        windows = map(packed.__getitem__, map(slice, edges, edges[1:]))
+        sizes = np.frombuffer(b"".join(map(self.known.__getitem__, windows)), np.uint32).astype(np.int64)
         return sizes[::2], sizes[1::2]
 
     def align(self, texts: list[str | None]) -> list[tuple[int, int, int, int, str, bytes, bytes]]:

@@ -76,3 +76,14 @@ def test_long_texts_are_cut_where_no_token_goes_on(monkeypatch):
     whole = alignment.Aligner(*FILES).align([text])
     monkeypatch.setattr(alignment, "STRETCH_CHARS", 50)
     assert len(list(alignment.stretches(text))) > 30 and alignment.Aligner(*FILES).align([text]) == whole
+
+
+def test_a_window_is_remembered_by_its_packed_ids():
+    aligner = alignment.Aligner(*FILES)
+    text = "Hello antidisestablishmentarianism, 3.14159 times"
+    (_, _, n_groups, *_), = aligner.align([text])
+    assert all(type(key) is bytes for key in aligner.known)
+    assert sum(len(groups) // 8 for groups in aligner.known.values()) == n_groups
+    held = dict(aligner.known)
+    aligner.align([text, text])
+    assert aligner.known == held
