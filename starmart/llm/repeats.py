@@ -1,9 +1,16 @@
 """Removal of passages that repeat what an earlier document says.
 
 Every byte string of ``length`` bytes that also starts in a document with a
-smaller id is removed, overlaps included.  To find them, all suffixes of all
-documents are sorted as far as ``length`` bytes, block by block.  A suffix
-belongs to the bucket of the smallest hashed ``SEED``-byte string in its first
+smaller id is removed, overlaps included.  To find them, suffixes of all
+documents are sorted as far as ``length`` bytes, block by block.
+
+Suffixes that repeat nothing are left out beforehand.  The key of a suffix is the
+smallest hash among the strings of about half the ``length`` in its beginning, so
+equal beginnings have equal keys, and a suffix whose key no other document has is
+unique.  Neighbours in a text mostly share a key, so keys take far less space
+than the suffixes.
+
+A suffix belongs to the bucket of the smallest hashed ``SEED``-byte string in its first
 ``length`` bytes, so equal beginnings share a bucket, and so do most neighbours
 in a text: they travel together as one segment of it.  Common strings come last
 in that choice, so none of them fills a bucket.  One bucket is sorted at
@@ -45,6 +52,9 @@ BUCKET_BYTES = 8 << 20
 # Bytes of a batch that are cut into segments at once: each takes dozens of bytes meanwhile.
 STRETCH_BYTES = 1 << 18
 
+# Bytes of text whose keys are compared at once.
+KEYED_BYTES = 32 << 20
+
 # Blocks that a bucket is sorted in, one at a time, to bound memory.
 BLOCKS = 8
 
@@ -65,9 +75,14 @@ def byte_words(data: bytes, kind: str) -> np.ndarray:
     return np.ndarray(len(data) - 7, kind, data, strides=(1,))
 
 
-def seed_hashes(data: bytes) -> np.ndarray:
-    """A hash of the ``SEED`` bytes from every position of ``data`` on."""
-    mixed = byte_words(data, "<u8") * MIX
+def seed_hashes(data: bytes, size: int = SEED) -> np.ndarray:
+    """A hash of the ``size`` bytes, a multiple of 8, from every position of ``data`` on."""
+    words, n = byte_words(data, "<u8"), len(data) - size + 1
+    mixed = words[:n] * MIX
+    for at in range(8, size, 8):
+        mixed ^= mixed >> np.uint64(29)
+        mixed ^= words[at : at + n]
+        mixed *= MIX
     mixed ^= mixed >> np.uint64(31)
     mixed *= np.uint64(0xBF58476D1CE4E5B9)
     return mixed ^ (mixed >> np.uint64(32))
@@ -99,19 +114,19 @@ def sliding_min(values: np.ndarray, span: int) -> np.ndarray:
 
 
 def segments(
-    texts: list[bytes], length: int, common: np.ndarray | None = None
+    texts: list[bytes], length: int, common: np.ndarray | None = None, seed: int = SEED
 ) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The joined texts, and text number, start, end and bucket hash of each segment.
 
     A segment holds the first ``length`` bytes of one or more neighbouring
-    suffixes of one text.
+    suffixes of one text.  ``seed`` is the length of the strings that choose the bucket.
     """
     joined = b"".join(texts)
     stops = np.cumsum([len(t) for t in texts])
     found = []
     for start in range(0, len(joined) - length + 1, STRETCH_BYTES):
         part = joined[start : start + STRETCH_BYTES + length - 1]
-        least = sliding_min(demoted(seed_hashes(part), common), length - SEED + 1)
+        least = sliding_min(demoted(seed_hashes(part, seed), common), length - seed + 1)
         at = np.arange(start, start + len(least))
         owner = np.searchsorted(stops, at, "right")
         whole = np.flatnonzero(at + length <= stops[owner])
@@ -128,6 +143,20 @@ def segments(
     return joined, owner, at, end, bucket
 
 
+def keyed_segments(
+    texts: list[bytes], length: int, bits: int
+) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The joined texts, and text number, start, end and key (of so many ``bits``) of each segment with one key."""
+    joined, owner, start, end, key = segments(texts, length, seed=length // 16 * 8)
+    return joined, owner, start, end, (key & np.uint64((1 << bits) - 1)).view(np.int64)
+
+
+def run_edges(flags: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where runs of set ``flags`` with one owner open and where they close."""
+    joins = flags[1:] & flags[:-1] & (owner[1:] == owner[:-1])
+    return flags & ~np.append(False, joins), flags & ~np.append(joins, False)
+
+
 def dense_ranks(keys: np.ndarray) -> np.ndarray:
     """The rank of each key among the distinct ones."""
     order = np.argsort(keys)
@@ -269,6 +298,21 @@ def unpack(payload: bytes) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray, n
     return raw[8 + 40 * n :], np.cumsum(documents), twins, starts, sizes, blocks
 
 
+def pack_keys(keys: np.ndarray, documents: np.ndarray, twins: np.ndarray) -> bytes:
+    """Ascending keys with their document ids and twins, compressed."""
+    columns = [np.diff(keys, prepend=0), documents, twins]
+    planes = b"".join(c.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes() for c in columns)
+    return zstandard.ZstdCompressor(level=3).compress(planes)
+
+
+def unpack_keys(payload: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys, document ids and twins from :func:`pack_keys`."""
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(payload), np.uint8)
+    keys, documents, twins = (np.ascontiguousarray(p.T).view("<i8").ravel() for p in planes.reshape(3, 8, -1))
+    return np.cumsum(keys), documents, twins
+
+
+KEYS = "id long, twin long, key long"
 RANGES = "bucket int, payload binary, id long, twin long, start long, end long"
 
 
@@ -303,24 +347,90 @@ def common_seeds(rows: DataFrame) -> np.ndarray | None:
     return table
 
 
+def long_texts(batch: pd.DataFrame, length: int) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """The texts of at least ``length`` bytes, with their document ids and twins."""
+    texts = [t.encode("utf-8", "replace") for t in batch["text"]]
+    keep = [i for i, t in enumerate(texts) if len(t) >= length]
+    return [texts[i] for i in keep], batch["id"].to_numpy()[keep], batch["twin"].to_numpy()[keep]
+
+
+def text_starts(texts: list[bytes]) -> np.ndarray:
+    """Where each text starts in the joined ones."""
+    sizes = np.array([len(t) for t in texts])
+    return np.cumsum(sizes) - sizes
+
+
+def deal_keys(frames: Iterator[pd.DataFrame], buckets: int, length: int, bits: int) -> Iterator[pd.DataFrame]:
+    """Packed keys for every bucket, and those of each text already known to be in several documents."""
+    for batch in batches(frames):
+        texts, ids, twins = long_texts(batch, length)
+        if not texts:
+            continue
+        _, owner, _, _, keys = keyed_segments(texts, length, bits)
+        order = np.argsort(keys, kind="stable")
+        keys, owner = keys[order], owner[order]
+        once = np.append(True, (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1]))
+        keys, documents, twins = keys[once], ids[owner[once]], twins[owner[once]]
+        shared = np.zeros(len(keys), bool)
+        shared[shared_keys(keys, documents)] = True
+        known = pd.DataFrame({"id": documents[shared], "twin": twins[shared], "key": keys[shared]})
+        yield known.assign(bucket=-1 - known["id"] % buckets, payload=None)
+        # Of a key in several documents, the first one tells the other batches.
+        sent = ~shared | np.append(True, keys[1:] != keys[:-1])
+        keys, documents, twins = keys[sent], documents[sent], twins[sent]
+        target = keys // (1 + (1 << bits) // buckets)
+        cuts = np.flatnonzero(np.append(True, target[1:] != target[:-1]))
+        stops = np.append(cuts, len(keys))[1:]
+        packed = [pack_keys(keys[a:b], documents[a:b], twins[a:b]) for a, b in zip(cuts, stops)]
+        yield pd.DataFrame({"bucket": target[cuts], "payload": packed, "id": 0, "twin": 0, "key": 0})
+
+
+def match_keys(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The keys of each text that other documents have too, from rows sorted by bucket; one bucket in memory at a time."""
+    held: list[bytes] = []
+    current = None
+
+    def settle() -> pd.DataFrame:
+        keys, documents, twins = map(np.concatenate, zip(*map(unpack_keys, held)))
+        held.clear()
+        shared = shared_keys(keys, documents)
+        return pd.DataFrame({"id": documents[shared], "twin": twins[shared], "key": keys[shared]})
+
+    for frame in frames:
+        yield frame.loc[frame["bucket"] < 0, ["id", "twin", "key"]]
+        for bucket, payload in zip(frame["bucket"], frame["payload"]):
+            if bucket < 0:
+                continue
+            if bucket != current and held:
+                yield settle()
+            current = bucket
+            held.append(payload)
+    if held:
+        yield settle()
+
+
 def deal_segments(
-    frames: Iterator[pd.DataFrame], buckets: int, length: int, common: np.ndarray | None
+    frames: Iterator[pd.DataFrame], buckets: int, length: int, common: np.ndarray | None, bits: int
 ) -> Iterator[pd.DataFrame]:
-    """Packed segments for every bucket, and ranges already known to repeat an earlier document."""
+    """Packed segments for every bucket, and ranges already known to repeat an earlier document.
+
+    Only stretches with the keys in ``keys``, which other documents have too, are cut into segments.
+    """
     for batch in batches(frames):
-        texts = [t.encode("utf-8", "replace") for t in batch["text"]]
-        keep = [i for i, t in enumerate(texts) if len(t) >= length]
-        if not keep:
-            continue
-        texts, ids, twins = [texts[i] for i in keep], batch["id"].to_numpy()[keep], batch["twin"].to_numpy()[keep]
+        texts, ids, twins = long_texts(batch, length)
+        shared = np.unique(np.concatenate(batch["keys"].to_list()))
+        joined, owner, start, end, keys = keyed_segments(texts, length, bits)
+        opens, closes = run_edges(np.isin(keys, shared), owner)
+        owner, start, end = owner[opens], start[opens], end[closes]
+        skipped = start - text_starts(texts)[owner]
+        texts, ids, twins = [joined[a:b] for a, b in zip(start.tolist(), end.tolist())], ids[owner], twins[owner]
         joined, owner, start, end, bucket = segments(texts, length, common)
-        offset = (np.cumsum([len(t) for t in texts]) - [len(t) for t in texts])[owner]
+        offset = (text_starts(texts) - skipped)[owner]
         documents, twins = ids[owner], twins[owner]
         parts = [joined[a:b] for a, b in zip(start.tolist(), end.tolist())]
         known = first_documents(parts, documents) < documents
         # Neighbouring segments overlap, so those known in a row are one range.
-        joins = known[1:] & known[:-1] & (owner[1:] == owner[:-1])
-        opens, closes = known & ~np.append(False, joins), known & ~np.append(joins, False)
+        opens, closes = run_edges(known, owner)
         yield pd.DataFrame(
             {
                 "bucket": -1 - (documents[opens] % buckets), "payload": None, "id": documents[opens],
@@ -424,7 +534,25 @@ def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     buckets = 1 + total // BUCKET_BYTES
     # Fewer bytes than this hold no common string.
     common = common_seeds(rows) if total > COMMON else None
-    dealt = rows.mapInPandas(lambda frames: deal_segments(frames, buckets, length, common), RANGES)
+    # With 64 values for every byte of text, few keys are equal by chance.
+    bits = min(63, int(total).bit_length() + 6)
+    groups = 1 + total // KEYED_BYTES
+    keys = (
+        rows.mapInPandas(lambda frames: deal_keys(frames, groups, length, bits), f"bucket int, payload binary, {KEYS}")
+        .repartition(int(groups), "bucket")
+        .sortWithinPartitions("bucket")
+        .mapInPandas(match_keys, KEYS)
+        .groupBy(F.col("id").alias("__id"), F.col("twin").alias("__twin"))
+        .agg(F.collect_list("key").alias("__keys"))
+    )
+    names = {"__id": "id", "__twin": "twin", "text": "text", "__keys": "keys"}
+
+    def deal(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        some = (frame[list(names)].rename(columns=names) for frame in frames)
+        return deal_segments(some, buckets, length, common, bits)
+
+    # All columns stay, so that Spark shuffles the texts once for this join and for that in without_repeats.
+    dealt = docs.join(keys, ["__id", "__twin"]).mapInPandas(deal, RANGES)
     found = (
         dealt.repartition(int(buckets), "bucket")
         .sortWithinPartitions("bucket")

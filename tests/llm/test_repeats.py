@@ -1,6 +1,7 @@
 import hashlib
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from starmart.llm import repeats
@@ -136,3 +137,32 @@ def test_segments_are_the_same_however_few_bytes_are_cut_at_once(monkeypatch):
     stops = np.cumsum([len(t) for t in texts])
     assert joined == b"".join(texts)
     assert seen == {(n, p) for n, t in enumerate(texts) for p in range(stops[n] - len(t), stops[n] - 49)}
+
+
+def test_only_what_other_documents_have_too_is_sorted():
+    """Of texts that share a passage, little more than that is sent on."""
+    rng = np.random.default_rng(6)
+    shared = "".join(rng.choice(list("abcdefgh"), 200))
+    texts = ["".join(rng.choice(list("abcdefgh"), 3000)) for _ in range(20)]
+    texts = [t + shared * (i % 5 == 0) for i, t in enumerate(texts)]
+    frames = pd.DataFrame({"id": range(20), "twin": 0, "text": texts})
+    sent = []
+    found = pd.concat(repeats.match_keys([pd.concat(repeats.deal_keys([frames], 3, 50, 40)).sort_values("bucket")]))
+    assert set(found["id"]) == {0, 5, 10, 15}
+    frames = frames.merge(found.groupby(["id", "twin"])["key"].agg(list).rename("keys").reset_index())
+    for out in repeats.deal_segments([frames], 1, 50, None, 40):
+        for payload in out["payload"].dropna():
+            _, documents, _, starts, sizes, _ = repeats.unpack(payload)
+            sent += zip(documents.tolist(), starts.tolist(), (starts + sizes).tolist())
+    assert sent and all(start > 2900 for _, start, _ in sent)
+
+
+def test_texts_are_shuffled_once(spark):
+    docs = spark.range(2000).selectExpr("id doc_id", "repeat(concat(id % 900, ' some words '), 20) text")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        left = repeats.repeated_passages(docs)
+        left.collect()
+        assert "ReusedExchange" in left._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
