fault_sequences_before_outages: count with running numbers, without lookups

Symptom: The query shuffled about ten times the size of the feed it read; more than half of that went into finding how many outages and working hours each sequence precedes.
Evidence: Over 2.1 million feed rows (42 MB) 430 MB were written to shuffles. The 11 million three-code rows were stored, read back and joined with looked-up running numbers, which alone wrote 147 MB.
Fix: Every machine hour now carries its running numbers a week later and those at the next hour with the same code, so each sequence is counted by subtraction, in the pass that finds it. Hours with faults are distinct already and are not made distinct again.
Effect: at 1 GB of input CPU 1299 -> 573 s, shuffle 5.34 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 0.56 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 743 -> 436 MB; at 6 GB of input CPU 4743 -> 1790 s, shuffle 26.77 -> 10.25 GB, spill 0.00 -> 0.92 GB, read 7.41 -> 2.45 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 808 -> 906 MB; with hot keys, at 1 GB of input CPU 1071 -> 510 s, shuffle 4.44 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 0.48 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 709 -> 436 MB.

@@ -21,6 +21,12 @@ LEAST_PERCENT = 1
 
 CODES = ["first_code", "second_code", "third_code"]
 
+# Running numbers of a machine's outages and working hours: up to an hour, up to the next
+# hour with the same code, and up to ``WITHIN_HOURS`` after the hour.
+NUMBERS = ["outages", "working"]
+NEXT = [f"next_{n}" for n in NUMBERS]
+IN_A_WEEK = [f"{n}_in_a_week" for n in NUMBERS]
+
 
 def hours_with_faults(feed: DataFrame) -> DataFrame:
     """Per machine and hour (counted from 1970) its fault codes, with running numbers of outages and working hours."""
@@ -31,26 +37,28 @@ def hours_with_faults(feed: DataFrame) -> DataFrame:
     )
     in_order = Window.partitionBy("atm_id").orderBy("hour")
     begins = F.col("down") & ~F.coalesce(F.lag("down").over(in_order), F.lit(False))
+
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_a_week = in_order.rangeBetween(Window.unboundedPreceding, WITHIN_HOURS)
+    counts = [F.count_if("begins"), F.count_if(~F.col("down"))]
     return hours.withColumn("begins", begins).select(
         "atm_id", "hour", "codes", "begins", "down",
-        F.struct(F.count_if("begins").over(so_far).alias("outages"), F.count_if(~F.col("down")).over(so_far).alias("working")).alias("so_far"),
+        *(count.over(so_far).alias(n) for count, n in zip(counts, NUMBERS)),
+        *(count.over(in_a_week).alias(n) for count, n in zip(counts, IN_A_WEEK)),
     )
 
 
-def support(hours: DataFrame, found: DataFrame, codes: list[str], least: float) -> DataFrame:
+def support(found: DataFrame, codes: list[str], least: float) -> DataFrame:
     """``outages`` and ``working`` hours that each sequence precedes, for those before ``least`` outages.
 
     A row of ``found`` holds from the hour after its last fault until the same code
-    comes again or its first fault is too old.  These stretches never overlap, so
-    what lies in them is a difference of running numbers.
+    comes again or its first fault is too old.  These stretches never overlap, so what
+    lies in them is a difference of running numbers, and the lesser number belongs to
+    the earlier end.  A row whose first fault was too old from the start adds nothing.
     """
-    ends = found.withColumn("until", F.least("next_hour", F.col("start") + WITHIN_HOURS))
-    moments = ends.select("atm_id", F.col("until").alias("hour")).distinct()
-    passed = last_before(hours.select("atm_id", "hour", "so_far"), moments, ["atm_id"], "hour", "so_far")
-    counted = ends.join(passed.select("atm_id", F.col("hour").alias("until"), F.col("so_far").alias("then")), ["atm_id", "until"])
-    sums = [F.sum(F.col(f"then.{n}") - F.col(f"so_far.{n}")).alias(n) for n in ("outages", "working")]
-    return counted.groupBy(*codes).agg(*sums).where(F.col("outages") >= least)
+    within = lambda n: F.greatest(F.least(f"next_{n}", f"{n}_in_a_week") - F.col(n), F.lit(0))
+    sums = [F.sum(within(n)).alias(n) for n in NUMBERS]
+    return found.groupBy(*codes).agg(*sums).where(F.col("outages") >= least)
 
 
 def fault_sequences_before_outages(feed: DataFrame) -> DataFrame:
@@ -68,26 +76,27 @@ def fault_sequences_before_outages(feed: DataFrame) -> DataFrame:
     outages, working = hours.agg(F.count_if("begins"), F.count_if(~F.col("down"))).first()
     least = max(outages * LEAST_PERCENT / 100, 1)
 
-    faults = hours.select("atm_id", "hour", "so_far", F.explode("codes").alias("code"))
-    again = F.lead("hour").over(Window.partitionBy("atm_id", "code").orderBy("hour")).alias("next_hour")
-    last = faults.select("atm_id", "hour", "so_far", F.col("code").alias("second_code"), again)
-    asked = faults.select("atm_id", (F.col("hour") - 1).alias("hour")).distinct().join(faults.select("atm_id", "code").distinct(), "atm_id")
-    known = faults.select("atm_id", "code", "hour", F.col("hour").alias("start"))
-    earlier = last_before(known, asked, ["atm_id", "code"], "hour", "start").select(
-        "atm_id", F.col("code").alias("first_code"), (F.col("hour") + 1).alias("hour"), "start"
+    faulty = hours.where(F.size("codes") > 0)
+    faults = faulty.select("atm_id", "hour", *NUMBERS, *IN_A_WEEK, F.explode("codes").alias("code"))
+    same_code = Window.partitionBy("atm_id", "code").orderBy("hour")
+    again = [F.lead(n).over(same_code).alias(after) for n, after in zip(NUMBERS, NEXT)]
+    last = faults.select("atm_id", "hour", *NUMBERS, F.col("code").alias("second_code"), *again)
+    asked = faulty.select("atm_id", (F.col("hour") - 1).alias("hour")).join(faults.select("atm_id", "code").distinct(), "atm_id")
+    known = faults.select("atm_id", "code", "hour", F.struct(F.col("hour").alias("start"), *IN_A_WEEK).alias("first"))
+    earlier = last_before(known, asked, ["atm_id", "code"], "hour", "first").select(
+        "atm_id", F.col("code").alias("first_code"), (F.col("hour") + 1).alias("hour"), "first.*"
     )
     recent = F.col("hour") - F.col("start") < WITHIN_HOURS
     pairs = store(earlier.where(recent).join(last, ["atm_id", "hour"]), "fault-pairs")
-    two = store(support(hours, pairs, CODES[:2], least), "frequent-pairs")
+    two = store(support(pairs, CODES[:2], least), "frequent-pairs")
 
     frequent = pairs.join(two.select(*CODES[:2]), CODES[:2], "left_semi")
     ending = frequent.select(
         "atm_id", F.col("first_code").alias("second_code"), F.col("second_code").alias("third_code"),
-        F.col("start").alias("middle"), "hour", "next_hour", "so_far",
+        F.col("start").alias("middle"), *NUMBERS, *NEXT,
     )
-    opening = frequent.select("atm_id", "first_code", "second_code", F.col("hour").alias("middle"), "start")
-    triples = opening.join(ending, ["atm_id", "second_code", "middle"]).where(recent)
-    three = support(hours, store(triples, "fault-triples"), CODES, least)
+    opening = frequent.select("atm_id", "first_code", "second_code", F.col("hour").alias("middle"), *IN_A_WEEK)
+    three = support(opening.join(ending, ["atm_id", "second_code", "middle"]), CODES, least)
 
     both = reduce(DataFrame.unionByName, [two.withColumn("third_code", F.lit(None).cast("string")), three])
     return both.select(

@@ -66,3 +66,18 @@ def test_no_outages_and_empty_feed(spark):
     table = feed(spark, at(0, message_code="A"), at(1, message_code="B"), at(2))
     assert fault_sequences_before_outages(table).collect() == []
     assert fault_sequences_before_outages(table.limit(0)).collect() == []
+
+
+def test_rows_without_machine_hour_or_code_and_repeated_rows_change_nothing(spark):
+    rows = [at(0, message_code="A"), at(2, message_code="B"), at(2), at(3, message_code="C"), at(5, atm_status="Inactive"), at(7)]
+    odd = [at(1, atm_id=None, message_code="A"), at(1, month=None, message_code="A"), {"hour": 25, "message_code": "B"}, at(1, message_code=None)]
+    want = [("A", "B", None, 1, 100.0, 40.0), ("A", "B", "C", 1, 100.0, 20.0), ("A", "C", None, 1, 100.0, 20.0), ("B", "C", None, 1, 100.0, 20.0)]
+    by_codes = lambda r: tuple(code or "" for code in r[:3])
+    got = [tuple(r) for r in fault_sequences_before_outages(feed(spark, *rows, *rows[:3], *odd)).collect()]
+    assert sorted(got, key=by_codes) == [(*r[:5], pytest.approx(r[5])) for r in want]
+
+
+def test_found_sequences_are_counted_without_another_lookup(spark, capsys):
+    fault_sequences_before_outages(feed(spark, at(0, message_code="A"), at(1, message_code="B"), at(2, atm_status="Inactive"))).explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "Window" not in plan
