@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.atm.analytics import ATM_OUTAGE_RUNS_SQL, atm_outage_runs, machine_hours
-from starmart.atm.schema import ACTIVE
+from starmart.atm.schema import ACTIVE, INACTIVE
 from starmart.atm.sql_helpers import hour_ts
 from starmart.operators.asof import last_before
 from starmart.operators.places import cube, cubes_around, great_circle_km, half_chord, on_globe
@@ -79,18 +79,19 @@ def nearest_working_atm_in_outage(feed: DataFrame) -> DataFrame:
     Outages are many and take little room in files, from which Spark judges whether a
     table is small enough to send to every task.  Their joins are therefore merges.
     """
-    hours = store(
-        machine_hours(feed).groupBy("atm_id", F.col("ts").alias("hour"), F.col("atm_lat").alias("lat"), F.col("atm_lon").alias("lon"))
-        .agg(F.bool_or(F.coalesce(F.col("atm_status") == ACTIVE, F.lit(False))).alias("active")),
-        "machine-hours",
-    )
     outages = store(atm_outage_runs(feed).select(*OUTAGE), "outages")
-    here = hours.where(on_globe(F.col("lat"), F.col("lon")))
+    on_map = machine_hours(feed).where(on_globe(F.col("atm_lat"), F.col("atm_lon")))
+
+    def seen(status: str) -> DataFrame:
+        """Where and when machines had rows of this status, as ``atm_id``, ``hour``, ``lat`` and ``lon``."""
+        place = [F.col("ts").alias("hour"), F.col("atm_lat").alias("lat"), F.col("atm_lon").alias("lon")]
+        return on_map.where(F.col("atm_status") == status).select("atm_id", *place)
 
-    # A machine's outages don't overlap, so an hour can only belong to the last one that began before it.
+    # An outage has inactive rows only, and a machine's outages don't overlap: an hour with such
+    # rows can only belong to the last outage that began before it.
     began = outages.select("atm_id", F.col("outage_start").alias("hour"), F.struct("outage_start", "outage_end").alias("outage"))
     still_open = (
-        last_before(began, here.select("atm_id", "hour", "lat", "lon"), ["atm_id"], "hour", "outage")
+        last_before(began, seen(INACTIVE).distinct(), ["atm_id"], "hour", "outage")
         .where(F.col("hour") <= F.col("outage.outage_end"))
         .select("atm_id", "outage.*", "lat", "lon")
         .distinct()
@@ -98,7 +99,7 @@ def nearest_working_atm_in_outage(feed: DataFrame) -> DataFrame:
     # Counted backwards, the last hour not after a moment is the next one from it on.
     backwards = lambda hour: -F.unix_seconds(F.col(hour).cast("timestamp"))
     known = store(
-        next_at_work(here.where("active")).select(
+        next_at_work(seen(ACTIVE)).select(
             F.col("lat").alias("other_lat"), F.col("lon").alias("other_lon"), backwards("hour").alias("from"), "next"
         ),
         "working-hours",

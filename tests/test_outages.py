@@ -5,7 +5,9 @@ import random
 
 from helpers import feed
 
+from starmart.atm import outages
 from starmart.atm.outages import nearest_working_atm_in_outage
+from starmart.operators.asof import last_before
 
 HOURS = 30
 
@@ -66,3 +68,28 @@ def test_outages_are_not_sent_to_every_task(spark, capsys):
     nearest_working_atm_in_outage(feed(spark, *rows)).explain()
     plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_odd_rows_and_repeated_rows_change_nothing(spark):
+    outage = [{"atm_id": "down", "atm_status": "Inactive"}, {"atm_id": "down", "atm_status": "Inactive", "hour": 8}]
+    working = [{"atm_id": "near", "atm_lat": 55.1, "hour": 8}, {"atm_id": "far", "atm_lat": 56.0}]
+    # A row without machine, status, place or a real hour is no working machine, however near.
+    odd = [{"atm_id": None}, {"atm_id": "a", "atm_status": None}, {"atm_id": "b", "atm_lat": None}, {"atm_id": "c", "month": None}, {"atm_id": "d", "hour": 25}]
+    # Not an outage: some row of the hour is not inactive.
+    mixed = [{"atm_id": "e", "atm_status": "Inactive"}, {"atm_id": "e", "atm_status": None}]
+    found = nearest_working_atm_in_outage(feed(spark, *outage, *outage, *working, *working[:1], *odd, *mixed)).collect()
+    assert [(r.atm_id, r.outage_start.hour, r.outage_end.hour) for r in found] == [("down", 7, 8)]
+    assert math.isclose(found[0].nearest_working_km, km((55.0, 8.0), (55.1, 8.0)), rel_tol=1e-6)
+
+
+def test_only_inactive_rows_are_looked_up_among_outages(spark, monkeypatch):
+    asked_rows = []
+
+    def counted(known, asked, *rest):
+        asked_rows.append(asked.count())
+        return last_before(known, asked, *rest)
+
+    monkeypatch.setattr(outages, "last_before", counted)
+    busy = [{"atm_id": "1", "hour": hour} for hour in range(20)]
+    nearest_working_atm_in_outage(feed(spark, *busy, {"atm_id": "2", "atm_status": "Inactive"}))
+    assert asked_rows[0] == 1
